@@ -2,34 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.ranking import top_per_group
 
 
-def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+def sample_per_group(
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], size: int, seed: int
+) -> DataFrame:
     """Draw up to `size` rows of each group without replacement, every row being equally likely.
 
-    Each row gets a random waiting time, and the shortest win. The times are hashed from the row's
-    content, so that row order, partitioning and retries cannot change the sample. Identical rows
-    need different times: they are counted, and only their `size` shortest times are generated, each
-    being the one before plus an exponential step (Renyi's form of order statistics).
+    The columns of `identity` tell the rows apart. The lot is a hash of them, so partitioning and
+    retries cannot change the sample, and each task passes on only its own winners.
     """
-
-    def step(copy_no: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), copy_no, *rows.columns), 11)
-        return -F.log((bits + 1) / 2.0**53) / (F.col("copy_count") - copy_no + 1)
-
-    steps = F.sequence(F.lit(1), F.col("copy_no"))
-    wait = F.when(F.col("copy_no") == 1, step(F.lit(1))).otherwise(
-        F.aggregate(steps, F.lit(0.0), lambda total, copy_no: total + step(copy_no))
-    )
-    candidates = F.sequence(F.lit(1), F.least("copy_count", F.lit(size)).cast("int"))
-    timed = (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("copy_count"))
-        .withColumn("copy_no", F.explode(candidates))
-        .select(*rows.columns, wait.alias("wait"))
-    )
-    return top_per_group(timed, keys, ["wait", *rows.columns], size, rank_as=None).drop("wait")
+    lot = F.xxhash64(F.lit(seed), *identity)
+    return top_per_group(rows, keys, [lot, *identity], size, rank_as=None)

@@ -1,6 +1,6 @@
 """Matching rows by key and time without forming all pairs of a key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,24 @@ def time_bounds(rows: DataFrame, time: str) -> tuple[Column, Column]:
     return first, last
 
 
+def time_cuts(rows: DataFrame, time: str, parts: int) -> list[int]:
+    """The times, in epoch microseconds, after which to cut the rows into about equal `parts`."""
+    if parts <= 1:
+        return []
+    shares = [part / parts for part in range(1, parts)]
+    (cuts,) = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 10 * parts)).first()
+    return sorted(set(cuts or []))
+
+
+def split_by_time(rows: DataFrame, time: str, parts: int) -> Iterator[DataFrame]:
+    """Every row in one of at most `parts` stretches of time, oldest first."""
+    for cut in time_cuts(rows, time, parts):
+        is_early = F.col(time) <= F.timestamp_micros(F.lit(cut))
+        yield rows.where(is_early)
+        rows = rows.where(~is_early)
+    yield rows
+
+
 def join_as_of(
     rows: DataFrame,
     row_time: str,

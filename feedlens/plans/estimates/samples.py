@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.sampling import sample_per_group
 from feedlens.operators.sets import side_by_side
-from feedlens.schemas import POST_FIELDS
 from feedlens.sources.dataset import Dataset
 from feedlens.workspace import Workspace
 
@@ -14,10 +13,13 @@ def sampled_average_score(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, size: int = 200, seed: int = 0
 ) -> DataFrame:
     """Store up to 200 random scored posts of each subreddit, and average their scores."""
-    posts = Dataset(spark, data_dir).archives().select(*POST_FIELDS)
+    # Archives have no key and hold identical rows, so a row's place in its file identifies it.
+    place = ["file_name", "row_index"]
+    posts = Dataset(spark, data_dir).archives(*place)
     scored = posts.where(F.col("score").isNotNull())
     sample = Workspace(spark, work_dir).table("sampled_posts")
-    sample.append(sample_per_group(scored, ["subreddit"], size, seed))
+    drawn = sample_per_group(scored, ["subreddit"], ["archive_no", *place], size, seed)
+    sample.append(drawn.drop(*place))
 
     totals = scored.groupBy("subreddit").agg(F.count("*").alias("score_count"))
     previews = sample.last_commit().groupBy("subreddit").agg(

@@ -7,7 +7,7 @@ from feedlens.functions.times import parse_iso_time, utc_day
 from feedlens.operators.posts import parse_posts
 from feedlens.operators.sets import merge_sets, union_all
 from feedlens.schemas import POST_FIELDS
-from feedlens.sources.dataset import ARCHIVE_OF_TOPIC, Dataset
+from feedlens.sources.dataset import Dataset, with_archive_no
 from feedlens.sources.tables import Table
 from feedlens.sources.topics import only_topics
 from feedlens.workspace import Workspace
@@ -59,5 +59,5 @@ def backfill_archives(spark: SparkSession, data_dir: str, work_dir: str | None =
         archive = work.table(f"backfilled_{topic}")
         archive.append(posts, "seed")
         missing = backfill_archive(only_topics(data.read("topic_messages"), [topic]), archive)
-        inserted.append(missing.select(F.lit(ARCHIVE_OF_TOPIC[topic]).alias("archive_no"), "*"))
+        inserted.append(with_archive_no(missing, topic))
     return union_all(inserted)

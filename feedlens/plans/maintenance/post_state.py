@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.times import period_no
 from feedlens.operators.sequences import collapse_runs
+from feedlens.operators.temporal import split_by_time
 from feedlens.sources.dataset import Dataset
-from feedlens.sources.replay import time_spans
 from feedlens.sources.tables import Table
 from feedlens.workspace import Workspace
 
@@ -37,10 +37,8 @@ def upsert_post_state(
     """Each post's latest values, first and highest score, built up from several loads."""
     listings = Dataset(spark, data_dir).read("listings")
     state = Workspace(spark, work_dir).table("post_state")
-    spans = time_spans(listings, "fetched_at", loads)
-    for start in spans:
-        first, last = (F.timestamp_micros(F.lit(at)) for at in (start, start + spans.step - 1))
-        apply_sightings(state, listings.where(F.col("fetched_at").between(first, last)))
+    for load in split_by_time(listings, "fetched_at", loads):
+        apply_sightings(state, load)
     return state.newest("post_id")
 
 

@@ -11,7 +11,7 @@ from feedlens.functions.times import has_creation_time, parse_iso_time
 from feedlens.operators.percentiles import cumulative_histogram, percentile
 from feedlens.operators.sets import union_all
 from feedlens.schemas import POST_CONTENT
-from feedlens.sources.dataset import ARCHIVE_OF_TOPIC, Dataset
+from feedlens.sources.dataset import Dataset, with_archive_no
 
 
 def field_profile(rows: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def field_profile(rows: DataFrame) -> DataFrame:
 def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values in each column of each archive."""
     return union_all(
-        field_profile(posts).select(F.lit(ARCHIVE_OF_TOPIC[topic]).alias("archive_no"), "*")
+        with_archive_no(field_profile(posts), topic)
         for topic, posts in Dataset(spark, data_dir).archive_by_topic().items()
     )
 

@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+_DEFAULTS = {
+    "spark.app.name": "feedlens",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column takes longer than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources are left to `spark-submit` or `settings`."""
-    builder = SparkSession.builder.appName("feedlens").config("spark.sql.session.timeZone", "UTC")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -23,7 +30,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def new_shared_folder(spark: SparkSession) -> str:
     """Name an unused folder under `spark.checkpoint.dir`, which every executor can reach."""
-    root = spark.conf.get(_SHARED_FOLDER, None)
+    root = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise ValueError(f"Set {_SHARED_FOLDER} to a folder that all executors share.")

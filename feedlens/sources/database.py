@@ -28,7 +28,7 @@ class Database:
     def embedded(cls, spark: SparkSession, path: str) -> "Database":
         """A Derby database inside the Spark process, for trying jobs out without a server."""
         folder = Folder(spark, path)
-        if not (is_local(spark) and folder.uri.startswith("file:")):
+        if not (is_local(spark) and folder.is_mounted):
             raise ValueError("Executors cannot reach an embedded database; pass a JDBC URL.")
         folder.make("logs")
         local = folder.uri.removeprefix("file:")

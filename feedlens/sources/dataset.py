@@ -26,24 +26,28 @@ TABLES = {
     "score_log": schemas.SCORE_LOG,
 }
 
-# A micro-batch takes this much Parquet per core, so that the cluster can cache it.
+# The setting for the bytes of Parquet in one micro-batch. By default the cluster can cache them.
+BATCH_BYTES = "spark.feedlens.batchBytes"
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 @dataclass(frozen=True)
 class Dataset:
+    """Reads the tables in `folder` with their fixed schemas, and never writes there."""
+
     spark: SparkSession
     folder: str
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream, in micro-batches of bounded size and in no particular order."""
+    def stream(self, name: str, at_once: bool = False) -> DataFrame:
+        """A table as a stream in no particular order: `at_once`, or in bounded micro-batches."""
         reader = self.spark.readStream.schema(TABLES[name])
+        if not at_once:
+            reader = reader.option("maxBytesPerTrigger", self._batch_bytes())
         # Braces make the path a pattern, which the file source accepts for a single file too.
-        path = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", self._batch_bytes()).parquet(path)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def batch_count(self, name: str) -> int:
         """How many micro-batches of bounded size a table fills."""
@@ -52,10 +56,11 @@ class Dataset:
     def archive_by_topic(self) -> Mapping[str, DataFrame]:
         return {topic: self.read(f"archive_{number}") for topic, number in ARCHIVE_OF_TOPIC.items()}
 
-    def archives(self) -> DataFrame:
-        """The rows of all topic archives, marked with `archive_no`."""
+    def archives(self, *metadata: str) -> DataFrame:
+        """The rows of all topic archives, with `archive_no` and the given file `metadata`."""
+        fields = [f"_metadata.{name}" for name in metadata]
         return union_all(
-            rows.select(F.lit(ARCHIVE_OF_TOPIC[topic]).alias("archive_no"), "*")
+            with_archive_no(rows.select("*", *fields), topic)
             for topic, rows in self.archive_by_topic().items()
         )
 
@@ -64,4 +69,10 @@ class Dataset:
         return self.archives().select(*schemas.CORE_FIELDS).unionByName(self.read("core_archive"))
 
     def _batch_bytes(self) -> int:
-        return self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        default = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        return int(self.spark.conf.get(BATCH_BYTES, str(default)))
+
+
+def with_archive_no(rows: DataFrame, topic: str) -> DataFrame:
+    """Put the number of a topic's archive in front of the columns."""
+    return rows.select(F.lit(ARCHIVE_OF_TOPIC[topic]).alias("archive_no"), "*")

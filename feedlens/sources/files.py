@@ -16,6 +16,11 @@ class Folder:
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._files.makeQualified(root).toString()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system serves the folder, and not HDFS or an object store."""
+        return self.uri.startswith("file:")
+
     def path(self, name: str) -> str:
         return f"{self.uri}/{name}"
 

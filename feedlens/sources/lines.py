@@ -1,4 +1,8 @@
-"""Line feeds: one JSON post per line of text, from a socket or from files."""
+"""Line feeds: one JSON post per line of text, from a socket or from files.
+
+A feed is first recorded in a table, with an id and an arrival time per line. Every job that follows
+that table sees the same lines at the same times, also after a restart.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,26 +13,25 @@ from feedlens.sources.tables import FileTable
 from feedlens.streaming.runner import Batch, Streams
 
 
-def socket_feed(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """The lines that a TCP server sends. A socket cannot be read twice, so record it first."""
-    return spark.readStream.format("socket").options(host=host, port=port).load()
-
-
-def text_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files that appear in a folder."""
-    return spark.readStream.text(folder)
+def record_socket(
+    spark: SparkSession, streams: Streams, host: str, port: int, table: FileTable
+) -> None:
+    """Record the lines that a TCP server sends. Those sent while the job is stopped are lost."""
+    feed = spark.readStream.format("socket").options(host=host, port=port).load()
+    _record(streams, None, feed, table)
 
 
-def record_lines(streams: Streams, feed: DataFrame, table: FileTable) -> DataFrame:
-    """Store a feed with an id and an arrival time per line, and return the store as a stream.
+def record_text_files(spark: SparkSession, streams: Streams, folder: str, table: FileTable) -> None:
+    """Record the lines of the text files that appear in a folder, each file once."""
+    _record(streams, "record_text_files", spark.readStream.text(folder), table)
 
-    Every job that follows the store sees the same lines at the same times, also after a restart.
-    """
 
-    def record(lines: DataFrame, batch: Batch) -> None:
-        line_id = F.shiftright(F.xxhash64(F.lit(batch.label)), 1) + F.monotonically_increasing_id()
-        table.append(lines.withColumn("line_id", line_id), batch.label)
+def _record(streams: Streams, name: str | None, feed: DataFrame, table: FileTable) -> None:
+    def append(lines: DataFrame, batch: Batch) -> None:
+        # Ids keep the order of a batch's lines, and start at a random point for each batch.
+        first_id = F.shiftright(F.xxhash64(F.lit(batch.label)), 1)
+        numbered = lines.withColumn("line_id", first_id + F.monotonically_increasing_id())
+        table.append(numbered.select(LINE.names), batch.label)
 
     table.create(LINE)
-    streams.start("record_lines", stamp_processing_time(feed, "received_at"), record)
-    return table.stream()
+    streams.start(name, stamp_processing_time(feed, "received_at"), append)

@@ -2,7 +2,8 @@
 
 The rows are written once into one folder per stretch of time. These folders are then handed, oldest
 first, to an inbox that a file stream follows. Each replay is an iterator: after every handover it
-yields the inbox stream, and the caller runs its job until it has taken what has arrived.
+yields the inbox stream, and the caller runs its job until it has taken what has arrived. A replay
+that is resumed goes on with the rows that it found at its first start.
 """
 
 from collections.abc import Iterator
@@ -10,38 +11,34 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.numbers import floor_div
 from feedlens.functions.times import DAY, period_no
+from feedlens.operators.temporal import time_cuts
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.files import Folder
 
 
 def replay_by_day(rows: DataFrame, time: str, path: str) -> Iterator[DataFrame]:
     """Deliver one UTC day at a time, skipping days without rows."""
-    return _replay(rows, period_no(time, DAY), path)
-
-
-def replay_in_order(rows: DataFrame, time: str, path: str, parts: int) -> Iterator[DataFrame]:
-    """Deliver the rows in at most `parts` stretches of equal length."""
-    spans = time_spans(rows, time, parts)
-    return _replay(rows, floor_div(F.unix_micros(time) - spans.start, spans.step), path)
+    return _replay(rows, period_no(time, DAY), Folder(rows.sparkSession, path))
 
 
 def replay_table(dataset: Dataset, name: str, time: str, path: str) -> Iterator[DataFrame]:
-    """Replay a stored table in as many stretches as its size calls for, and two at least."""
-    return replay_in_order(dataset.read(name), time, path, max(2, dataset.batch_count(name)))
-
-
-def time_spans(rows: DataFrame, time: str, parts: int) -> range:
-    """The starts, in epoch microseconds, of at most `parts` equal stretches that cover the rows."""
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return range(1)
-    return range(first, last + 1, (last - first) // parts + 1)
-
-
-def _replay(rows: DataFrame, part_no: Column, path: str) -> Iterator[DataFrame]:
-    folder = Folder(rows.sparkSession, path)
+    """Deliver a stored table in as many stretches of about equal size as it fills micro-batches.
+
+    Order within a micro-batch plays no role, so a table that fits into one is not copied.
+    """
+    folder = Folder(dataset.spark, path)
+    if not folder.exists("batch_count"):
+        folder.write_text("batch_count", str(dataset.batch_count(name)))
+    batch_count = int(folder.read_text("batch_count"))
+    if batch_count <= 1:
+        return iter([dataset.stream(name, at_once=True)])
+    rows = dataset.read(name)
+    cuts = F.lit(time_cuts(rows, time, batch_count)).cast("array<long>")
+    return _replay(rows, F.size(F.filter(cuts, lambda cut: cut < F.unix_micros(time))), folder)
+
+
+def _replay(rows: DataFrame, part_no: Column, folder: Folder) -> Iterator[DataFrame]:
     if not folder.exists("waiting"):
         with folder.publishing("waiting") as staged:
             rows.withColumn("part_no", part_no).write.parquet(staged, partitionBy="part_no")

@@ -1,27 +1,41 @@
 """Start several streaming queries together, let them run, and stop them together."""
 
 import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
 from datetime import timedelta
+from math import inf
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.session import cached, is_local
+from feedlens.sources.files import Folder
 from feedlens.sources.tables import Table
 
 # Session windows are merged in every task first, so that a busy key is not sent whole to one.
 _EVERY_QUERY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-# State that grows with the number of posts belongs on the executors' disks, not in their heaps.
+# State that grows with the feed belongs on the executors' disks, not in their heaps.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a mounted file system, Spark's default way of saving progress starts a process for every
+# rename, and writes checksum files beside those that Hadoop keeps there anyway.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 _POLL_SECONDS = 0.2
@@ -42,42 +56,43 @@ class Batch(NamedTuple):
 BatchAction = Callable[[DataFrame, Batch], None]
 
 
+class _Job(NamedTuple):
+    name: str | None
+    stream: DataFrame
+    action: BatchAction
+    mode: str
+    large_state: bool
+
+
 class Streams:
     """A group of streaming queries that keep their progress under one folder.
 
-    Start queries inside a `with` block. Leaving it waits until they have taken what had arrived
-    or, given a `duration`, until that time has passed. If one fails, all are stopped and its error
-    is raised. Queries started again under the same names resume where they stopped.
+    Start queries inside a `with` block. Leaving it waits until they have taken what had arrived.
+    Given a `duration`, they first follow their sources for that long. If one fails, all are stopped
+    and its error is raised. Queries started again under the same names resume where they stopped.
     """
 
     def __init__(self, spark: SparkSession, checkpoints: str, duration: timedelta | None = None):
         self._spark = spark
-        self._checkpoints = checkpoints
+        self._checkpoints = Folder(spark, checkpoints)
         self._duration = duration
+        self._jobs: list[_Job] = []
         self._queries: list[StreamingQuery] = []
 
     def start(
         self,
-        name: str,
+        name: str | None,
         stream: DataFrame,
         action: BatchAction,
         mode: str = "append",
         large_state: bool = False,
     ) -> StreamingQuery:
-        """Call `action` with the rows that `stream` emits on each trigger, in an output `mode`."""
-        query_id: Future[str] = Future()
-        writer = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self._checkpoints}/{name}")
-            .foreachBatch(lambda rows, number: action(rows, Batch(query_id.result(), number)))
-        )
-        if self._duration is None:
-            writer = writer.trigger(availableNow=True)
-        with _default_settings(self._spark, self._settings(large_state)):
-            query = writer.start()
-        query_id.set_result(query.id)
-        self._queries.append(query)
-        return query
+        """Call `action` with the rows that `stream` emits on each trigger, in an output `mode`.
+
+        A query without a `name` is never resumed, which suits sources that cannot be read twice.
+        """
+        self._jobs.append(_Job(name, stream, action, mode, large_state))
+        return self._launch(self._jobs[-1], follow=self._duration is not None)
 
     def write(
         self,
@@ -91,7 +106,8 @@ class Streams:
 
         def append(rows: DataFrame, batch: Batch) -> None:
             if table.has(batch.label):
-                skip(rows)
+                # Spark saves a batch's state only if its rows are read.
+                rows.write.format("noop").mode("append").save()
             else:
                 table.append(rows, batch.label)
 
@@ -104,20 +120,47 @@ class Streams:
     def __exit__(self, error_type, error, traceback) -> None:
         try:
             if error is None:
-                self._wait()
+                self._finish()
         finally:
-            for query in self._queries:
-                query.stop()
+            self._stop()
 
-    def _wait(self) -> None:
-        allowed = float("inf") if self._duration is None else self._duration.total_seconds()
-        deadline = time.monotonic() + allowed
+    def _launch(self, job: _Job, follow: bool) -> StreamingQuery:
+        query_id: Future[str] = Future()
+        writer = (
+            job.stream.writeStream.outputMode(job.mode)
+            .option("checkpointLocation", self._checkpoints.path(job.name or uuid.uuid4().hex))
+            .foreachBatch(lambda rows, number: job.action(rows, Batch(query_id.result(), number)))
+        )
+        with _default_settings(self._spark, self._settings(job.large_state)):
+            query = (writer if follow else writer.trigger(availableNow=True)).start()
+        query_id.set_result(query.id)
+        self._queries.append(query)
+        return query
+
+    def _finish(self) -> None:
+        if self._duration is not None:
+            self._wait(self._duration.total_seconds())
+            # Stopping can cut a batch short, so a last, bounded run completes it.
+            self._stop()
+            for job in self._jobs:
+                if job.name is not None:
+                    self._launch(job, follow=False)
+        self._wait(inf)
+
+    def _wait(self, seconds: float) -> None:
+        deadline = time.monotonic() + seconds
         running = self._queries
         while running and time.monotonic() < deadline:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
+    def _stop(self) -> None:
+        while self._queries:
+            self._queries.pop(0).stop()
+
     def _settings(self, large_state: bool) -> dict[str, str]:
         settings = _EVERY_QUERY | (_LARGE_STATE if large_state else {})
+        if self._checkpoints.is_mounted:
+            settings |= _MOUNTED_CHECKPOINTS
         if is_local(self._spark):
             # Stateful shuffles are not coalesced, and 200 state stores would swamp one machine.
             cores = self._spark.sparkContext.defaultParallelism
@@ -125,11 +168,6 @@ class Streams:
         return settings
 
 
-def skip(rows: DataFrame) -> None:
-    """Compute a micro-batch without storing it: Spark saves state only for rows that were read."""
-    rows.write.format("noop").mode("append").save()
-
-
 def fan_out(*actions: BatchAction) -> BatchAction:
     """One action that computes a micro-batch once and, unless it is empty, hands it to several."""
 
