@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.sets import side_by_side, union_all
-from feedlens.plans.consumer.archiving import archive_topics
+from feedlens.plans.consumer.archiving import archive_topics, seed_archive
 from feedlens.plans.consumer.averages import average_scores, log_readings, log_running_averages
-from feedlens.schemas import MESSAGE, MESSAGE_PLACE
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.tables import Table
 from feedlens.sources.topics import only_topics
@@ -50,12 +49,6 @@ def run_consumer(
     )
 
 
-def seed_archive(archive: Table, posts: DataFrame) -> None:
-    """Start an archive, once, with posts that were stored without their place in a topic."""
-    no_place = (F.lit(None).cast(MESSAGE[name].dataType).alias(name) for name in MESSAGE_PLACE)
-    archive.append(posts.select(*no_place, "*"), "seed")
-
-
 def consume_and_compare_averages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

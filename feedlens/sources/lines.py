@@ -4,29 +4,32 @@ A feed is first recorded in a table, with an id and an arrival time per line. Ev
 that table sees the same lines at the same times, also after a restart.
 """
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.posts import stamp_processing_time
 from feedlens.schemas import LINE
-from feedlens.sources.tables import FileTable
+from feedlens.sources.tables import Table
 from feedlens.streaming.runner import Batch, Streams
 
 
-def record_socket(
-    spark: SparkSession, streams: Streams, host: str, port: int, table: FileTable
-) -> None:
-    """Record the lines that a TCP server sends. Those sent while the job is stopped are lost."""
-    feed = spark.readStream.format("socket").options(host=host, port=port).load()
-    _record(streams, None, feed, table)
+def stream_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The lines that `socket://HOST:PORT` sends, or those of the files that appear in a folder."""
+    if not _is_socket(source):
+        return spark.readStream.text(source)
+    address = urlsplit(source)
+    reader = spark.readStream.format("socket")
+    return reader.options(host=address.hostname, port=address.port).load()
 
 
-def record_text_files(spark: SparkSession, streams: Streams, folder: str, table: FileTable) -> None:
-    """Record the lines of the text files that appear in a folder, each file once."""
-    _record(streams, "record_text_files", spark.readStream.text(folder), table)
+def record_lines(spark: SparkSession, streams: Streams, source: str, table: Table) -> None:
+    """Append the lines of a source to a table.
 
+    Each file is recorded once. What a socket sends while the job is stopped is lost.
+    """
 
-def _record(streams: Streams, name: str | None, feed: DataFrame, table: FileTable) -> None:
     def append(lines: DataFrame, batch: Batch) -> None:
         # Ids keep the order of a batch's lines, and start at a random point for each batch.
         first_id = F.shiftright(F.xxhash64(F.lit(batch.label)), 1)
@@ -34,4 +37,9 @@ def _record(streams: Streams, name: str | None, feed: DataFrame, table: FileTabl
         table.append(numbered.select(LINE.names), batch.label)
 
     table.create(LINE)
-    streams.start(name, stamp_processing_time(feed, "received_at"), append)
+    stamped = stamp_processing_time(stream_lines(spark, source), "received_at")
+    streams.start(None if _is_socket(source) else "record_lines", stamped, append)
+
+
+def _is_socket(source: str) -> bool:
+    return urlsplit(source).scheme == "socket"

@@ -75,7 +75,7 @@ class Streams:
     def __init__(self, spark: SparkSession, checkpoints: str, duration: timedelta | None = None):
         self._spark = spark
         self._checkpoints = Folder(spark, checkpoints)
-        self._duration = duration
+        self._follow_until = time.monotonic() + duration.total_seconds() if duration else None
         self._jobs: list[_Job] = []
         self._queries: list[StreamingQuery] = []
 
@@ -92,7 +92,7 @@ class Streams:
         A query without a `name` is never resumed, which suits sources that cannot be read twice.
         """
         self._jobs.append(_Job(name, stream, action, mode, large_state))
-        return self._launch(self._jobs[-1], follow=self._duration is not None)
+        return self._launch(self._jobs[-1], follow=self._follow_until is not None)
 
     def write(
         self,
@@ -138,8 +138,8 @@ class Streams:
         return query
 
     def _finish(self) -> None:
-        if self._duration is not None:
-            self._wait(self._duration.total_seconds())
+        if self._follow_until is not None:
+            self._wait(self._follow_until)
             # Stopping can cut a batch short, so a last, bounded run completes it.
             self._stop()
             for job in self._jobs:
@@ -147,8 +147,7 @@ class Streams:
                     self._launch(job, follow=False)
         self._wait(inf)
 
-    def _wait(self, seconds: float) -> None:
-        deadline = time.monotonic() + seconds
+    def _wait(self, deadline: float) -> None:
         running = self._queries
         while running and time.monotonic() < deadline:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]

@@ -1,0 +1,34 @@
+"""Every query with an exact result returns what its SQL definition states."""
+
+import pytest
+
+from feedlens.plans.catalog import QUERIES
+from feedlens.plans.definitions import sql_definition
+from feedlens.sources.dataset import BATCH_BYTES
+from tests.comparing import assert_as_defined
+
+DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_stored_tables(spark, stored_tables, name):
+    assert_as_defined(QUERIES[name], QUERIES[name](spark, stored_tables), stored_tables)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_odd_rows_in_small_batches_far_from_utc(spark, odd_tables, set_conf, name):
+    set_conf(BATCH_BYTES, "12000")
+    # The clocks in this zone go forward on the feed's third day.
+    set_conf("spark.sql.session.timeZone", "America/St_Johns")
+    assert_as_defined(QUERIES[name], QUERIES[name](spark, odd_tables), odd_tables)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_tables, name):
+    result = QUERIES[name](spark, empty_tables)
+    if name in DEFINED:
+        assert_as_defined(QUERIES[name], result, empty_tables)
+    elif name == "compare_stream_batch_times":
+        assert [row.input_rows for row in result.collect()] == [0] * 4
+    else:
+        assert result.collect() == []
