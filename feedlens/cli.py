@@ -28,9 +28,11 @@ from feedlens.workspace import Workspace
 def query(args: Namespace, places: Connections) -> DataFrame:
     """Run one query on a folder of stored tables."""
     run = QUERIES[args.name]
-    if "work_dir" in inspect.signature(run).parameters:
-        return run(places.spark, args.data, work_dir=args.work)
-    return run(places.spark, args.data)
+    accepted = inspect.signature(run).parameters
+    settings = {"work_dir": args.work} if "work_dir" in accepted else {}
+    if "database" in accepted and places.database_options:
+        settings["database"] = places.database()
+    return run(places.spark, args.data, **settings)
 
 
 def land(args: Namespace, places: Connections) -> None:

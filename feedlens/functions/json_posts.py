@@ -8,11 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from feedlens.functions.times import is_valid_epoch, parse_iso_time
 from feedlens.schemas import POST, POST_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_TEXT_FIELDS = ("text", "subreddit", "ingest_time")
+
+# How an array, an object, a boolean or a number looks once it has been turned into text.
+_OTHER_JSON_VALUE = r"\A([\[{]|(true|false|[-+.eE\d]+)\z)"
+
 
 def wire_name(field: str) -> str:
     """A post field's name inside a message, where the producer's clock is called `timestamp`."""
@@ -30,11 +34,12 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def _without_trailer(text: Column) -> Column:
-    """`text`, or null if anything follows its first JSON object, which Spark would overlook.
+def _without_trailer(value: Column) -> Column:
+    """A message as text; null if anything follows its first object, which Spark would overlook.
 
     Nearly every message has one closing brace, at its very end; only the others are scanned.
     """
+    text = value.cast("string")
     one_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     doubled = F.concat(F.lit("["), text, F.lit(","), text, F.lit("]"))
     return F.when(one_brace | (F.json_array_length(doubled) == 2), text)
@@ -47,45 +52,44 @@ def parse_json(value: Column, fields: Sequence[str] = POST_FIELDS) -> Column:
     one whole object gives only nulls. Asking for fewer fields makes the parser skip the rest.
     """
     schema = StructType([StructField(wire_name(field), POST[field].dataType) for field in fields])
-    text = payload_text(_without_trailer(value.cast("string")))
+    text = payload_text(_without_trailer(value))
     return F.from_json(text, schema, _STRICT_JSON)
 
 
+def field_names(value: Column) -> Column:
+    """The distinct top-level names in a message; null if it is not one whole JSON object."""
+    return F.array_distinct(F.json_object_keys(payload_text(_without_trailer(value))))
+
+
+def is_plainly_typed() -> Column:
+    """Whether the six parsed post fields are all filled and were surely sent with their types.
+
+    The parser turns any JSON value into text, so text that could have been another value is not.
+    """
+    filled = reduce(and_, (F.col(field).isNotNull() for field in POST_FIELDS))
+    return reduce(and_, (~F.col(field).rlike(_OTHER_JSON_VALUE) for field in _TEXT_FIELDS), filled)
+
+
 def parse_untyped(value: Column) -> Column:
     """Decode a message into a struct of variants, which keep the JSON type of each post field.
 
     The extra field `unreadable` is filled if the message is not a JSON object.
     """
-    schema = ", ".join(f"`{wire_name(field)}` variant" for field in POST_FIELDS)
+    fields = [*(f"`{wire_name(field)}` variant" for field in POST_FIELDS), "unreadable string"]
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
-    return F.from_json(_without_trailer(value.cast("string")), f"{schema}, unreadable string", options)
-
-
-def typed_field(untyped: Column, field: str) -> Column:
-    """A field of `parse_untyped` in its declared type; null unless the JSON has that very type."""
-    raw = untyped[wire_name(field)]
-    json_type = F.schema_of_variant(raw)
-    declared = POST[field].dataType.simpleString()
-    fits = {
-        "string": json_type == "STRING",
-        "int": json_type == "BIGINT",
-        "double": F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE"),
-    }
-    return F.when(fits[declared], F.try_variant_get(raw, "$", declared))
-
-
-def message_status(value: Column, untyped: Column) -> Column:
-    """The first fault of a message, or 'ok'. Needs the six `typed_field` columns beside it."""
-    raw_fields = [untyped[wire_name(field)] for field in POST_FIELDS]
-    complete = reduce(and_, (raw.isNotNull() & ~F.is_variant_null(raw) for raw in raw_fields))
-    well_typed = reduce(and_, (F.col(field).isNotNull() for field in POST_FIELDS))
-    real_times = is_valid_epoch(F.col("created_utc")) & parse_iso_time("ingest_time").isNotNull()
+    return F.from_json(_without_trailer(value), ", ".join(fields), options)
+
+
+def form_fault(value: Column, untyped: Column) -> Column:
+    """The first fault in a message's form, or null. Needs the six parsed post fields beside it."""
+    raw = {field: untyped[wire_name(field)] for field in POST_FIELDS}
+    present = [part.isNotNull() & ~F.is_variant_null(part) for part in raw.values()]
+    typed = [F.col(field).isNotNull() for field in POST_FIELDS]
+    typed += [F.schema_of_variant(raw[field]) == "STRING" for field in _TEXT_FIELDS]
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), "empty")
         .when(payload_text(value).isNull(), "not_utf8")
         .when(untyped.isNull() | untyped["unreadable"].isNotNull(), "not_object")
-        .when(~complete, "missing_field")
-        .when(~well_typed, "wrong_type")
-        .when(~real_times, "bad_time")
-        .otherwise("ok")
+        .when(~reduce(and_, present), "missing_field")
+        .when(~reduce(and_, typed), "wrong_type")
     )

@@ -64,14 +64,9 @@ def utc_hour(time: Column | str) -> Column:
     return F.pmod(period_no(time, HOUR), F.lit(24)).cast("int")
 
 
-def is_valid_epoch(seconds: Column) -> Column:
-    """Whether a creation time is plausible: feeds also send 0, -1 and milliseconds."""
-    return (seconds > 0) & (seconds < _EPOCH_LIMIT)
-
-
 def has_creation_time() -> Column:
-    """Whether a post's `created_utc` is plausible."""
-    return is_valid_epoch(F.col("created_utc"))
+    """Whether a post's `created_utc` is plausible: feeds also send 0, -1 and milliseconds."""
+    return (F.col("created_utc") > 0) & (F.col("created_utc") < _EPOCH_LIMIT)
 
 
 def created_at() -> Column:

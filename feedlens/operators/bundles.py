@@ -6,7 +6,7 @@ A group can outgrow a row, so a bundle is stored as *pages* of bounded length, i
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.numbers import floor_div
@@ -18,7 +18,7 @@ def pack(
     """Bundle the rows of each `key`. `lists` maps a column to the name of its list.
 
     `order` must be unique within a group. Whole rows are gathered before they are split into
-    lists, which keeps nulls in their places and the lists in step.
+    lists, which keeps nulls in their places and the lists in step. `rows` are read twice.
     """
     placed = (
         rows.repartitionByRange(key, *order)
@@ -61,5 +61,5 @@ def join_pages(pages: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
     return pages.groupBy(key).agg(ordered).select(key, *whole)
 
 
-def _zipped(lists: Mapping[str, str]):
+def _zipped(lists: Mapping[str, str]) -> Column:
     return F.arrays_zip(*(F.col(name).alias(column) for column, name in lists.items()))

@@ -7,6 +7,7 @@ the number of edges never grows. A node's neighbours meet only in a minimum, so
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators.skew import look_up
 from feedlens.session import materialize
 
 
@@ -26,14 +27,14 @@ def _least_neighbour(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Reattach every node's greater neighbours to its least neighbour."""
-    moved = edges.join(_least_neighbour(edges, "low"), "low", "left")
+    moved = look_up(edges, _least_neighbour(edges, "low"), ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = edges.join(_least_neighbour(edges, "high"), "high")
+    moved = look_up(edges, _least_neighbour(edges, "high"), ["high"])
     return moved.select(node.alias("high"), F.col("least").alias("low")).distinct()
 
 

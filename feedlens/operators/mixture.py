@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.session import cached
+from feedlens.session import cached, materialize
 
 # The model travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,6 +34,16 @@ class ThemeModel:
     word_counts: np.ndarray
     text_counts: np.ndarray
 
+    def numbered(self, words: str) -> Column:
+        """A list of words as their numbers in the vocabulary, with null for unknown words."""
+
+        @F.arrow_udf("array<int>")
+        def look_up(texts: pa.Array) -> pa.Array:
+            numbers = pc.index_in(texts.values, self.vocabulary)
+            return pa.ListArray.from_arrays(texts.offsets, numbers)
+
+        return look_up(words)
+
     def theme_of(self, words: str) -> Column:
         """The likeliest theme of a list of words, from 0; null if none is in the vocabulary."""
 
@@ -42,7 +52,7 @@ class ThemeModel:
             shares, _, _ = self._shares(texts)
             return pa.array(shares.argmax(axis=1), pa.int32(), mask=~shares.any(axis=1))
 
-        return likeliest(words)
+        return likeliest(self.numbered(words))
 
     def typical_words(self, count: int) -> list[list[str]]:
         """Per theme, the words that set it apart most from the language at large."""
@@ -52,7 +62,7 @@ class ThemeModel:
         return [self.vocabulary.take(numbers).to_pylist() for numbers in best.T]
 
     def improved(self, texts: DataFrame) -> "ThemeModel":
-        """The model after one iteration over a table with one column of word lists."""
+        """The model after one iteration over a table with one column of `numbered` words."""
         names = [f"theme_{number}" for number in range(len(self.text_counts))]
 
         def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +85,7 @@ class ThemeModel:
 
     def _shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's probability per theme, and the text and word number of every known word."""
-        found = pc.index_in(pc.list_flatten(texts), self.vocabulary)
+        found = pc.list_flatten(texts)
         text_nos = pc.list_parent_indices(texts).filter(found.is_valid()).to_numpy()
         word_nos = found.drop_null().to_numpy()
         in_theme, at_large = self._distributions()
@@ -95,25 +105,27 @@ def fit_themes(
     seed: int = 0,
 ) -> ThemeModel:
     """Fit a model to the distinct word lists, over the commonest words that occur repeatedly."""
-    with cached(texts.select(words).distinct()) as distinct:
-        commonest = (
-            distinct.select(F.explode(words).alias("word"))
-            .groupBy("word")
-            .count()
-            .where(F.col("count") > 1)
-            .orderBy(F.desc("count"), "word")
-            .limit(vocabulary_size)
-            .toArrow()
-        )
-        tilt = np.random.default_rng(seed).exponential(size=(len(commonest), themes))
-        word_counts = commonest["count"].to_numpy()[:, None] * tilt
-        model = ThemeModel(commonest["word"].combine_chunks(), word_counts, np.ones(themes))
+    distinct = materialize(texts.select(words).distinct())
+    commonest = (
+        distinct.select(F.explode(words).alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count") > 1)
+        .orderBy(F.desc("count"), "word")
+        .limit(vocabulary_size)
+        .toArrow()
+    )
+    tilt = np.random.default_rng(seed).exponential(size=(len(commonest), themes))
+    word_counts = commonest["count"].to_numpy()[:, None] * tilt
+    model = ThemeModel(commonest["word"].combine_chunks(), word_counts, np.ones(themes))
+    with cached(distinct.select(model.numbered(words))) as numbered:
         for _ in range(iterations if len(commonest) else 0):
-            model = model.improved(distinct)
+            model = model.improved(numbered)
     return model
 
 
 def _sums_by(groups: np.ndarray, table: np.ndarray, picks: np.ndarray, size: int) -> np.ndarray:
     """Add row `picks[i]` of `table` to row `groups[i]` of a result with `size` rows."""
-    sums = [np.bincount(groups, column[picks], size) for column in table.T]
-    return np.column_stack(sums).astype(float, copy=False)
+    groups, picks = groups.astype(np.intp), picks.astype(np.intp)
+    sums = [np.bincount(groups, column[picks], size) for column in np.ascontiguousarray(table.T)]
+    return np.array(sums, dtype=float).T

@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators.skew import look_up
 from feedlens.session import materialize
 
 _STEPS_PER_CYCLE = 8
@@ -71,7 +72,7 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
         edges.select(F.col("target").alias("node")), allowMissingColumns=True
     )
     nodes = ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
-    flows = edges.join(nodes, F.col("source") == F.col("node")).select(
+    flows = look_up(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
         "node",
         "target",
         (F.col("weight") / F.col("outflow") * damping).alias("share"),
@@ -84,7 +85,7 @@ def _pass_on(nodes: DataFrame, links: DataFrame, step: int) -> DataFrame:
     """Add the next step's column: M times the column of this one."""
     kept = ["rank", *(f"step_{i}" for i in range(step + 1))]
     return (
-        links.join(nodes, "node")
+        look_up(links, nodes, ["node"])
         .groupBy(F.col("target").alias("node"))
         .agg(
             *(F.expr(f"sum({name}) FILTER (WHERE stays) AS {name}") for name in kept),
@@ -108,12 +109,10 @@ def _measure(nodes: DataFrame) -> _Cycle:
 
 def _combine(nodes: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Move the weighted steps into the ranks, leaving the new residual as the next first step."""
-
-    def step(i: int) -> Column:
-        return F.col(f"step_{i}")
-
-    gained = sum(weight * step(i) for i, weight in enumerate(weights))
-    settled = sum(weight * (step(i) - step(i + 1)) for i, weight in enumerate(weights))
-    return nodes.select(
-        "node", (F.col("rank") + gained).alias("rank"), (step(0) - settled).alias("step_0")
+    gained = (f"{weight:.17e} * step_{i}" for i, weight in enumerate(weights))
+    settled = (f"{weight:.17e} * (step_{i} - step_{i + 1})" for i, weight in enumerate(weights))
+    return nodes.selectExpr(
+        "node",
+        f"rank + {' + '.join(gained)} AS rank",
+        f"step_0 - ({' + '.join(settled)}) AS step_0",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import json_posts
-from feedlens.functions.times import format_iso_time
+from feedlens.functions.times import format_iso_time, has_creation_time, parse_iso_time
 from feedlens.schemas import CORE_FIELDS, POST_FIELDS
 
 
@@ -40,12 +40,7 @@ def parse_posts(messages: DataFrame, *fields: str) -> DataFrame:
 
     No row is dropped: an unreadable message becomes a post of nulls.
     """
-    fields = fields or POST_FIELDS
-    kept = [name for name in messages.columns if name != "value"]
-    parsed = _evaluated_once(messages, "post", json_posts.parse_json(F.col("value"), fields))
-    return parsed.select(
-        *kept, *(F.col("post")[json_posts.wire_name(field)].alias(field) for field in fields)
-    )
+    return _with_post_fields(messages, fields or POST_FIELDS).drop("value")
 
 
 def parse_core_posts(lines: DataFrame) -> DataFrame:
@@ -54,14 +49,26 @@ def parse_core_posts(lines: DataFrame) -> DataFrame:
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's `status` and those of its post fields that have the right JSON type."""
-    value, untyped = F.col("value"), F.col("untyped")
-    return (
-        _evaluated_once(messages, "untyped", json_posts.parse_untyped(value))
-        .withColumns({field: json_posts.typed_field(untyped, field) for field in POST_FIELDS})
-        .withColumn("status", json_posts.message_status(value, untyped))
-        .drop("untyped")
+    """Add each message's six post fields and its `status`: its first fault, or 'ok'.
+
+    Finding out JSON types takes a second, slower parse, which only doubtful messages get.
+    """
+    value, doubtful = F.col("value"), F.col("doubtful")
+    real_times = has_creation_time() & parse_iso_time("ingest_time").isNotNull()
+    status = F.coalesce(
+        F.when(doubtful, json_posts.form_fault(value, F.col("untyped"))),
+        F.when(real_times, "ok").otherwise("bad_time"),
     )
+    posts = _with_post_fields(messages, POST_FIELDS)
+    posts = posts.withColumn("doubtful", ~json_posts.is_plainly_typed())
+    examined = _evaluated_once(posts, "untyped", F.when(doubtful, json_posts.parse_untyped(value)))
+    return examined.withColumn("status", status).drop("doubtful", "untyped")
+
+
+def _with_post_fields(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    parsed = _evaluated_once(messages, "post", json_posts.parse_json(F.col("value"), fields))
+    columns = {field: F.col("post")[json_posts.wire_name(field)] for field in fields}
+    return parsed.withColumns(columns).drop("post")
 
 
 def _evaluated_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlens.session import materialize
 
+# Up to this limit, Spark itself cuts a ranked group in every task before the shuffle.
+_CUT_BY_SPARK = 1000
 _SALTS = 256
 
 
@@ -26,32 +28,25 @@ def latest(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
 
 def top_per_group(
     rows: DataFrame,
-    keys: Sequence[Column | str],
+    keys: Sequence[str],
     order: Sequence[Column | str],
-    limit: Column | int,
+    limit: int,
     rank_as: str | None = "rank_no",
 ) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in the column `rank_as`.
 
-    With a constant limit of up to 1,000, Spark cuts each group in every task before the shuffle.
-    For other limits, see `top_per_group_salted`.
+    A group is first cut in pieces, and only the winners of the pieces meet in one task.
     """
     name = rank_as or "rank_in_group"
-    ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    kept = ranked.where(F.col(name) <= limit)
-    return kept if rank_as else kept.drop(name)
-
 
-def top_per_group_salted(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: Column
-) -> DataFrame:
-    """The first rows of each group, for a limit that differs by group. Rows must be distinct.
+    def winners(rivals: DataFrame, *within: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return rivals.withColumn(name, place).where(F.col(name) <= limit)
 
-    Each group is split at random, and only the winners of its pieces meet in one task.
-    """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
-    winners = top_per_group(rows, [*keys, salt], order, limit, rank_as=None)
-    return top_per_group(winners, keys, order, limit, rank_as=None)
+    if limit > _CUT_BY_SPARK:
+        rows = winners(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+    kept = winners(rows, *keys)
+    return kept if rank_as else kept.drop(name)
 
 
 def number_rows(

@@ -1,8 +1,8 @@
 """Order-dependent operators for series that are too long for one task.
 
 A window function hands a whole series to a single task. These operators cut each series into
-*blocks* by an expression that never falls as the order rises, such as the hour of a time. Rows are
-sorted only within their block, and one summary row per block carries the rest across.
+*blocks* by an integer that is never null and never falls as the order rises, such as the hour of a
+time. Rows are sorted only within their block, and one row per block carries the rest across.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _BLOCK = ["series", "block"]
+_RUN = ["run_no", "first_at", "last_at", "readings", "next_at", "previous"]
 
 
 def running_max(
@@ -72,14 +73,34 @@ def neighbours_across_blocks(
 
 
 def collapse_runs(
-    readings: DataFrame, keys: Sequence[str], time: str, block: Column, values: Sequence[str]
+    readings: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
 ) -> DataFrame:
     """One row per run of consecutive readings with the same `values`; null equals null.
 
-    A series must have at most one reading per time. Beside the keys and the values, the result has
-    `run_no` (from 1), `first_at`, `last_at`, `readings`, `next_at` (when the next run starts) and
-    `previous` (a struct of the values of the run before).
+    A series must have at most one reading per time, and is sorted in one task. Beside the keys and
+    the values, the result has `run_no` (from 1), `first_at`, `last_at`, `readings`, `next_at` (when
+    the next run starts) and `previous` (a struct of the values of the run before).
     """
+    series, value = Window.partitionBy(*keys), F.struct(*values)
+    by_time, by_run = series.orderBy(time), series.orderBy("run_no")
+    return (
+        readings.withColumn("opens_run", ~value.eqNullSafe(F.lag(value).over(by_time)))
+        .withColumn("run_no", F.count_if("opens_run").over(by_time))
+        .groupBy(*keys, *values, "run_no")
+        .agg(
+            F.min(time).alias("first_at"),
+            F.max(time).alias("last_at"),
+            F.count("*").alias("readings"),
+            F.lead(F.min(time)).over(by_run).alias("next_at"),
+            F.lag(value).over(by_run).alias("previous"),
+        )
+    )
+
+
+def collapse_long_runs(
+    readings: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], block: Column
+) -> DataFrame:
+    """`collapse_runs` for series of any length."""
     in_block = _within_block(time)
     marked = (
         _in_blocks(readings, keys, block)
@@ -113,13 +134,16 @@ def collapse_runs(
             F.max_by(F.coalesce("next_at", "next_block_at"), time).alias("next_at"),
             F.min_by(F.coalesce("before", "carried"), time).alias("previous"),
         )
-        .select("series.*", "value.*", "run_no", "first_at", "last_at", "readings", "next_at", "previous")
+        .select("series.*", "value.*", *_RUN)
     )
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
-    """Add `series` and `block`. Keys go into a struct, where joins treat null as equal to null."""
-    return rows.withColumns({"series": F.struct(*keys), "block": block})
+    """Add `series` and `block`. Keys go into a struct, where joins treat null as equal to null.
+
+    If a block could be null, Spark would filter one side of each join and compute `rows` twice.
+    """
+    return rows.withColumns({"series": F.struct(*keys), "block": F.coalesce(block, F.lit(0))})
 
 
 def _within_block(order: str) -> WindowSpec:

@@ -29,6 +29,11 @@ def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.alias("left").join(others.select(*keys).alias("right"), _same(keys), "left_semi")
 
 
+def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in `others`."""
+    return rows.alias("left").join(others.select(*keys).alias("right"), _same(keys), "left_anti")
+
+
 def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pair two results that have one row per key. `in_left` and `in_right` say who has the key."""
     left = left.withColumn("in_left", F.lit(True)).alias("left")

@@ -10,28 +10,28 @@ from feedlens.functions.times import micros, period_no
 
 
 def time_bounds(rows: DataFrame, time: str) -> tuple[Column, Column]:
-    """The least and the greatest time, fetched as constants so that filters on them reach the scan."""
+    """The least and the greatest time, as constants, so that filters on them reach the scan."""
     bounds = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
     return first, last
 
 
-def time_cuts(rows: DataFrame, time: str, parts: int) -> list[int]:
-    """The times, in epoch microseconds, after which to cut the rows into about equal `parts`."""
-    if parts <= 1:
-        return []
-    shares = [part / parts for part in range(1, parts)]
-    (cuts,) = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 10 * parts)).first()
-    return sorted(set(cuts or []))
+def stretch_ends(rows: DataFrame, time: str, parts: int) -> list[int]:
+    """The last times, in epoch microseconds, of up to `parts` stretches with about equal rows."""
+    at, shares = F.unix_micros(time), [part / parts for part in range(1, parts)]
+    cuts = F.percentile_approx(at, shares, 10 * parts) if shares else F.array()
+    (ends,) = rows.agg(F.array_compact(F.array_append(cuts, F.max(at)))).first()
+    return sorted(set(ends or []))
 
 
 def split_by_time(rows: DataFrame, time: str, parts: int) -> Iterator[DataFrame]:
     """Every row in one of at most `parts` stretches of time, oldest first."""
-    for cut in time_cuts(rows, time, parts):
-        is_early = F.col(time) <= F.timestamp_micros(F.lit(cut))
-        yield rows.where(is_early)
-        rows = rows.where(~is_early)
-    yield rows
+    later = rows
+    for end in stretch_ends(rows, time, parts)[:-1] if parts > 1 else []:
+        is_early = F.col(time) <= F.timestamp_micros(F.lit(end))
+        yield later.where(is_early)
+        later = rows.where(~is_early)
+    yield later
 
 
 def join_as_of(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.operators.sets import side_by_side, union_all
 from feedlens.plans.consumer.archiving import archive_topics, seed_archive
 from feedlens.plans.consumer.averages import average_scores, log_readings, log_running_averages
+from feedlens.session import run_together
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.tables import Table
 from feedlens.sources.topics import only_topics
@@ -54,10 +55,9 @@ def consume_and_compare_averages(
 ) -> DataFrame:
     """Run the whole consumer on copies of the archives, and compare its two answers."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    archives = {}
-    for topic, posts in data.archive_by_topic().items():
-        archives[topic] = work.table(f"archive_{topic}")
-        seed_archive(archives[topic], posts)
+    given = data.archive_by_topic()
+    archives = {topic: work.table(f"archive_{topic}") for topic in given}
+    run_together(spark, lambda topic: seed_archive(archives[topic], given[topic]), given)
     return run_consumer(work, data.stream("topic_messages"), archives, work.table("score_log"))
 
 

@@ -26,7 +26,7 @@ def time_both_modes(data: Dataset, source: str, question: Question) -> DataFrame
     answers = {mode: work.table(mode) for mode in ("batch", "stream")}
 
     started = time.perf_counter()
-    answers["batch"].append(question(data.read(source)))
+    answers["batch"].append(question(data.read_for_parsing(source)))
     halfway = time.perf_counter()
     with work.streams() as streams:
         streams.write("timed", question(data.stream(source)), answers["stream"], "complete")

@@ -26,7 +26,7 @@ def keep_sliding_averages(
         [F.count("*").alias("post_count"), F.avg("score").alias("average_score")],
         ["subreddit"],
     )
-    streams.write("keep_sliding_averages", averages, table, "update", large_state=True)
+    streams.write("keep_sliding_averages", averages, table, "update")
 
 
 def stream_sliding_average(

@@ -5,16 +5,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import DAY, HALF_HOUR, interval, micros, shifted
+from feedlens.functions.times import DAY, HALF_HOUR, micros, shifted
 from feedlens.operators.posts import parse_posts
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.temporal import time_bounds
 from feedlens.plans.line_feed.bundles import posts_by_window
-from feedlens.plans.line_feed.statistics import ARRIVAL_WINDOWS, count_and_max
+from feedlens.plans.line_feed.statistics import ARRIVAL_WINDOWS, count_and_max, merged_count_and_max
 from feedlens.schemas import CORE_FIELDS
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.tables import Table
 from feedlens.streaming.runner import Batch, Streams, fan_out
+from feedlens.streaming.windows import TimeWindows
 from feedlens.workspace import Workspace
 
 
@@ -56,20 +57,37 @@ def stream_top_posts(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
-def keep_activity_bursts(
+def keep_activity(
     streams: Streams, lines: DataFrame, table: Table, quiet: timedelta = HALF_HOUR
 ) -> None:
-    """On each trigger, write all bursts of activity, which more than `quiet` without a line ends.
+    """Write a subreddit's first and last line in a period of length `quiet` whenever they change.
 
-    A late line can join two bursts into one, so every trigger writes the table anew.
+    The lines of one period always belong to one burst, so `activity_bursts` needs no more. Session
+    windows could take late lines only by writing all bursts anew on every trigger.
     """
     named = parse_posts(lines, "subreddit", "score").where(F.col("subreddit").isNotNull())
-    bursts = named.groupBy("subreddit", F.session_window("received_at", interval(quiet))).agg(
-        F.min("received_at").alias("first_at"),
-        F.max("received_at").alias("last_at"),
-        *count_and_max(),
+    span = [F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")]
+    periods = TimeWindows("received_at", quiet)
+    activity = periods.aggregate(named, [*span, *count_and_max()], ["subreddit"])
+    streams.write("keep_activity", activity.drop("window_end"), table, "update")
+
+
+def activity_bursts(table: Table, quiet: timedelta = HALF_HOUR) -> DataFrame:
+    """Chain the periods of `keep_activity` into bursts, which a pause longer than `quiet` ends."""
+    by_time = Window.partitionBy("subreddit").orderBy("window_start")
+    quiet_until = shifted(F.lag("last_at").over(by_time), quiet)
+    return (
+        table.newest("window_start", "subreddit")
+        .withColumn("opens_burst", F.col("first_at") > quiet_until)
+        .withColumn("burst_no", F.count_if("opens_burst").over(by_time))
+        .groupBy("subreddit", "burst_no")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            *merged_count_and_max(),
+        )
+        .drop("burst_no")
     )
-    streams.write("keep_activity_bursts", bursts.drop("session_window"), table, "complete")
 
 
 def stream_activity_bursts(
@@ -77,10 +95,10 @@ def stream_activity_bursts(
 ) -> DataFrame:
     """Each subreddit's bursts of lines, separated by more than 30 quiet minutes."""
     work = Workspace(spark, work_dir)
-    table = work.table("activity_bursts")
+    table = work.table("activity")
     with work.streams() as streams:
-        keep_activity_bursts(streams, Dataset(spark, data_dir).stream("socket_lines"), table)
-    return table.last_commit()
+        keep_activity(streams, Dataset(spark, data_dir).stream("socket_lines"), table)
+    return activity_bursts(table)
 
 
 def find_spikes(counts: DataFrame, since: Column, min_posts: int = 5, factor: int = 6) -> DataFrame:

@@ -85,5 +85,7 @@ def unpack_window_bundles(
 ) -> DataFrame:
     """Store the line feed as window bundles, and turn them back into one numbered row per post."""
     table = Workspace(spark, work_dir).table("window_bundles")
-    table.append(bundle_windows(posts_by_window(Dataset(spark, data_dir).read("socket_lines"))))
+    lines = Dataset(spark, data_dir).read_for_parsing("socket_lines")
+    with cached(posts_by_window(lines)) as posts:
+        table.append(bundle_windows(posts))
     return unpack_numbered(table.last_commit(), "window_start", POST_LISTS)

@@ -1,0 +1,26 @@
+"""Recording a line feed that arrives as text files."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedlens.operators.posts import parse_core_posts
+from feedlens.sources.dataset import Dataset
+from feedlens.sources.files import Folder
+from feedlens.sources.lines import record_lines, write_lines
+from feedlens.workspace import Workspace
+
+
+def replay_core_archive_as_lines(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Send the stored line-feed posts again as lines, record these, and return their posts.
+
+    This gives a new line-feed job the history in the form in which it takes its live input.
+    """
+    work = Workspace(spark, work_dir)
+    folder, recorded = Folder(spark, work.folder), work.table("recorded_lines")
+    if not folder.exists("line_files"):
+        with folder.publishing("line_files") as path:
+            write_lines(Dataset(spark, data_dir).read("core_archive"), path)
+    with work.streams() as streams:
+        record_lines(spark, streams, folder.path("line_files"), recorded)
+    return parse_core_posts(recorded.read().select("value"))

@@ -7,6 +7,7 @@ from feedlens.functions.times import parse_iso_time, utc_day
 from feedlens.operators.posts import parse_posts
 from feedlens.operators.sets import merge_sets, union_all
 from feedlens.schemas import POST_FIELDS
+from feedlens.session import run_together
 from feedlens.sources.dataset import Dataset, with_archive_no
 from feedlens.sources.tables import Table
 from feedlens.sources.topics import only_topics
@@ -52,12 +53,13 @@ def backfill_archive(messages: DataFrame, archive: Table) -> DataFrame:
 
 
 def backfill_archives(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Insert into copies of the archives the posts that only their topics hold, and return those."""
+    """Insert into copies of the archives the posts that only their topics hold; return those."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    inserted = []
-    for topic, posts in data.archive_by_topic().items():
+    given, messages = data.archive_by_topic(), data.read("topic_messages")
+
+    def backfill_copy(topic: str) -> DataFrame:
         archive = work.table(f"backfilled_{topic}")
-        archive.append(posts, "seed")
-        missing = backfill_archive(only_topics(data.read("topic_messages"), [topic]), archive)
-        inserted.append(with_archive_no(missing, topic))
-    return union_all(inserted)
+        archive.append(given[topic], "seed")
+        return with_archive_no(backfill_archive(only_topics(messages, [topic]), archive), topic)
+
+    return union_all(run_together(spark, backfill_copy, given))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import period_no
-from feedlens.operators.sequences import collapse_runs
+from feedlens.operators.sequences import collapse_long_runs, collapse_runs
+from feedlens.operators.skew import split_by_group_size
 from feedlens.operators.temporal import split_by_time
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.tables import Table
@@ -42,15 +43,18 @@ def upsert_post_state(
     return state.newest("post_id")
 
 
-def score_versions(listings: DataFrame) -> DataFrame:
+def score_versions(listings: DataFrame, task_limit: int = 10_000) -> DataFrame:
     """One row per stretch in which a post's score and comment count stayed the same.
 
-    A version is valid from its first sighting until the next version's; the last has no end.
+    A version is valid from its first sighting until the next version's; the last has no end. A post
+    with more than `task_limit` sightings is spread over many tasks.
     """
-    values = ["score", "num_comments"]
-    sightings = listings.select("post_id", "fetched_at", *values).distinct()
+    key, values = ["post_id"], ["score", "num_comments"]
+    few, many = split_by_group_size(listings.select(*key, "fetched_at", *values), key, task_limit)
     block = period_no("fetched_at", timedelta(minutes=10))
-    return collapse_runs(sightings, ["post_id"], "fetched_at", block, values).select(
+    short = collapse_runs(few.repartition(*key).distinct(), key, "fetched_at", values)
+    long = collapse_long_runs(many.distinct(), key, "fetched_at", values, block)
+    return short.unionByName(long).select(
         "post_id",
         F.col("run_no").cast("int").alias("version_no"),
         *values,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.numbers import score_totals
 from feedlens.functions.times import DAY, created_day, day_start, has_creation_time, period_no, utc_day
 from feedlens.operators.posts import parse_posts
-from feedlens.operators.sequences import collapse_runs
+from feedlens.operators.sequences import collapse_long_runs
 from feedlens.plans.consumer.averages import log_readings
 from feedlens.session import materialize
 from feedlens.sources.dataset import Dataset
@@ -21,7 +21,8 @@ _SUMMARY_KEY = ("subreddit", "created_day")
 def average_changes(log: DataFrame) -> DataFrame:
     """One row per stretch in which a subreddit's logged average stayed the same."""
     block = period_no("snapshot_time", timedelta(minutes=10))
-    runs = collapse_runs(log_readings(log), ["subreddit"], "snapshot_time", block, ["average_score"])
+    readings = log_readings(log)
+    runs = collapse_long_runs(readings, ["subreddit"], "snapshot_time", ["average_score"], block)
     return runs.select(
         "subreddit",
         F.col("first_at").alias("first_logged"),
@@ -73,7 +74,7 @@ def merge_daily_summary(
 ) -> DataFrame:
     """A summary per subreddit and creation day, kept up to date by daily loads of messages."""
     summary = Workspace(spark, work_dir).table("daily_summary")
-    apply_daily_loads(summary, Dataset(spark, data_dir).read("topic_messages"))
+    apply_daily_loads(summary, Dataset(spark, data_dir).read_for_parsing("topic_messages"))
     return read_daily_summary(summary)
 
 

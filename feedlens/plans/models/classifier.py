@@ -55,19 +55,18 @@ def train_classifier(posts: DataFrame, routes: DataFrame) -> DataFrame:
     return telling.unionByName(commonest.select("word", "candidate", F.lit(0).alias("vote")))
 
 
-def classify_titles(posts: DataFrame, key: str, model: DataFrame) -> DataFrame:
-    """Add `predicted_subreddit`, which depends on `text` alone. `key` identifies a row."""
+def classify_titles(posts: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace `text` by the `predicted_subreddit`. The other columns must identify a row."""
+    keys = posts.drop("text").columns
     fallback = model.where(F.col("word") == _ANY_TITLE).agg(F.max("candidate")).scalar()
-    winners = (
-        posts.select(key, F.explode(distinct_words("text")).alias("word"))
-        .join(model, "word")
-        .groupBy(key, "candidate")
+    return (
+        posts.select(*keys, F.explode_outer(distinct_words("text")).alias("word"))
+        .join(model, "word", "left")
+        .groupBy(*keys, "candidate")
         .agg(F.sum("vote").alias("votes"))
-        .groupBy(key)
+        .groupBy(keys)
         .agg(F.max(F.struct("votes", "candidate"))["candidate"].alias("winner"))
-    )
-    return posts.join(winners, key, "left").select(
-        *posts.columns, F.coalesce("winner", fallback).alias("predicted_subreddit")
+        .select(*keys, F.coalesce("winner", fallback).alias("predicted_subreddit"))
     )
 
 
@@ -81,6 +80,6 @@ def classify_subreddit_from_title(
     data, model = Dataset(spark, data_dir), Workspace(spark, work_dir).table("title_classifier")
     if not model.commit_count():
         model.append(train_classifier(data.archives(), data.read("routes")))
-    posts = parse_posts(data.read("socket_lines"), "text", "subreddit").dropna(subset=["text"])
-    labelled = classify_titles(posts, "line_id", model.last_commit())
-    return labelled.select("line_id", "subreddit", "predicted_subreddit")
+    posts = parse_posts(data.read_for_parsing("socket_lines"), "text", "subreddit")
+    titles = posts.select("line_id", "subreddit", "text").dropna(subset=["text"])
+    return classify_titles(titles, model.last_commit())

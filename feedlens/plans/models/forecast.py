@@ -49,7 +49,7 @@ def forecast_day(counts: DataFrame, subreddits: DataFrame, day: date) -> DataFra
 def forecast_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the line feed's last day for each followed subreddit, beside what really came."""
     data = Dataset(spark, data_dir)
-    counts = materialize(half_hour_counts(data.read("socket_lines")))
+    counts = materialize(half_hour_counts(data.read_for_parsing("socket_lines")))
     (last_day,) = counts.agg(utc_day(F.max("window_start"))).first()
     return (
         forecast_day(counts, data.read("routes"), last_day)

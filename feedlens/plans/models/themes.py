@@ -26,7 +26,7 @@ def theme_mix(posts: DataFrame, themes: int = 12, label_words: int = 8) -> DataF
         titles.withColumn("theme_no", model.theme_of("words") + 1)
         .groupBy("subreddit", "theme_no")
         .agg(
-            F.element_at(labels, F.col("theme_no")).alias("theme_words"),
+            F.get(labels, F.col("theme_no") - 1).alias("theme_words"),
             count.alias("post_count"),
             (count / F.sum(count).over(Window.partitionBy("subreddit"))).alias("post_share"),
             F.avg("score").alias("average_score"),

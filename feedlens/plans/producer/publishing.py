@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.posts import encode_posts, listings_as_posts, parse_posts, route_topics
-from feedlens.operators.ranking import top_per_group_salted
-from feedlens.operators.sets import union_all, with_keys_in
+from feedlens.operators.ranking import top_per_group
+from feedlens.operators.sets import union_all
 from feedlens.plans.producer.seen import drop_seen
 from feedlens.schemas import LISTING, POST_FIELDS
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.replay import replay_table
 from feedlens.sources.topics import Topics
 from feedlens.streaming.dedup import first_arrivals
-from feedlens.streaming.runner import Batch, Streams, fan_out
+from feedlens.streaming.runner import Batch, Streams, drain
 from feedlens.workspace import Workspace
 
 
@@ -29,19 +29,20 @@ def posts_new_to_their_run(
 
     The choice is made on distinct keys; titles and copies only take part in the last join.
     """
-    entry = ["poll_id", "post_id", "created_utc"]
     followed = route_topics(polls, routes).drop("subreddit")
-    taken = top_per_group_salted(
-        listings.select(entry).distinct().join(followed, "poll_id"),
-        ["poll_id"],
-        [F.desc_nulls_last("created_utc"), F.desc("post_id")],
-        F.col("iteration").cast("long") * posts_per_iteration,
-    )
-    poll_order = Window.partitionBy("run_id", "post_id").orderBy("polled_at", "poll_id")
+    (last_iteration,) = polls.agg(F.max("iteration")).first()
+    # As a struct, the pair sorts a null creation time lowest and joins it like any other.
+    sightings = listings.withColumn("post", F.struct("created_utc", "post_id"))
+    entry = ["poll_id", "post"]
+    widest = (last_iteration or 0) * posts_per_iteration
+    ranked = top_per_group(sightings.select(entry).distinct(), ["poll_id"], [F.desc("post")], widest)
+    asked_for = F.col("iteration").cast("long") * posts_per_iteration
+    taken = ranked.join(followed, "poll_id").where(F.col("rank_no") <= asked_for)
+    poll_order = Window.partitionBy("run_id", "post.post_id").orderBy("polled_at", "poll_id")
     new = taken.withColumn("poll_rank", F.rank().over(poll_order)).where("poll_rank = 1")
-    return with_keys_in(listings, new, entry).join(
-        followed.select("poll_id", "run_id", "topic"), "poll_id"
-    )
+    # Both sides grow with the listings, whose files say little about their size in memory.
+    chosen = new.select(*entry, "run_id", "topic").hint("merge")
+    return sightings.join(chosen, entry).drop("post")
 
 
 def publish_polls(
@@ -81,11 +82,12 @@ def publish_new_posts(
 
     def publish(first_sightings: DataFrame, batch: Batch) -> None:
         posts = listings_as_posts(drop_seen(first_sightings, seen_ids))
-        topics.publish(encode_posts(posts, [*POST_FIELDS, "post_id"]), batch.label)
+        if not topics.publish(encode_posts(posts, [*POST_FIELDS, "post_id"]), batch.label):
+            drain(first_sightings)
 
     followed = route_topics(listings.select(LISTING.names).drop("poll_id"), routes)
     new = first_arrivals(followed, ["post_id"], ["fetched_at"])
-    streams.start("publish_new_posts", new, fan_out(publish), "update", large_state=True)
+    streams.start("publish_new_posts", new, publish, "update")
 
 
 def stream_publish_new_posts(

@@ -43,7 +43,7 @@ def keep_fresh_sightings(
 ) -> None:
     """Append the sightings of posts that are new, or were last seen more than `memory` ago."""
     fresh = arrivals_after_silence(listings, "post_id", "fetched_at", memory)
-    streams.write("keep_fresh_sightings", fresh, table, "update", large_state=True)
+    streams.write("keep_fresh_sightings", fresh, table, "update")
 
 
 def stream_dedup_with_expiry(

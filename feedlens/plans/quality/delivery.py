@@ -1,58 +1,26 @@
-"""Checks on the way from poll to topic: what polling yields, and whether posts arrive."""
+"""Checks on the way from poll to topic to archive: whether posts arrive, and when."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import HALF_HOUR, shifted
+from feedlens.functions.times import HALF_HOUR, HOUR, period_start, shifted
 from feedlens.operators.posts import parse_posts, route_topics
 from feedlens.operators.ranking import earliest
+from feedlens.operators.sets import union_all
+from feedlens.operators.skew import look_up
 from feedlens.operators.temporal import count_answers, reach_periods, time_bounds
 from feedlens.plans.producer.seen import drop_seen
-from feedlens.schemas import POST_CONTENT
+from feedlens.schemas import POST_CONTENT, POST_FIELDS
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.tables import Table
+from feedlens.sources.topics import only_topics
 from feedlens.streaming.runner import Batch, Streams
 from feedlens.workspace import Workspace
 
 
-def poll_yield(polls: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per iteration: its polls, their rows, and the posts that were new to the run or to all runs."""
-    entries = listings.groupBy("poll_id", "post_id").agg(F.count("*").alias("sightings"))
-    poll_sizes = entries.groupBy("poll_id").agg(F.sum("sightings").alias("sightings"))
-    fetched = (
-        polls.join(poll_sizes, "poll_id", "left")
-        .groupBy("iteration")
-        .agg(
-            F.count("*").alias("poll_count"),
-            F.count_if(F.col("sightings").isNull()).alias("empty_polls"),
-            F.sum("sightings").alias("sightings"),
-        )
-    )
-    first_in_run = (
-        entries.join(polls, "poll_id")
-        .groupBy("run_id", "post_id")
-        .agg(F.min(F.struct("polled_at", "poll_id", "iteration")).alias("poll"))
-    )
-    first_overall = first_in_run.groupBy("post_id").agg(F.min("poll").alias("poll"))
-
-    def per_iteration(firsts: DataFrame, name: str) -> DataFrame:
-        return firsts.groupBy("poll.iteration").agg(F.count("*").alias(name))
-
-    return (
-        fetched.join(per_iteration(first_in_run, "new_to_run"), "iteration", "left")
-        .join(per_iteration(first_overall, "new_overall"), "iteration", "left")
-        .fillna(0)
-    )
-
-
-def poll_yield_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the ever wider polls bring: rows fetched, and posts not seen before."""
-    data = Dataset(spark, data_dir)
-    return poll_yield(data.read("polls"), data.read("listings"))
-
-
 def lost_posts(
     listings: DataFrame, routes: DataFrame, seen_ids: DataFrame, messages: DataFrame
 ) -> DataFrame:
@@ -61,7 +29,8 @@ def lost_posts(
     first = earliest(listings.select("post_id", *fields, "fetched_at"), ["post_id"], "fetched_at")
     due = route_topics(drop_seen(first, seen_ids).dropna(subset=fields), routes)
     published = parse_posts(messages.select("value"), *POST_CONTENT).toDF(*fields).distinct()
-    return due.join(published, fields, "left_anti").select("post_id", "topic", *fields, "fetched_at")
+    lost = look_up(due, published, fields, "left_anti")
+    return lost.select("post_id", "topic", *fields, "fetched_at")
 
 
 def unpublished_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +39,36 @@ def unpublished_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lost_posts(*map(Dataset(spark, data_dir).read, tables))
 
 
+def archived_shares(messages: DataFrame, archives: Mapping[str, DataFrame]) -> DataFrame:
+    """Per topic and hour of sending, its readable messages and how many of them are archived.
+
+    A message is archived if its topic's archive has a row that equals it in all six fields.
+    """
+    post = F.struct(*POST_FIELDS).alias("post")
+    stored = union_all(
+        rows.select(F.lit(topic).alias("topic"), post) for topic, rows in archives.items()
+    )
+    return (
+        parse_posts(only_topics(messages, list(archives)))
+        .dropna(how="all", subset=list(POST_FIELDS))
+        .groupBy("topic", period_start("msg_time", HOUR).alias("sent_hour"), post)
+        .agg(F.count("*").alias("copies"))
+        .join(stored.distinct().withColumn("found", F.lit(1)), ["topic", "post"], "left")
+        .groupBy("topic", "sent_hour")
+        .agg(
+            F.sum("copies").alias("message_count"),
+            F.sum(F.col("copies") * F.zeroifnull("found")).alias("archived_count"),
+        )
+        .withColumn("archived_share", F.col("archived_count") / F.col("message_count"))
+    )
+
+
+def archive_coverage_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each hour of a topic reached its archive, which shows the consumer's outages."""
+    data = Dataset(spark, data_dir)
+    return archived_shares(data.read_for_parsing("topic_messages"), data.archive_by_topic())
+
+
 def match_sightings(
     streams: Streams,
     listings: DataFrame,

@@ -6,10 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.json_posts import field_names, wire_name
 from feedlens.functions.times import HALF_HOUR, epoch_seconds, period_no, seconds_between, shifted
 from feedlens.operators.posts import check_messages, parse_posts
 from feedlens.operators.sequences import neighbours, neighbours_across_blocks, running_max
 from feedlens.schemas import MESSAGE_PLACE, POST_FIELDS
+from feedlens.session import materialize
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.tables import Table
 from feedlens.streaming.runner import Batch, Streams, fan_out
@@ -57,6 +59,29 @@ def validate_messages(spark: SparkSession, data_dir: str, work_dir: str | None =
     return passed.unionByName(quarantine.read().select(*MESSAGE_PLACE, "status"))
 
 
+def field_usage(messages: DataFrame) -> DataFrame:
+    """Per topic and top-level JSON field, how many messages have it, from when and until when.
+
+    Parsing ignores the fields that are not `is_known`, so a renamed one would go unnoticed.
+    """
+    known = [wire_name(field) for field in POST_FIELDS]
+    return (
+        messages.select("topic", "msg_time", F.explode(field_names(F.col("value"))).alias("field"))
+        .groupBy("topic", "field")
+        .agg(
+            F.col("field").isin(known).alias("is_known"),
+            F.count("*").alias("message_count"),
+            F.min("msg_time").alias("first_msg_time"),
+            F.max("msg_time").alias("last_msg_time"),
+        )
+    )
+
+
+def message_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which JSON fields the producers send to each topic, to spot new and misspelt ones."""
+    return field_usage(Dataset(spark, data_dir).read_for_parsing("topic_messages"))
+
+
 def misrouted_messages(messages: DataFrame, routes: DataFrame) -> DataFrame:
     """Per topic and subreddit, the messages with the problem 'wrong_topic' or 'no_route'."""
     expected = routes.select("subreddit", F.col("topic").alias("expected_topic"))
@@ -87,7 +112,7 @@ def misrouted_messages(messages: DataFrame, routes: DataFrame) -> DataFrame:
 def routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts that sit in a topic other than their subreddit's route, or have no route."""
     data = Dataset(spark, data_dir)
-    return misrouted_messages(data.read("topic_messages"), data.read("routes"))
+    return misrouted_messages(data.read_for_parsing("topic_messages"), data.read("routes"))
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -140,9 +165,9 @@ def late_shares(
     A post is late if one created more than the allowance after it came earlier in its partition.
     Creation times that lie in the message's future are ignored, as they would make all else late.
     """
-    posts = parse_posts(messages, "created_utc")
-    credible = posts.where((posts.created_utc > 0) & (posts.created_utc <= epoch_seconds("msg_time")))
-    places = credible.select(*MESSAGE_PLACE, "created_utc")
+    credible = (F.col("created_utc") > 0) & (F.col("created_utc") <= epoch_seconds("msg_time"))
+    posts = parse_posts(messages, "created_utc").where(credible)
+    places = materialize(posts.select(*MESSAGE_PLACE, "created_utc"))
     lagged = running_max(places, _PARTITION, "msg_offset", _offset_block(), "created_utc", "newest")
     lag = F.col("newest") - F.col("created_utc")
     losses = [
@@ -163,7 +188,7 @@ def late_shares(
 
 def lateness_allowance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts each of five lateness allowances would treat as late, per topic."""
-    return late_shares(Dataset(spark, data_dir).read("topic_messages"))
+    return late_shares(Dataset(spark, data_dir).read_for_parsing("topic_messages"))
 
 
 def _offset_block() -> Column:

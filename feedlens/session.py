@@ -1,13 +1,22 @@
-"""Spark sessions, and the shared folder in which jobs keep their intermediate results."""
+"""Spark sessions, their settings, and the shared folder for intermediate results."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_SHARED_FOLDER = "spark.checkpoint.dir"
+from feedlens.sources.files import Folder
+
+SHARED_FOLDER = "spark.checkpoint.dir"
+
+# The setting for the bytes of files in one micro-batch. By default the cluster can cache them.
+BATCH_BYTES = "spark.feedlens.batchBytes"
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 _DEFAULTS = {
     "spark.app.name": "feedlens",
@@ -17,6 +26,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_Item = TypeVar("_Item")
+_Result = TypeVar("_Result")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources are left to `spark-submit` or `settings`."""
@@ -28,24 +40,31 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files one micro-batch may take."""
+    default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return int(spark.conf.get(BATCH_BYTES, str(default)))
+
+
 def new_shared_folder(spark: SparkSession) -> str:
     """Name an unused folder under `spark.checkpoint.dir`, which every executor can reach."""
-    root = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
-            raise ValueError(f"Set {_SHARED_FOLDER} to a folder that all executors share.")
+            raise ValueError(f"Set {SHARED_FOLDER} to a folder that all executors share.")
         root = tempfile.gettempdir()
     return f"{root.rstrip('/')}/feedlens-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and continue from there.
+    """Compute `rows` once into a new shared folder, which lasts until the application ends.
 
     The result survives lost executors, has no lineage, and tells the optimizer its true size.
     """
-    path = new_shared_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = Folder.temporary(spark, new_shared_folder(spark))
+    rows.write.parquet(folder.path("rows"))
+    return spark.read.schema(rows.schema).parquet(folder.path("rows"))
 
 
 @contextmanager
@@ -56,3 +75,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def run_together(
+    spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item]
+) -> list[_Result]:
+    """Submit a Spark job per item all at once, so that the last tasks of one leave no core idle.
+
+    If a job fails, its error is raised when the others have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [run.result() for run in runs]

@@ -45,7 +45,7 @@ class Database:
         """Read a whole table; in parallel, if `split_by` names an integer column."""
         reader = self.spark.read.format("jdbc").options(**self._options(table))
         if split_by is not None:
-            low, high = self._bounds(table, split_by)
+            low, high = self.bounds(table, split_by)
             if low != high:
                 reader.options(
                     partitionColumn=split_by,
@@ -58,7 +58,8 @@ class Database:
     def table(self, name: str) -> "DatabaseTable":
         return DatabaseTable(self, name)
 
-    def _bounds(self, table: str, column: str) -> tuple[int | None, int | None]:
+    def bounds(self, table: str, column: str) -> tuple[int | None, int | None]:
+        """The least and the greatest value of a column, found by the database itself."""
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         name = dialect.quoteIdentifier(column)
         query = f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}) bounds"
@@ -92,7 +93,8 @@ class DatabaseTable(Table):
             self._created = True
 
     def commit_count(self) -> int:
-        return self._commits().count()
+        _, last = self._database.bounds(self._commits_name, COMMIT)
+        return 0 if last is None else last + 1
 
     def has(self, label: str) -> bool:
         return not self._commits().where(F.col("label") == label).isEmpty()
@@ -100,7 +102,8 @@ class DatabaseTable(Table):
     def history(self) -> DataFrame:
         rows = self._database.scan(self._name, split_by="row_no")
         once = rows.dropDuplicates(["write_id", "row_no"])
-        return once.join(self._commits().drop("label"), "write_id").drop("write_id", "row_no")
+        finished = self._commits().drop("label").distinct()
+        return once.join(finished, "write_id").drop("write_id", "row_no")
 
     def last_commit(self) -> DataFrame:
         (write_id,) = self._commits().agg(F.max_by("write_id", COMMIT)).first()

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import schemas
 from feedlens.operators.sets import union_all
+from feedlens.session import batch_bytes
 from feedlens.sources.files import Folder
 
 # The number of the archive that belongs to each topic.
@@ -26,9 +28,9 @@ TABLES = {
     "score_log": schemas.SCORE_LOG,
 }
 
-# The setting for the bytes of Parquet in one micro-batch. By default the cluster can cache them.
-BATCH_BYTES = "spark.feedlens.batchBytes"
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+# Spark reads no less than 4 MB per task, but far less JSON than that is worth a task of its own.
+_SMALLEST_SPLIT = 4 * 2**20
+_JSON_BYTES_PER_TASK = 256 * 2**10
 
 
 @dataclass(frozen=True)
@@ -41,17 +43,22 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def read_for_parsing(self, name: str) -> DataFrame:
+        """A table of JSON values, spread over the cores even if its files are too small to split."""
+        return self._spread(self.read(name), name)
+
     def stream(self, name: str, at_once: bool = False) -> DataFrame:
         """A table as a stream in no particular order: `at_once`, or in bounded micro-batches."""
         reader = self.spark.readStream.schema(TABLES[name])
         if not at_once:
-            reader = reader.option("maxBytesPerTrigger", self._batch_bytes())
+            reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
         # Braces make the path a pattern, which the file source accepts for a single file too.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._spread(rows, name) if "value" in TABLES[name].names else rows
 
     def batch_count(self, name: str) -> int:
         """How many micro-batches of bounded size a table fills."""
-        return -(-Folder(self.spark, self.folder).size(f"{name}.parquet") // self._batch_bytes())
+        return ceil(self._size(name) / batch_bytes(self.spark))
 
     def archive_by_topic(self) -> Mapping[str, DataFrame]:
         return {topic: self.read(f"archive_{number}") for topic, number in ARCHIVE_OF_TOPIC.items()}
@@ -68,9 +75,13 @@ class Dataset:
         """The stored posts of both feeds, in the four fields that they share."""
         return self.archives().select(*schemas.CORE_FIELDS).unionByName(self.read("core_archive"))
 
-    def _batch_bytes(self) -> int:
-        default = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        return int(self.spark.conf.get(BATCH_BYTES, str(default)))
+    def _size(self, name: str) -> int:
+        return Folder(self.spark, self.folder).size(f"{name}.parquet")
+
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        size = self._size(name)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
+        return rows.repartition(tasks) if tasks > 2 * ceil(size / _SMALLEST_SPLIT) else rows
 
 
 def with_archive_no(rows: DataFrame, topic: str) -> DataFrame:

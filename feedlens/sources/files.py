@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,16 @@ class Folder:
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._files.makeQualified(root).toString()
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, path: str) -> Self:
+        """Make a folder that does not exist yet. It is removed when the application ends."""
+        folder = cls(spark, path)
+        if folder.exists("."):
+            raise FileExistsError(folder.uri)
+        folder.make(".")
+        folder._files.deleteOnExit(folder._resolve("."))
+        return folder
+
     @property
     def is_mounted(self) -> bool:
         """Whether the operating system serves the folder, and not HDFS or an object store."""

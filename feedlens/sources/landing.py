@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from feedlens.functions.times import utc_day
+from feedlens.operators.skew import look_up
 from feedlens.schemas import LISTING
 from feedlens.sources.files import Folder
 
 _LANDED = StructType([*LISTING, StructField("fetched_day", DateType())])
 
+_SIGHTING = ["post_id", "fetched_at"]
+
 # Spark's default format would cut times to milliseconds.
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]", "timeZone": "UTC"}
 
 
 def land_listings(listings: DataFrame, folder: str) -> None:
-    """Add the listings that the folder does not hold yet, each as often as it occurs.
+    """Add the sightings that the folder does not hold yet, each as often as it occurs.
 
     Landed files are never rewritten, since streams that follow the folder would read them again.
     """
@@ -24,7 +27,7 @@ def land_listings(listings: DataFrame, folder: str) -> None:
     if Folder(spark, folder).count("fetched_day=*"):
         days = rows.agg(F.min("fetched_day"), F.max("fetched_day")).first()
         landed = scan_listings(spark, folder).where(F.col("fetched_day").between(*days))
-        rows = rows.exceptAll(landed)
+        rows = look_up(rows, landed.select(_SIGHTING).distinct(), _SIGHTING, "left_anti")
     rows.write.options(**_JSON_OPTIONS).partitionBy("fetched_day").json(folder, mode="append")
 
 

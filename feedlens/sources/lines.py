@@ -9,12 +9,18 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.json_posts import encode_json
 from feedlens.operators.posts import stamp_processing_time
-from feedlens.schemas import LINE
+from feedlens.schemas import CORE_FIELDS, LINE
 from feedlens.sources.tables import Table
 from feedlens.streaming.runner import Batch, Streams
 
 
+def write_lines(posts: DataFrame, folder: str) -> None:
+    """Write the core fields of posts to a new folder of text files, one JSON object per line."""
+    posts.select(encode_json(CORE_FIELDS).cast("string")).write.text(folder)
+
+
 def stream_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines that `socket://HOST:PORT` sends, or those of the files that appear in a folder."""
     if not _is_socket(source):

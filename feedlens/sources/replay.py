@@ -1,55 +1,67 @@
 """Replay stored rows as a stream in time order, for jobs to which order matters.
 
-The rows are written once into one folder per stretch of time. These folders are then handed, oldest
+The rows are written into one folder per stretch of time. These folders are then handed, oldest
 first, to an inbox that a file stream follows. Each replay is an iterator: after every handover it
 yields the inbox stream, and the caller runs its job until it has taken what has arrived. A replay
-that is resumed goes on with the rows that it found at its first start.
+that is started again goes on with the rows that lie after the last stretch in its inbox.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import DAY, period_no
-from feedlens.operators.temporal import time_cuts
+from feedlens.functions.times import DAY, micros, period_no
+from feedlens.operators.temporal import stretch_ends
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.files import Folder
 
 
 def replay_by_day(rows: DataFrame, time: str, path: str) -> Iterator[DataFrame]:
-    """Deliver one UTC day at a time, skipping days without rows."""
-    return _replay(rows, period_no(time, DAY), Folder(rows.sparkSession, path))
+    """Deliver one UTC day at a time, skipping days without rows. Pass only complete days."""
+    end_of_day = (period_no(time, DAY) + 1) * micros(DAY) - 1
+    return _replay(rows, time, lambda _: end_of_day, Folder(rows.sparkSession, path))
 
 
 def replay_table(dataset: Dataset, name: str, time: str, path: str) -> Iterator[DataFrame]:
     """Deliver a stored table in as many stretches of about equal size as it fills micro-batches.
 
-    Order within a micro-batch plays no role, so a table that fits into one is not copied.
+    Order within a micro-batch plays no role, so a table that at first fits into one is not copied.
     """
-    folder = Folder(dataset.spark, path)
-    if not folder.exists("batch_count"):
-        folder.write_text("batch_count", str(dataset.batch_count(name)))
-    batch_count = int(folder.read_text("batch_count"))
-    if batch_count <= 1:
+    folder, batch_count = Folder(dataset.spark, path), dataset.batch_count(name)
+    # A checkpoint belongs to its source, so the choice made at the first start has to stand.
+    if folder.exists("in_place") or (batch_count <= 1 and not folder.exists("inbox")):
+        folder.make("in_place")
         return iter([dataset.stream(name, at_once=True)])
-    rows = dataset.read(name)
-    cuts = F.lit(time_cuts(rows, time, batch_count)).cast("array<long>")
-    return _replay(rows, F.size(F.filter(cuts, lambda cut: cut < F.unix_micros(time))), folder)
+    table = dataset.read(name)
 
+    def end_of_stretch(rows: DataFrame) -> Column:
+        parts = ceil(batch_count * rows.count() / max(table.count(), 1))
+        ends = F.lit(stretch_ends(rows, time, parts)).cast("array<long>")
+        return F.array_min(F.filter(ends, lambda end: end >= F.unix_micros(time)))
 
-def _replay(rows: DataFrame, part_no: Column, folder: Folder) -> Iterator[DataFrame]:
-    if not folder.exists("waiting"):
-        with folder.publishing("waiting") as staged:
-            rows.withColumn("part_no", part_no).write.parquet(staged, partitionBy="part_no")
+    return _replay(table, time, end_of_stretch, folder)
+
+
+def _replay(
+    rows: DataFrame, time: str, end_of_stretch: Callable[[DataFrame], Column], folder: Folder
+) -> Iterator[DataFrame]:
+    """Stretches are named after their last instant, in epoch microseconds."""
     folder.make("inbox")
     reader = rows.sparkSession.readStream.schema(rows.schema)
     inbox = reader.parquet(folder.path("inbox"), recursiveFileLookup=True)
+    delivered = [int(name) for name in folder.names("inbox/*")]
+    if delivered:
+        rows = rows.where(F.col(time) > F.timestamp_micros(F.lit(max(delivered))))
 
-    waiting = sorted(int(name.partition("=")[2]) for name in folder.names("waiting/part_no=*"))
-    if folder.count("inbox/*") or not waiting:
+    staged = f"staged-{uuid.uuid4().hex}"
+    rows.withColumn("end", end_of_stretch(rows)).write.parquet(folder.path(staged), partitionBy="end")
+    waiting = sorted(int(name.removeprefix("end=")) for name in folder.names(f"{staged}/end=*"))
+    if delivered or not waiting:
         # A resumed job first finishes what it had been handed before it stopped.
         yield inbox
-    for number in waiting:
-        folder.rename(f"waiting/part_no={number}", f"inbox/{number}")
+    for end in waiting:
+        folder.rename(f"{staged}/end={end}", f"inbox/{end}")
         yield inbox

@@ -11,13 +11,13 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.sets import with_keys_in
-from feedlens.session import cached
+from feedlens.session import batch_bytes, cached
 from feedlens.sources.files import Folder
 
 COMMIT = "commit_id"
@@ -50,13 +50,15 @@ class Table(ABC):
     def _commit(self, rows: DataFrame, label: str) -> None:
         """Store `rows` and then make them visible in one step."""
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add `rows`, creating the table if need be, unless `label` has been written before."""
+    def append(self, rows: DataFrame, label: str | None = None) -> bool:
+        """Add `rows`, creating the table if need be. False if `label` had been written before."""
         if label is not None and not re.fullmatch(r"[A-Za-z0-9-]+", label):
             raise ValueError(f"A label consists of letters, digits and hyphens, not {label!r}.")
         self.create(rows.schema)
-        if label is None or not self.has(label):
-            self._commit(rows, label or uuid.uuid4().hex)
+        if label is not None and self.has(label):
+            return False
+        self._commit(rows, label or uuid.uuid4().hex)
+        return True
 
     def read(self) -> DataFrame:
         """All rows ever appended."""
@@ -64,7 +66,10 @@ class Table(ABC):
 
     def newest(self, *keys: str) -> DataFrame:
         """The last version of each key, in a table whose commits hold a key at most once."""
-        return self._newest(self.history(), keys)
+        versions = self.history()
+        if self.commit_count() > 1:
+            versions = top_per_group(versions, keys, [F.desc(COMMIT)], 1, rank_as=None)
+        return versions.drop(COMMIT)
 
     def upsert(
         self,
@@ -75,21 +80,21 @@ class Table(ABC):
     ) -> None:
         """Insert new keys and revise known ones, writing only the keys that `changes` holds.
 
-        `merge` gets the changes together with their stored rows and returns one row per key.
-        Read the outcome with `newest`.
+        `changes` has few rows per key. `merge` gets them together with their stored rows and
+        returns one row per key. Read the outcome with `newest`.
         """
         self.create(changes.schema)
         if self.commit_count() == 0:
             self.append(merge(changes), label)
             return
         with cached(changes):
-            known = self._newest(with_keys_in(self.history(), changes, keys), keys)
-            self.append(merge(known.unionByName(changes)), label)
-
-    def _newest(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        if self.commit_count() > 1:
-            versions = top_per_group(versions, keys, [F.desc(COMMIT)], 1, rank_as=None)
-        return versions.drop(COMMIT)
+            known = with_keys_in(self.history(), changes, keys)
+            # Old versions are dropped after the union, so that this and `merge` share one shuffle.
+            newest = F.max(COMMIT).over(Window.partitionBy(*keys))
+            rows = known.unionByName(changes, allowMissingColumns=True).withColumn(
+                "counts", F.col(COMMIT).isNull() | (F.col(COMMIT) == newest)
+            )
+            self.append(merge(rows.where("counts").select(changes.columns)), label)
 
 
 class FileTable(Table):
@@ -129,10 +134,10 @@ class FileTable(Table):
         return self._spark.read.schema(schema).parquet(self._folder.path(name)).select(schema.names)
 
     def stream(self) -> DataFrame:
-        """The table as a stream that follows its commits."""
+        """The table as a stream that follows its commits, in micro-batches of bounded size."""
         schema = self._schema()
-        rows = self._spark.readStream.schema(self._stored(schema)).parquet(self._folder.uri)
-        return rows.select(schema.names)
+        reader = self._spark.readStream.option("maxBytesPerTrigger", batch_bytes(self._spark))
+        return reader.schema(self._stored(schema)).parquet(self._folder.uri).select(schema.names)
 
     def _commit(self, rows: DataFrame, label: str) -> None:
         with self._folder.publishing(f"{COMMIT}={self.commit_count():010d}_{label}") as path:

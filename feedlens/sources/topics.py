@@ -21,8 +21,11 @@ class Topics(ABC):
     """A set of topics. Where no names are given, all of them are read."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        """Send messages. `read` shows them once even if they are sent again under one label."""
+    def publish(self, messages: DataFrame, label: str | None = None) -> bool:
+        """Send messages, or return False if it is known that `label` has been sent before.
+
+        Either way, `read` shows the messages of one label once.
+        """
 
     @abstractmethod
     def read(self, *names: str) -> DataFrame:
@@ -43,7 +46,7 @@ class FileTopics(Topics):
         self._table = FileTable(spark, path, ["topic"])
         self._table.create(StructType([*MESSAGE, _HEADERS]))
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+    def publish(self, messages: DataFrame, label: str | None = None) -> bool:
         first_offset = self._table.commit_count() << self._ROW_BITS
         row_no = F.monotonically_increasing_id().bitwiseAND((1 << self._ROW_BITS) - 1)
         records = messages.select(
@@ -56,7 +59,7 @@ class FileTopics(Topics):
             "value",
             _headers(messages).alias("headers"),
         )
-        self._table.append(records, label)
+        return self._table.append(records, label)
 
     def read(self, *names: str) -> DataFrame:
         return only_topics(self._table.read(), names)
@@ -76,10 +79,10 @@ class KafkaTopics(Topics):
         self._spark = spark
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        to_kafka_records(messages, label).write.format("kafka").options(**self._options).save(
-            mode="append"
-        )
+    def publish(self, messages: DataFrame, label: str | None = None) -> bool:
+        writer = to_kafka_records(messages, label).write.format("kafka").mode("append")
+        writer.options(**self._options).save()
+        return True
 
     def read(self, *names: str) -> DataFrame:
         records = self._spark.read.format("kafka").options(**self._source_options(names)).load()

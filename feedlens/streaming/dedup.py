@@ -11,25 +11,25 @@ Run them in update mode, on input whose micro-batches arrive in time order.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import interval, micros
 
 
-def first_arrivals(
-    stream: DataFrame, keys: Sequence[Column | str], order: Sequence[str]
-) -> DataFrame:
+def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by `order`. Keys never expire."""
+    others = [name for name in stream.columns if name not in keys]
     return (
         stream.withColumn("trigger", F.current_timestamp())
         .groupBy(*keys)
         .agg(
-            F.min_by(F.struct(*stream.columns), F.struct(*order)).alias("first"),
+            F.min_by(F.struct(*others), F.struct(*order)).alias("first"),
             (F.min("trigger") == F.max("trigger")).alias("is_new"),
         )
         .where("is_new")
-        .select("first.*")
+        .select(*keys, "first.*")
+        .select(stream.columns)
     )
 
 

@@ -12,15 +12,15 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.session import cached, is_local
+from feedlens.session import cached, is_local, run_together
 from feedlens.sources.files import Folder
 from feedlens.sources.tables import Table
 
-# Session windows are merged in every task first, so that a busy key is not sent whole to one.
-_EVERY_QUERY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# The setting for the time between the triggers of a query that follows its source.
+TRIGGER_INTERVAL = "spark.feedlens.triggerInterval"
 
-# State that grows with the feed belongs on the executors' disks, not in their heaps.
-_LARGE_STATE = {
+# State grows with the feed, so it belongs on the executors' disks and not in their heaps.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -61,7 +61,6 @@ class _Job(NamedTuple):
     stream: DataFrame
     action: BatchAction
     mode: str
-    large_state: bool
 
 
 class Streams:
@@ -80,39 +79,26 @@ class Streams:
         self._queries: list[StreamingQuery] = []
 
     def start(
-        self,
-        name: str | None,
-        stream: DataFrame,
-        action: BatchAction,
-        mode: str = "append",
-        large_state: bool = False,
+        self, name: str | None, stream: DataFrame, action: BatchAction, mode: str = "append"
     ) -> StreamingQuery:
         """Call `action` with the rows that `stream` emits on each trigger, in an output `mode`.
 
         A query without a `name` is never resumed, which suits sources that cannot be read twice.
         """
-        self._jobs.append(_Job(name, stream, action, mode, large_state))
+        self._jobs.append(_Job(name, stream, action, mode))
         return self._launch(self._jobs[-1], follow=self._follow_until is not None)
 
     def write(
-        self,
-        name: str,
-        stream: DataFrame,
-        table: Table,
-        mode: str = "append",
-        large_state: bool = False,
+        self, name: str, stream: DataFrame, table: Table, mode: str = "append"
     ) -> StreamingQuery:
         """Append what `stream` emits on each trigger to a table, exactly once."""
 
         def append(rows: DataFrame, batch: Batch) -> None:
-            if table.has(batch.label):
-                # Spark saves a batch's state only if its rows are read.
-                rows.write.format("noop").mode("append").save()
-            else:
-                table.append(rows, batch.label)
+            if not table.append(rows, batch.label):
+                drain(rows)
 
         table.create(stream.schema)
-        return self.start(name, stream, append, mode, large_state)
+        return self.start(name, stream, append, mode)
 
     def __enter__(self) -> Self:
         return self
@@ -131,8 +117,12 @@ class Streams:
             .option("checkpointLocation", self._checkpoints.path(job.name or uuid.uuid4().hex))
             .foreachBatch(lambda rows, number: job.action(rows, Batch(query_id.result(), number)))
         )
-        with _default_settings(self._spark, self._settings(job.large_state)):
-            query = (writer if follow else writer.trigger(availableNow=True)).start()
+        if follow:
+            writer.trigger(processingTime=self._spark.conf.get(TRIGGER_INTERVAL, "10 seconds"))
+        else:
+            writer.trigger(availableNow=True)
+        with _default_settings(self._spark, self._settings()):
+            query = writer.start()
         query_id.set_result(query.id)
         self._queries.append(query)
         return query
@@ -156,8 +146,8 @@ class Streams:
         while self._queries:
             self._queries.pop(0).stop()
 
-    def _settings(self, large_state: bool) -> dict[str, str]:
-        settings = _EVERY_QUERY | (_LARGE_STATE if large_state else {})
+    def _settings(self) -> dict[str, str]:
+        settings = dict(_STATE_ON_DISK)
         if self._checkpoints.is_mounted:
             settings |= _MOUNTED_CHECKPOINTS
         if is_local(self._spark):
@@ -167,14 +157,18 @@ class Streams:
         return settings
 
 
+def drain(rows: DataFrame) -> None:
+    """Read a replayed batch that needs no writing: Spark saves state only for rows that are read."""
+    rows.write.format("noop").mode("append").save()
+
+
 def fan_out(*actions: BatchAction) -> BatchAction:
     """One action that computes a micro-batch once and, unless it is empty, hands it to several."""
 
     def deliver(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             if rows.count():
-                for action in actions:
-                    action(rows, batch)
+                run_together(rows.sparkSession, lambda action: action(rows, batch), actions)
 
     return deliver
 

@@ -4,7 +4,7 @@ import pytest
 
 from feedlens.plans.catalog import QUERIES
 from feedlens.plans.definitions import sql_definition
-from feedlens.sources.dataset import BATCH_BYTES
+from feedlens.session import BATCH_BYTES
 from tests.comparing import assert_as_defined
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
