@@ -42,7 +42,8 @@ def unpack_numbered(pages: DataFrame, key: str, lists: Mapping[str, str]) -> Dat
     """One row per non-null key and position in its lists, with `item_no` counting from 1."""
     length = F.size(next(iter(lists.values())))
     lengths = pages.select(key, "page_no", length.alias("length"))
-    items_before = F.sum("length").over(Window.partitionBy(key).orderBy("page_no")) - F.col("length")
+    by_page = Window.partitionBy(key).orderBy("page_no")
+    items_before = F.sum("length").over(by_page) - F.col("length")
     return (
         pages.join(lengths.withColumn("items_before", items_before), [key, "page_no"])
         .select(key, "items_before", F.posexplode(_zipped(lists)).alias("position", "item"))

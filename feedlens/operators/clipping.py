@@ -81,7 +81,8 @@ def _long_groups(cells: DataFrame, sigmas: int, task_limit: int) -> DataFrame:
 
     @F.pandas_udf("low long, high long")
     def keep(counts: pd.Series, totals: pd.Series, squares: pd.Series) -> pd.DataFrame:
-        intervals = [kept_interval(*map(int, sums), sigmas) for sums in zip(counts, totals, squares)]
+        groups = zip(counts, totals, squares)
+        intervals = [kept_interval(*map(int, sums), sigmas) for sums in groups]
         return pd.DataFrame(intervals)
 
     sums = power_sums("value", "copies")

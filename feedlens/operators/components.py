@@ -12,7 +12,7 @@ from feedlens.session import materialize
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
-    """One row per linked `node`, with the least node of its `component`. Links have no direction."""
+    """One row per linked `node`, with the least node of its `component`. Links are undirected."""
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):

@@ -2,12 +2,12 @@
 
 With M the damped transition matrix, the ranks are proportional to the solution of x = 1 + Mx.
 Scaling that solution to a sum of one accounts for jumps and dead ends, so no step needs a global
-total. Each node keeps its `rank` so far and its `residual`, 1 + Mx - x; the greatest residual bounds
+total. Each node keeps its `rank` so far and its residual, 1 + Mx - x; the greatest residual bounds
 the relative error of all ranks.
 
-Passing residuals along the edges shrinks them only by the damping factor per shuffle. So after a few
-such steps they are combined with the weights that leave the least residual (reduced rank
-extrapolation; Sidi, 2008), which saves about two shuffles in three.
+Passing residuals along the edges shrinks them only by the damping factor per step. So after a few
+steps they are combined with the weights that leave the least residual (reduced rank extrapolation;
+Sidi, 2008), which saves about two steps in three.
 """
 
 from collections.abc import Sequence
@@ -30,7 +30,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     edge chosen by weight, and otherwise, or where there is none, jumps to any node.
     """
     links = materialize(_links(materialize(edges), damping))
-    nodes = links.where("stays").select("node", F.lit(0.0).alias("rank"), F.lit(1.0).alias("step_0"))
+    nodes = links.where("stays").selectExpr("node", "0d AS rank", "1d AS step_0")
     extrapolated_at = float("inf")
     while True:
         for step in range(_STEPS_PER_CYCLE):

@@ -29,7 +29,7 @@ def stamp_processing_time(rows: DataFrame, name: str) -> DataFrame:
 def encode_posts(
     posts: DataFrame, fields: Sequence[str] = POST_FIELDS, headers: Sequence[str] = ()
 ) -> DataFrame:
-    """Turn posts with a `topic` into messages. Columns named in `headers` travel beside the JSON."""
+    """Turn posts with a `topic` into messages. The columns in `headers` travel beside the JSON."""
     pairs = [part for name in headers for part in (F.lit(name), F.col(name).cast("string"))]
     value = json_posts.encode_json(fields)
     return posts.select("topic", value.alias("value"), F.create_map(*pairs).alias("headers"))

@@ -46,7 +46,7 @@ def running_sum(
 
 
 def neighbours(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
-    """One row per two consecutive rows of a series: its keys, and both rows as `before`, `after`."""
+    """One row per two consecutive rows of a series: its keys, the row `before` and that `after`."""
     blocked = _in_blocks(rows, keys, block)
     row = F.struct(*(name for name in rows.columns if name not in keys))
     inside = blocked.select(

@@ -13,7 +13,7 @@ from feedlens.workspace import Workspace
 
 
 def alert_thresholds(posts: DataFrame, percent: int = 99, min_scores: int = 20) -> DataFrame:
-    """The exact score percentile of each named subreddit that has enough scores to judge by."""
+    """The exact score percentile of each named subreddit that has at least `min_scores` scores."""
     named = posts.where(F.col("subreddit").isNotNull())
     return (
         cumulative_histogram(named, ["subreddit"], "score")
@@ -23,7 +23,9 @@ def alert_thresholds(posts: DataFrame, percent: int = 99, min_scores: int = 20)
     )
 
 
-def raise_alerts(streams: Streams, messages: DataFrame, thresholds: DataFrame, alerts: Table) -> None:
+def raise_alerts(
+    streams: Streams, messages: DataFrame, thresholds: DataFrame, alerts: Table
+) -> None:
     """Append every message whose score is above its subreddit's threshold."""
 
     def above_threshold(posts: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def keep_creation_windows(
     size: timedelta = HALF_HOUR,
     allowance: timedelta = HALF_HOUR,
 ) -> None:
-    """Keep statistics by creation time, and set aside posts sent over `allowance` after their window.
+    """Keep statistics by creation time; set aside posts sent over `allowance` after their window.
 
     Lateness is judged by each message's own `msg_time`. A watermark would make it depend on batch
     boundaries, and would discard late posts without a trace.

@@ -67,7 +67,9 @@ def score_quantiles(
             F.percentile_approx("score", shares, ceil(1 / rank_error)).alias("score_estimate"),
         )
         .withColumn("percent", F.lit(list(percents)))
-        .select("grain", "subreddit", "score_count", F.inline(F.arrays_zip("percent", "score_estimate")))
+        .selectExpr(
+            "grain", "subreddit", "score_count", "inline(arrays_zip(percent, score_estimate))"
+        )
         .select("grain", "subreddit", "percent", "score_count", "score_estimate")
     )
 
@@ -78,7 +80,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_words(posts: DataFrame, key: str, share: float = 0.002) -> DataFrame:
-    """Per `key`, the words that make up at least `share` of all title words, with about their count.
+    """Per `key`, the words that make up at least `share` of all title words, with rough counts.
 
     A frequent-items sketch errs by at most 3.5 / (items tracked) of the total, here an eighth of
     `share`. The cut is three quarters of `share`, so every word with that share is reported and
@@ -107,7 +109,9 @@ def approx_frequent_title_words(spark: SparkSession, data_dir: str) -> DataFrame
     return frequent_words(Dataset(spark, data_dir).archives(), "archive_no")
 
 
-def approx_seen_filter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def approx_seen_filter(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Test the polled ids against a stored Bloom filter of the seen ids, which misses none."""
     data, table = Dataset(spark, data_dir), Workspace(spark, work_dir).table("seen_filter")
     table.append(build_filter(data.read("seen_ids"), "post_id"))

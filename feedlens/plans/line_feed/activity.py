@@ -34,7 +34,8 @@ def keep_top_posts(
 
     def update(posts: DataFrame, batch: Batch) -> None:
         best = top_per_group(posts, ["window_start"], order, limit)
-        entries = best.select("window_start", F.array(F.struct(*order, *CORE_FIELDS)).alias("board"))
+        board = F.array(F.struct(*order, *CORE_FIELDS)).alias("board")
+        entries = best.select("window_start", board)
         boards.upsert(entries, ["window_start"], merge, batch.label)
 
     scored = posts_by_window(lines, size).where(F.col("score").isNotNull())

@@ -79,7 +79,8 @@ def run_line_feed(
         deliver_core_posts(streams, lines, topics, topic, table)
 
     per_window = statistics.newest("window_start", "subreddit")
-    streamed = _at_both_grains(per_window.groupBy("subreddit").agg(*merged_count_and_max()), "stream")
+    over_windows = per_window.groupBy("subreddit").agg(*merged_count_and_max())
+    streamed = _at_both_grains(over_windows, "stream")
     stored = _at_both_grains(table.read().groupBy("subreddit").agg(*count_and_max()), "batch")
     return side_by_side(streamed, stored, ["grain", "subreddit"]).selectExpr(
         "grain",

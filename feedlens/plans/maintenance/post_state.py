@@ -64,7 +64,9 @@ def score_versions(listings: DataFrame, task_limit: int = 10_000) -> DataFrame:
     )
 
 
-def post_score_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def post_score_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store and return the versioned history of each post's score and comment count."""
     table = Workspace(spark, work_dir).table("score_history")
     table.append(score_versions(Dataset(spark, data_dir).read("listings")))

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.numbers import score_totals
-from feedlens.functions.times import DAY, created_day, day_start, has_creation_time, period_no, utc_day
+from feedlens.functions.times import (
+    DAY,
+    created_day,
+    day_start,
+    has_creation_time,
+    period_no,
+    utc_day,
+)
 from feedlens.operators.posts import parse_posts
 from feedlens.operators.sequences import collapse_long_runs
 from feedlens.plans.consumer.averages import log_readings

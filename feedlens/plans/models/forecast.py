@@ -13,7 +13,15 @@ from math import tau
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import DAY, HALF_HOUR, day_start, period_no, period_start, shifted, utc_day
+from feedlens.functions.times import (
+    DAY,
+    HALF_HOUR,
+    day_start,
+    period_no,
+    period_start,
+    shifted,
+    utc_day,
+)
 from feedlens.operators.posts import parse_posts
 from feedlens.session import materialize
 from feedlens.sources.dataset import Dataset

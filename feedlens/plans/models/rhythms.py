@@ -53,7 +53,8 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster").fit(points)
+        k_means = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster")
+        model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points).drop("features")
     raise RuntimeError(f"K-means found no {clusters} clusters in {len(_SEEDS)} attempts.")

@@ -35,7 +35,8 @@ def posts_new_to_their_run(
     sightings = listings.withColumn("post", F.struct("created_utc", "post_id"))
     entry = ["poll_id", "post"]
     widest = (last_iteration or 0) * posts_per_iteration
-    ranked = top_per_group(sightings.select(entry).distinct(), ["poll_id"], [F.desc("post")], widest)
+    entries = sightings.select(entry).distinct()
+    ranked = top_per_group(entries, ["poll_id"], [F.desc("post")], widest)
     asked_for = F.col("iteration").cast("long") * posts_per_iteration
     taken = ranked.join(followed, "poll_id").where(F.col("rank_no") <= asked_for)
     poll_order = Window.partitionBy("run_id", "post.post_id").orderBy("polled_at", "poll_id")

@@ -76,8 +76,9 @@ def fastest_risers(listings: DataFrame, limit: int = 10, min_seconds: int = 60)
         )
         .where((F.col("score_gain") > 0) & (F.col("observed_seconds") >= min_seconds))
     )
-    rated = rises.withColumn("points_per_hour", floor_div(rises.score_gain * 3600, rises.observed_seconds))
-    return top_per_group(rated, ["subreddit"], [F.desc("points_per_hour"), "post_id"], limit).select(
+    pace = floor_div(F.col("score_gain") * 3600, F.col("observed_seconds"))
+    rated, order = rises.withColumn("points_per_hour", pace), [F.desc("points_per_hour"), "post_id"]
+    return top_per_group(rated, ["subreddit"], order, limit).select(
         "subreddit", "rank_no", "post_id", "score_gain", "observed_seconds", "points_per_hour"
     )
 

@@ -94,7 +94,7 @@ def posting_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_ranks(posts: DataFrame) -> DataFrame:
-    """Each day's subreddits ranked by posts, with the places gained since the calendar day before."""
+    """Each day's subreddits ranked by posts, with the places gained since the day before."""
     counts = (
         posts.where(has_creation_time() & F.col("subreddit").isNotNull())
         .groupBy(created_day(), "subreddit")

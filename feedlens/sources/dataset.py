@@ -44,7 +44,7 @@ class Dataset:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def read_for_parsing(self, name: str) -> DataFrame:
-        """A table of JSON values, spread over the cores even if its files are too small to split."""
+        """A table of JSON values, spread over the cores even if it is too small to split."""
         return self._spread(self.read(name), name)
 
     def stream(self, name: str, at_once: bool = False) -> DataFrame:

@@ -57,7 +57,8 @@ def _replay(
         rows = rows.where(F.col(time) > F.timestamp_micros(F.lit(max(delivered))))
 
     staged = f"staged-{uuid.uuid4().hex}"
-    rows.withColumn("end", end_of_stretch(rows)).write.parquet(folder.path(staged), partitionBy="end")
+    stretches = rows.withColumn("end", end_of_stretch(rows))
+    stretches.write.parquet(folder.path(staged), partitionBy="end")
     waiting = sorted(int(name.removeprefix("end=")) for name in folder.names(f"{staged}/end=*"))
     if delivered or not waiting:
         # A resumed job first finishes what it had been handed before it stopped.

@@ -158,7 +158,7 @@ class Streams:
 
 
 def drain(rows: DataFrame) -> None:
-    """Read a replayed batch that needs no writing: Spark saves state only for rows that are read."""
+    """Read a replayed batch that needs no writing, since Spark saves its state only then."""
     rows.write.format("noop").mode("append").save()
 
 

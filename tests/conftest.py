@@ -52,7 +52,7 @@ def stored_tables() -> str:
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    """Enough rows to judge models and sketches by."""
+    """Enough rows to measure the errors of models and sketches."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -43,7 +43,8 @@ def test_only_real_times_in_the_one_form_are_read(spark):
         None,
     ]
     rows = spark.createDataFrame([(value,) for value in good + bad], "value string")
-    assert [row.value for row in rows.where(times.parse_iso_time("value").isNotNull()).collect()] == good
+    readable = rows.where(times.parse_iso_time("value").isNotNull())
+    assert [row.value for row in readable.collect()] == good
 
 
 def test_floor_division_is_exact_beyond_doubles(spark):

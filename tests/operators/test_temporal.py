@@ -51,7 +51,8 @@ def test_answers_within_reach_include_both_ends(spark):
         found = [s for k, s in answers if k == key and second <= s <= second + 7]
         expected.append((key, second, len(found), min(found, default=None)))
     first_second = F.unix_seconds("first_answer_at")
-    assert_same_rows(counted.select("key", "second", "answer_count", first_second).collect(), expected)
+    counts = counted.select("key", "second", "answer_count", first_second)
+    assert_same_rows(counts.collect(), expected)
 
 
 def test_stretches_of_time_hold_every_row_once_and_in_order(spark):

@@ -26,7 +26,7 @@ def plan_of(capsys, set_conf):
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_nothing_is_paired_broadcast_or_sent_to_python_row_by_row(spark, empty_tables, plan_of, name):
+def test_no_pairs_forced_broadcasts_or_row_wise_python(spark, empty_tables, plan_of, name):
     plan = plan_of(QUERIES[name](spark, empty_tables))
     assert not re.search("Cartesian|Broadcast|BatchEvalPython", plan)
 

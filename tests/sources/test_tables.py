@@ -45,7 +45,8 @@ def test_a_new_table_is_empty_but_has_its_columns(table, amounts):
 def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, table, amounts):
     table.append(amounts(("a", 1)))
     amount = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("disk full")))
-    failing = spark.range(100, numPartitions=4).select(F.lit("b").alias("key"), amount.alias("amount"))
+    numbers = spark.range(100, numPartitions=4)
+    failing = numbers.select(F.lit("b").alias("key"), amount.alias("amount"))
     with pytest.raises(SparkRuntimeException, match="disk full"):
         table.append(failing, "load")
     assert table.read().collect() == [("a", 1)]

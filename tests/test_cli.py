@@ -75,7 +75,7 @@ def test_polls_are_published_and_archived_once(spark, run, odd_tables, tmp_path)
     assert_same_rows(archived, posts.collect())
 
 
-def test_a_plain_database_table_is_adopted_as_an_archive(spark, run, odd_tables, tmp_path, database):
+def test_a_plain_table_is_adopted_as_an_archive(spark, run, odd_tables, tmp_path, database):
     posts = Dataset(spark, odd_tables).read("archive_1")
     database.append(posts.withColumnRenamed("ingest_time", "timestamp"), "old_posts")
     run("adopt --plain-table old_posts --table {tmp}/new --connections {tmp}/connections.toml")
