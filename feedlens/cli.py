@@ -19,7 +19,7 @@ from feedlens.plans.producer.publishing import publish_new_posts, publish_polls
 from feedlens.session import build_session
 from feedlens.sources.connections import Connections
 from feedlens.sources.landing import land_listings, scan_listings, stream_listings
-from feedlens.sources.lines import record_lines
+from feedlens.sources.lines import is_socket, record_lines
 from feedlens.sources.tables import Table
 from feedlens.streaming.windows import TimeWindows
 from feedlens.workspace import Workspace
@@ -77,13 +77,15 @@ def adopt(args: Namespace, places: Connections) -> None:
 def consume(args: Namespace, places: Connections) -> DataFrame:
     """Archive topics and log running averages; then compare these with the batch averages."""
     archives = _archives(args, places)
-    messages = places.topics(args.topics).subscribe(*archives)
+    subscribed = places.topics(args.topics).subscribe(*archives)
     work = Workspace(places.spark, args.work)
-    return run_consumer(work, messages, archives, places.table(args.log), args.minutes)
+    return run_consumer(work, subscribed, archives, places.table(args.log), args.minutes)
 
 
 def lines(args: Namespace, places: Connections) -> DataFrame:
     """Deliver a line feed and keep its window statistics; then check these in batch."""
+    if is_socket(args.source) and not args.minutes:
+        raise SystemExit("A socket has no end, so say with --minutes how long to listen.")
     work = Workspace(places.spark, args.work)
     recorded = work.table("recorded_lines")
     recorded.create(schemas.LINE)
@@ -104,6 +106,16 @@ def lines(args: Namespace, places: Connections) -> DataFrame:
     return run()
 
 
+def rows(args: Namespace, places: Connections) -> DataFrame:
+    """Print a table, or copy it to Parquet for the queries to read."""
+    return places.table(args.table).read()
+
+
+def messages(args: Namespace, places: Connections) -> DataFrame:
+    """Print what the topics hold, or copy it to Parquet for the queries to read."""
+    return places.topics(args.topics).read()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     if args.command == "list":
@@ -179,6 +191,8 @@ _COMMANDS = (
         ["source", "topics", "table", "work"],
         ["topic", "window-minutes", "lateness-minutes", "minutes", "output", "rows"],
     ),
+    (rows, ["table"], ["output", "rows"]),
+    (messages, ["topics"], ["output", "rows"]),
 )
 
 

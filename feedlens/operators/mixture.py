@@ -8,7 +8,7 @@ share. Only the model, whose size is fixed by the vocabulary and the number of t
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,6 +100,7 @@ def fit_themes(
     texts: DataFrame,
     words: str,
     themes: int,
+    stop_words: Sequence[str] = (),
     vocabulary_size: int = 20_000,
     iterations: int = 12,
     seed: int = 0,
@@ -110,7 +111,7 @@ def fit_themes(
         distinct.select(F.explode(words).alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count") > 1)
+        .where((F.col("count") > 1) & ~F.col("word").isin(*stop_words))
         .orderBy(F.desc("count"), "word")
         .limit(vocabulary_size)
         .toArrow()

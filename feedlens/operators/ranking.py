@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.operators.skew import look_up
 from feedlens.session import materialize
 
 # Up to this limit, Spark itself cuts a ranked group in every task before the shuffle.
@@ -59,16 +60,13 @@ def number_rows(
     """
     sort_order = [*keys, *order]
     ranged = rows.repartitionByRange(*sort_order).sortWithinPartitions(*sort_order)
+    placing = {"range_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     # The ranges come from a sample, so they must be fixed before they are read twice.
-    placed = materialize(
-        ranged.withColumns(
-            {"range_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-        )
-    ).withColumn("group", F.struct(*keys))
-    size = F.count("*")
-    rows_before = F.sum(size).over(Window.partitionBy("group").orderBy("range_no")) - size
-    offsets = placed.groupBy("group", "range_no").agg((rows_before - F.min("place")).alias("shift"))
-    return placed.join(offsets, ["group", "range_no"]).select(
+    placed = materialize(ranged.withColumns(placing))
+    piece, size = [*keys, "range_no"], F.count("*")
+    rows_before = F.sum(size).over(Window.partitionBy(F.struct(*keys)).orderBy("range_no")) - size
+    shifts = placed.groupBy(piece).agg((rows_before - F.min("place")).alias("shift"))
+    return look_up(placed, materialize(shifts), piece).select(
         *rows.columns, (F.col("place") + F.col("shift") + 1).alias(name)
     )
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_BLOCK = ["series", "block"]
+_BLOCK = ["block", "series"]
 _RUN = ["run_no", "first_at", "last_at", "readings", "next_at", "previous"]
 
 

@@ -6,7 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import micros, period_no
+from feedlens.functions.times import HOUR, micros, period_no
+from feedlens.operators.sequences import running_max
 
 
 def time_bounds(rows: DataFrame, time: str) -> tuple[Column, Column]:
@@ -40,39 +41,22 @@ def join_as_of(
     readings: DataFrame,
     reading_time: str,
     key: str,
-    block_length: timedelta = timedelta(minutes=5),
+    block_length: timedelta = HOUR,
 ) -> DataFrame:
     """Add to each row the columns of its key's last reading at or before it, or nulls.
 
-    A key has at most one reading per time. For every block of time with rows, the readings that
-    can apply are listed: those in the block and the last one before it. Rows then need one plain
-    equi-join to that list, and are neither sorted nor multiplied.
+    A key has at most one reading per time. Only the distinct times of the rows are sorted in among
+    the readings, block by block; the rows themselves take part in one plain equi-join.
     """
-    fields = [reading_time, *(name for name in readings.columns if name not in (key, reading_time))]
-    rows = rows.withColumn("block", period_no(row_time, block_length))
-    entries = readings.select(
-        key,
-        period_no(reading_time, block_length).alias("block"),
-        F.struct(*fields).alias("reading"),
-    ).unionByName(rows.select(key, "block").distinct(), allowMissingColumns=True)
-
-    earlier = Window.partitionBy(key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    candidates = (
-        entries.groupBy(key, "block")
-        .agg(
-            F.collect_list("reading").alias("in_block"),
-            F.max(F.max("reading")).over(earlier).alias("carried"),
-            F.bool_or(F.col("reading").isNull()).alias("has_rows"),
-        )
-        .where("has_rows")
-    )
-
-    so_far = F.filter("in_block", lambda reading: reading[reading_time] <= F.col(row_time))
-    return (
-        rows.join(candidates, [key, "block"], "left")
-        .withColumn("reading", F.coalesce(F.array_max(so_far), "carried"))
-        .select(*rows.drop("block").columns, "reading.*")
+    others = [name for name in readings.columns if name not in (key, reading_time)]
+    reading = F.struct(reading_time, *others).alias("reading")
+    timeline = readings.select(key, F.col(reading_time).alias(row_time), reading).unionByName(
+        rows.select(key, row_time).distinct(), allowMissingColumns=True
     )
+    block = period_no(row_time, block_length)
+    carried = running_max(timeline, [key], row_time, block, "reading", "last_reading")
+    at_rows = carried.where(F.col("reading").isNull())
+    return rows.join(at_rows, [key, row_time], "left").select(*rows.columns, "last_reading.*")
 
 
 def reach_periods(time: str, is_answer: Column, reach: timedelta) -> Column:

@@ -20,7 +20,8 @@ def time_both_modes(data: Dataset, source: str, question: Question) -> DataFrame
     """Answer `question` about one table in both modes, and time each from start to stored result.
 
     The answer must have a `post_count`. One row per `mode` gives `input_rows`, `result_rows`,
-    `seconds` and `rows_per_second`; `same_result` says that both modes stored the same rows.
+    `batches`, `seconds` and `rows_per_second`; `same_result` says that both modes stored the same
+    rows. The batch mode runs first, so in a new session its time includes Spark's warming up.
     """
     work = Workspace(data.spark)
     answers = {mode: work.table(mode) for mode in ("batch", "stream")}
@@ -41,6 +42,7 @@ def time_both_modes(data: Dataset, source: str, question: Question) -> DataFrame
             F.lit(mode).alias("mode"),
             input_rows.alias("input_rows"),
             F.count("*").alias("result_rows"),
+            F.lit(table.commit_count()).alias("batches"),
             F.lit(seconds[mode]).alias("seconds"),
             (input_rows / seconds[mode]).alias("rows_per_second"),
             F.lit(same).alias("same_result"),

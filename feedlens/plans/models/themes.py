@@ -4,7 +4,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import words
+from feedlens.functions.text import distinct_words
 from feedlens.operators.mixture import fit_themes
 from feedlens.sources.dataset import Dataset
 
@@ -15,11 +15,10 @@ def theme_mix(posts: DataFrame, themes: int = 12, label_words: int = 8) -> DataF
     Themes are learnt from the titles alone and described by their most typical `theme_words`.
     Titles made only of stop words and rare words have a null theme, so the shares add up to one.
     """
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
     titles = posts.where(F.col("text").isNotNull()).select(
-        "subreddit", "score", F.array_except(words("text"), stop_words).alias("words")
+        "subreddit", "score", distinct_words("text").alias("words")
     )
-    model = fit_themes(titles, "words", themes)
+    model = fit_themes(titles, "words", themes, StopWordsRemover.loadDefaultStopWords("english"))
     labels = F.lit([" ".join(typical) for typical in model.typical_words(label_words)])
     count = F.count("*")
     return (

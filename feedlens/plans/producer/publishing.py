@@ -39,7 +39,7 @@ def posts_new_to_their_run(
     ranked = top_per_group(entries, ["poll_id"], [F.desc("post")], widest)
     asked_for = F.col("iteration").cast("long") * posts_per_iteration
     taken = ranked.join(followed, "poll_id").where(F.col("rank_no") <= asked_for)
-    poll_order = Window.partitionBy("run_id", "post.post_id").orderBy("polled_at", "poll_id")
+    poll_order = Window.partitionBy("post.post_id", "run_id").orderBy("polled_at", "poll_id")
     new = taken.withColumn("poll_rank", F.rank().over(poll_order)).where("poll_rank = 1")
     # Both sides grow with the listings, whose files say little about their size in memory.
     chosen = new.select(*entry, "run_id", "topic").hint("merge")

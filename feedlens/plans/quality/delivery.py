@@ -126,7 +126,7 @@ def stream_match_sightings_to_messages(
 
 def _as_events(posts: DataFrame, answers: int, *kept: str) -> DataFrame:
     """Posts with complete content. A SHA-256 digest stands for it, to keep titles out of state."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*POST_CONTENT)), 256))
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length("text"), *POST_CONTENT), 256))
     return posts.dropna(subset=list(POST_CONTENT)).select(
         digest.alias("content"), "at", *kept, F.lit(answers).alias("answers")
     )

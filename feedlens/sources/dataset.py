@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,9 @@ class Dataset:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        """A table's own columns, whatever others it may be partitioned by."""
+        rows = self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return rows.selectExpr(TABLES[name].names)
 
     def read_for_parsing(self, name: str) -> DataFrame:
         """A table of JSON values, spread over the cores even if it is too small to split."""
@@ -52,8 +55,11 @@ class Dataset:
         reader = self.spark.readStream.schema(TABLES[name])
         if not at_once:
             reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
-        # Braces make the path a pattern, which the file source accepts for a single file too.
-        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        entry = f"{name}.parquet"
+        if not self._files.is_folder(entry):
+            # The file source takes a single file only as a pattern, which braces make of it.
+            entry = f"{{{entry}}}"
+        rows = reader.parquet(f"{self.folder}/{entry}").selectExpr(TABLES[name].names)
         return self._spread(rows, name) if "value" in TABLES[name].names else rows
 
     def batch_count(self, name: str) -> int:
@@ -75,8 +81,12 @@ class Dataset:
         """The stored posts of both feeds, in the four fields that they share."""
         return self.archives().select(*schemas.CORE_FIELDS).unionByName(self.read("core_archive"))
 
+    @cached_property
+    def _files(self) -> Folder:
+        return Folder(self.spark, self.folder)
+
     def _size(self, name: str) -> int:
-        return Folder(self.spark, self.folder).size(f"{name}.parquet")
+        return self._files.size(f"{name}.parquet")
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         size = self._size(name)

@@ -45,6 +45,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._files.getFileStatus(self._resolve(name)).isDirectory()
+
     def count(self, pattern: str) -> int:
         """How many entries match a glob pattern."""
         return len(self._matches(pattern))

@@ -23,7 +23,7 @@ def write_lines(posts: DataFrame, folder: str) -> None:
 
 def stream_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines that `socket://HOST:PORT` sends, or those of the files that appear in a folder."""
-    if not _is_socket(source):
+    if not is_socket(source):
         return spark.readStream.text(source)
     address = urlsplit(source)
     reader = spark.readStream.format("socket")
@@ -44,8 +44,8 @@ def record_lines(spark: SparkSession, streams: Streams, source: str, table: Tabl
 
     table.create(LINE)
     stamped = stamp_processing_time(stream_lines(spark, source), "received_at")
-    streams.start(None if _is_socket(source) else "record_lines", stamped, append)
+    streams.start(None if is_socket(source) else "record_lines", stamped, append)
 
 
-def _is_socket(source: str) -> bool:
+def is_socket(source: str) -> bool:
     return urlsplit(source).scheme == "socket"

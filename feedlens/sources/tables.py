@@ -114,6 +114,10 @@ class FileTable(Table):
     def create(self, schema: StructType) -> None:
         if not self._folder.exists(self._SCHEMA_FILE):
             self._folder.write_text(self._SCHEMA_FILE, schema.json())
+        elif _columns(stored := self._schema()) != _columns(schema):
+            raise ValueError(
+                f"{self._folder.uri} holds {stored.simpleString()}, not {schema.simpleString()}."
+            )
 
     def commit_count(self) -> int:
         return self._folder.count(f"{COMMIT}=*")
@@ -153,3 +157,8 @@ class FileTable(Table):
         in_files = [field for field in schema if field.name not in self._partition_by]
         in_names = [schema[name] for name in self._partition_by]
         return StructType([*in_files, StructField(COMMIT, StringType()), *in_names])
+
+
+def _columns(schema: StructType) -> set[str]:
+    """Names and types, without regard to order and to whether nulls can occur."""
+    return {field.simpleString() for field in schema}

@@ -86,9 +86,7 @@ class KafkaTopics(Topics):
 
     def read(self, *names: str) -> DataFrame:
         records = self._spark.read.format("kafka").options(**self._source_options(names)).load()
-        identity = F.coalesce(F.col("headers")["message_id"], F.concat_ws(":", *MESSAGE_PLACE))
-        messages = from_kafka_records(records).withColumn("identity", identity)
-        return messages.dropDuplicates(["topic", "identity"]).drop("identity")
+        return without_retries(from_kafka_records(records))
 
     def subscribe(self, *names: str) -> DataFrame:
         reader = self._spark.readStream.format("kafka").options(**self._source_options(names))
@@ -131,6 +129,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def without_retries(messages: DataFrame) -> DataFrame:
+    """Keep one of the messages that have the same `message_id`.
+
+    A write that is repeated with other partitions gives its ids to other messages. Values are
+    compared too, so that this can leave copies but never loses a message.
+    """
+    identity = F.coalesce(F.col("headers")["message_id"], F.concat_ws(":", *MESSAGE_PLACE))
+    identified = messages.withColumn("identity", identity)
+    return identified.dropDuplicates(["topic", "identity", "value"]).drop("identity")
+
+
 def _headers(messages: DataFrame) -> Column:
     given = F.col("headers") if "headers" in messages.columns else F.create_map()
     return given.cast(_HEADERS.dataType)

@@ -48,7 +48,7 @@ def arrivals_after_silence(stream: DataFrame, key: str, time: str, silence: time
     return (
         stream.withWatermark(time, "0 seconds")
         .withColumns({"pair": pair, "trigger": F.current_timestamp()})
-        .groupBy("pair", key)
+        .groupBy(key, "pair")
         .agg(
             F.min_by(F.struct(*stream.columns), F.when(current, at)).alias("first"),
             (F.min(F.when(current, at)) - F.max(F.when(~current, at))).alias("unseen_for"),

@@ -35,6 +35,17 @@ def test_overlapping_loads_are_landed_once_in_daily_folders(spark, odd_tables, t
     assert all(name == f"fetched_day={day}" for name, day in folders)
 
 
+def test_partitioned_tables_are_read_and_streamed_with_their_own_columns(spark, odd_tables):
+    messages, work = Dataset(spark, odd_tables).read("topic_messages"), Workspace(spark)
+    by_day = messages.selectExpr("*", "to_date(msg_time) AS day")
+    by_day.write.parquet(work.path("topic_messages.parquet"), partitionBy=["day", "topic"])
+    data, streamed = Dataset(spark, work.folder), work.table("streamed")
+    with work.streams() as streams:
+        streams.write("copy", data.stream("topic_messages"), streamed)
+    for rows in (data.read("topic_messages"), streamed.read()):
+        assert_same_rows(rows.collect(), messages.collect())
+
+
 def test_text_files_are_recorded_once_with_ids_in_line_order(spark, tmp_path):
     work = Workspace(spark)
     table = work.table("lines")

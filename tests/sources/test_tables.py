@@ -66,6 +66,15 @@ def test_upserts_write_only_the_keys_that_they_touch(table, amounts):
     assert_same_rows(table.last_commit().collect(), [("a", 7), ("c", 7)])
 
 
+def test_rows_with_other_columns_are_refused(spark, tmp_path, amounts):
+    table = FileTable(spark, str(tmp_path))
+    table.append(amounts(("a", 1)))
+    table.append(amounts(("b", 2)).select("amount", "key"))
+    with pytest.raises(ValueError, match="amount:bigint"):
+        table.append(amounts(("c", 3)).toDF("key", "total"))
+    assert_same_rows(table.read().collect(), [("a", 1), ("b", 2)])
+
+
 def test_labels_cannot_act_as_paths_or_patterns(spark, tmp_path, amounts):
     with pytest.raises(ValueError, match="label"):
         FileTable(spark, str(tmp_path)).append(amounts(), "../*")

@@ -1,7 +1,14 @@
 """Topics in a folder, and the rows that are exchanged with Spark's Kafka connector."""
 
+from collections import Counter
+
 from feedlens.schemas import MESSAGE, MESSAGE_PLACE
-from feedlens.sources.topics import FileTopics, from_kafka_records, to_kafka_records
+from feedlens.sources.topics import (
+    FileTopics,
+    from_kafka_records,
+    to_kafka_records,
+    without_retries,
+)
 from feedlens.workspace import Workspace
 from tests.comparing import assert_same_rows
 
@@ -31,20 +38,31 @@ def test_a_subscriber_gets_each_message_of_its_topics_once(spark):
     assert_same_rows(received.read().collect(), SENT[2:] * 2)
 
 
-def test_a_retry_gives_kafka_messages_the_same_ids(spark):
-    def received(rows):
-        records = to_kafka_records(outgoing(spark, rows).coalesce(1), "batch-7")
-        assert dict(records.dtypes)["headers"] == "array<struct<key:string,value:binary>>"
-        added_by_kafka = (
-            "CAST(NULL AS BINARY) AS key",
-            "0 AS partition",
-            "0L AS offset",
-            "timestamp_seconds(0) AS timestamp",
-            "0 AS timestampType",
-        )
-        return from_kafka_records(records.selectExpr("*", *added_by_kafka))
-
-    first, retried = received(SENT), received(SENT[::-1])
-    assert first.drop("headers").schema.simpleString() == MESSAGE.simpleString()
-    assert first.collect() == retried.collect()
-    assert len({row.headers["message_id"] for row in first.collect()}) == len(SENT)
+def through_kafka(spark, rows):
+    """The messages that one task's labelled write of `rows` gives a reader."""
+    records = to_kafka_records(outgoing(spark, rows).coalesce(1), "batch-7")
+    assert dict(records.dtypes)["headers"] == "array<struct<key:string,value:binary>>"
+    added_by_kafka = (
+        "CAST(NULL AS BINARY) AS key",
+        "0 AS partition",
+        "0L AS offset",
+        "timestamp_seconds(0) AS timestamp",
+        "0 AS timestampType",
+    )
+    return from_kafka_records(records.selectExpr("*", *added_by_kafka))
+
+
+def test_kafka_records_become_messages(spark):
+    messages = through_kafka(spark, SENT).drop("headers")
+    assert messages.schema.simpleString() == MESSAGE.simpleString()
+
+
+def test_a_retried_kafka_write_is_read_once(spark):
+    both = through_kafka(spark, SENT).union(through_kafka(spark, SENT[::-1]))
+    assert_same_rows(without_retries(both).select("topic", "value").collect(), SENT)
+
+
+def test_a_retry_that_numbers_its_messages_differently_loses_none(spark):
+    both = through_kafka(spark, SENT[2:]).union(through_kafka(spark, SENT))
+    read = without_retries(both).select("topic", "value").collect()
+    assert Counter(map(tuple, read)) >= Counter(SENT)

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from feedlens.cli import main
-from feedlens.plans import consumer, producer
+from feedlens.plans import consumer, maintenance, producer
 from feedlens.plans.catalog import QUERIES
 from feedlens.sources.database import Database
 from feedlens.sources.dataset import TOPICS, Dataset
@@ -75,6 +75,20 @@ def test_polls_are_published_and_archived_once(spark, run, odd_tables, tmp_path)
     assert_same_rows(archived, posts.collect())
 
 
+def test_queries_read_what_the_jobs_have_written(spark, run, odd_tables, tmp_path):
+    producer.replay_archives_to_topics(spark, odd_tables, str(tmp_path))
+    run(
+        "archive --topics {tmp}/topics --work {tmp}/work --archive posts_1={tmp}/elsewhere "
+        + " ".join(f"--archive posts_{n}={{tmp}}/data/archive_{n}.parquet" for n in (2, 3))
+    )
+    run("rows --table {tmp}/elsewhere --output {tmp}/data/archive_1.parquet")
+    run("messages --topics {tmp}/topics --output {tmp}/data/topic_messages.parquet")
+
+    averages = consumer.batch_average_score(spark, f"{tmp_path}/data")
+    assert_as_defined(consumer.batch_average_score, averages, odd_tables)
+    assert maintenance.backfill_archives(spark, f"{tmp_path}/data").isEmpty()
+
+
 def test_a_plain_table_is_adopted_as_an_archive(spark, run, odd_tables, tmp_path, database):
     posts = Dataset(spark, odd_tables).read("archive_1")
     database.append(posts.withColumnRenamed("ingest_time", "timestamp"), "old_posts")
@@ -101,3 +115,9 @@ def test_a_line_feed_is_delivered_and_checked(spark, run, tmp_path, run_length):
         ],
     )
     assert FileTopics(spark, f"{tmp_path}/topics").read("onward").count() == 4
+
+
+def test_a_socket_needs_a_run_length(run):
+    # The address is made up, and nothing connects to it.
+    with pytest.raises(SystemExit, match="--minutes"):
+        run("lines --source socket://feed.invalid:1 --topics {tmp}/a --table {tmp}/b --work {tmp}")
