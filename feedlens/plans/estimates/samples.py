@@ -13,12 +13,12 @@ def sampled_average_score(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, size: int = 200, seed: int = 0
 ) -> DataFrame:
     """Store up to 200 random scored posts of each subreddit, and average their scores."""
-    # Archives have no key and hold identical rows, so a row's place in its file identifies it.
+    # Archives have no key and hold identical rows, which their place in a file tells apart.
     place = ["file_name", "row_index"]
     posts = Dataset(spark, data_dir).archives(*place)
     scored = posts.where(F.col("score").isNotNull())
     sample = Workspace(spark, work_dir).table("sampled_posts")
-    drawn = sample_per_group(scored, ["subreddit"], ["archive_no", *place], size, seed)
+    drawn = sample_per_group(scored, ["subreddit"], scored.columns, size, seed)
     sample.append(drawn.drop(*place))
 
     totals = scored.groupBy("subreddit").agg(F.count("*").alias("score_count"))

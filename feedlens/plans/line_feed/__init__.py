@@ -7,7 +7,6 @@ from feedlens.plans.line_feed.activity import (
 )
 from feedlens.plans.line_feed.bundles import stream_window_bundles, unpack_window_bundles
 from feedlens.plans.line_feed.delivery import lines_stream_then_batch, stream_fanout_core_posts
-from feedlens.plans.line_feed.recording import replay_core_archive_as_lines
 from feedlens.plans.line_feed.statistics import (
     batch_core_statistics,
     stream_closed_windows,
@@ -17,7 +16,6 @@ from feedlens.plans.line_feed.statistics import (
 __all__ = [
     "batch_core_statistics",
     "lines_stream_then_batch",
-    "replay_core_archive_as_lines",
     "stream_activity_bursts",
     "stream_closed_windows",
     "stream_fanout_core_posts",

@@ -7,6 +7,7 @@ from concurrent.futures import Future
 from contextlib import contextmanager
 from datetime import timedelta
 from math import inf
+from threading import Lock
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,9 @@ _MOUNTED_CHECKPOINTS = {
 
 _POLL_SECONDS = 0.2
 
+# Queries start one at a time, because each borrows the session's settings to do so.
+_STARTING = Lock()
+
 
 class Batch(NamedTuple):
     """The identity of a micro-batch. A batch that is replayed after a failure keeps it."""
@@ -121,7 +125,7 @@ class Streams:
             writer.trigger(processingTime=self._spark.conf.get(TRIGGER_INTERVAL, "10 seconds"))
         else:
             writer.trigger(availableNow=True)
-        with _default_settings(self._spark, self._settings()):
+        with _STARTING, _default_settings(self._spark, self._settings()):
             query = writer.start()
         query_id.set_result(query.id)
         self._queries.append(query)

@@ -1,6 +1,7 @@
 """The commands, joined up as an operator would run them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -29,11 +30,12 @@ def database(spark, tmp_path):
     return embedded
 
 
-def test_every_query_is_listed_with_its_purpose(run, capsys):
+def test_every_query_is_listed_and_documented_with_its_purpose(run, capsys):
     run("list")
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert list(purposes) == list(QUERIES)
-    assert all(purpose.endswith(".") for purpose in purposes.values())
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert all(f"`{name}`" in documented and text in documented for name, text in purposes.items())
 
 
 def test_a_query_is_printed_or_stored(spark, run, odd_tables, tmp_path, capsys):
