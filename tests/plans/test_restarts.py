@@ -6,6 +6,7 @@ import pytest
 
 from feedlens.plans.catalog import QUERIES
 from feedlens.plans.definitions import sql_definition
+from feedlens.session import BATCH_BYTES
 from feedlens.sources.tables import FileTable
 from feedlens.workspace import Workspace
 from tests.comparing import assert_as_defined, assert_same_rows, select
@@ -92,6 +93,13 @@ def test_a_job_resumes_without_losing_or_repeating_rows(spark, tmp_path, name):
     assert_as_defined(QUERIES[name], *run_with_a_stop_and_a_crash(spark, name, tmp_path))
 
 
+@pytest.mark.parametrize("name", ["stream_closed_windows", "stream_publish_new_posts"])
+def test_a_replay_in_several_stretches_resumes_too(spark, tmp_path, set_conf, name):
+    set_conf(BATCH_BYTES, "2500")
+    assert_as_defined(QUERIES[name], *run_with_a_stop_and_a_crash(spark, name, tmp_path))
+    assert len(list((tmp_path / "work" / "replay" / "inbox").iterdir())) > 2
+
+
 def test_the_log_gets_one_whole_snapshot_per_trigger(spark, tmp_path):
     last, data_dir = run_with_a_stop_and_a_crash(spark, "stream_average_score", tmp_path)
     averages = select("SELECT subreddit, avg(score) FROM messages GROUP BY ALL", data_dir)
