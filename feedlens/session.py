@@ -46,6 +46,19 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(default)))
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those settings that the user has left open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def new_shared_folder(spark: SparkSession) -> str:
     """Name an unused folder under `spark.checkpoint.dir`, which every executor can reach."""
     root = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()

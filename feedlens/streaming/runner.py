@@ -2,9 +2,8 @@
 
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable
 from concurrent.futures import Future
-from contextlib import contextmanager
 from datetime import timedelta
 from math import inf
 from threading import Lock
@@ -13,7 +12,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.session import cached, is_local, run_together
+from feedlens.session import cached, default_settings, is_local, run_together
 from feedlens.sources.files import Folder
 from feedlens.sources.tables import Table
 
@@ -125,7 +124,7 @@ class Streams:
             writer.trigger(processingTime=self._spark.conf.get(TRIGGER_INTERVAL, "10 seconds"))
         else:
             writer.trigger(availableNow=True)
-        with _STARTING, _default_settings(self._spark, self._settings()):
+        with _STARTING, default_settings(self._spark, self._settings()):
             query = writer.start()
         query_id.set_result(query.id)
         self._queries.append(query)
@@ -175,16 +174,3 @@ def fan_out(*actions: BatchAction) -> BatchAction:
                 run_together(rows.sparkSession, lambda action: action(rows, batch), actions)
 
     return deliver
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the user has left open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
