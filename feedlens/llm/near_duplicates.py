@@ -54,11 +54,11 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
     digits. Of each class, the document with the least id is kept.
 
     Texts without words match only equal texts, and null counts as empty. Rows that share an id
-    are one document, with the greatest of their texts. Rows without an id are compared with
+    are one document, for which `one_row_per_id` stands. Rows without an id are compared with
     nothing; they give one row with a null class, which is kept. An empty table gives no rows.
     """
-    texts = ids_and_texts(docs).fillna("", "text")
-    sketches = store(_sketches(texts, resemblance))
+    texts = ids_and_texts(docs).withColumn("version", F.xxhash64("text")).fillna("", "text")
+    sketches = store(one_row_per_id(_sketches(texts, resemblance)))
     originals = sketches.groupBy("content").agg(F.min("doc_id").alias("original"))
     is_original = F.col("doc_id") == F.col("original")
     copies = store(
@@ -69,14 +69,16 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
     entries = copies.select("doc_id", F.explode("buckets").alias("bucket"))
     classes = _classes_of_originals(entries, texts, resemblance).toDF("original", "class_id")
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "original"))
-    return (
-        copies.join(classes, "original", "left")
-        .groupBy("doc_id")
-        .agg(F.min(class_id).alias("class_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    return copies.join(classes, "original", "left").select(
+        "doc_id", class_id.alias("class_id"), F.col("doc_id").eqNullSafe(class_id).alias("kept")
     )
 
 
+def one_row_per_id(rows: DataFrame) -> DataFrame:
+    """For each `doc_id` the row with the least `version`, which is a hash of its text."""
+    return top_per_group(rows, ["doc_id"], ["version"], 1, rank_as=None).drop("version")
+
+
 def _sketches(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each document's `buckets`, and a 128-bit digest of its weighted shingles as `content`."""
     bands, rows = resemblance.bands, resemblance.rows
@@ -93,14 +95,16 @@ def _sketches(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
             weighted = arrays.mix(sets.elements) + np.rint(sets.weights * 2**24).astype(np.uint64)
             yield {
                 "doc_id": batch["doc_id"],
+                "version": batch["version"],
                 "buckets": arrays.as_lists(buckets, arrays.offsets_of(has_words * bands)),
                 "shingles": arrays.sums(arrays.mix(weighted), sets.offsets).view(np.int64),
                 "bare_text": batch["text"].take(arrays.masked_range(has_words)),
             }
 
-    schema = "doc_id long, buckets array<long>, shingles long, bare_text string"
+    schema = "doc_id long, version long, buckets array<long>, shingles long, bare_text string"
     content = F.struct("shingles", F.xxhash64("buckets", "bare_text").alias("rest"))
-    return map_batches(texts, sketch, schema).select("doc_id", "buckets", content.alias("content"))
+    sketches = map_batches(texts, sketch, schema)
+    return sketches.select("doc_id", "version", "buckets", content.alias("content"))
 
 
 def _classes_of_originals(
@@ -112,7 +116,8 @@ def _classes_of_originals(
     )
     shared = buckets.where(F.col("pivot") < F.col("last")).drop("last")
     members = store(look_up(entries, shared, ["bucket"]))
-    texts = store(texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id"))
+    wanted = members.select("doc_id").distinct().hint("shuffle_hash")
+    texts = store(one_row_per_id(texts.join(wanted, "doc_id")))
 
     members = members.where(F.col("doc_id") != F.col("pivot"))
     links = store(_verified(members.select("doc_id", "pivot"), texts, resemblance))
