@@ -14,6 +14,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _TEXT_FIELDS = ("text", "subreddit", "ingest_time")
 
+# One pair of braces around no other brace, array, control character or faulty escape.
+_PLAIN_OBJECT = r'\A\{(?:[^{}\[\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+\}\z'
+
+# Only strings in double quotes and without control characters, which Spark's scan does not demand.
+_STRICT_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\[^'])*+")*+\z"""
+
 # How an array, an object, a boolean or a number looks once it has been turned into text.
 _OTHER_JSON_VALUE = r"\A([\[{]|(true|false|[-+.eE\d]+)\z)"
 
@@ -34,15 +40,16 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def _without_trailer(value: Column) -> Column:
-    """A message as text; null if anything follows its first object, which Spark would overlook.
+def _well_formed(value: Column) -> Column:
+    """A message as text; null if it has a fault that Spark's parser would overlook.
 
-    Nearly every message has one closing brace, at its very end; only the others are scanned.
+    The parser ignores whatever follows the first object, and carries on after an error inside a
+    field that it reads. Nearly every message is too plain for either; only the others are scanned.
     """
     text = value.cast("string")
-    one_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     doubled = F.concat(F.lit("["), text, F.lit(","), text, F.lit("]"))
-    return F.when(one_brace | (F.json_array_length(doubled) == 2), text)
+    scanned = (F.json_array_length(doubled) == 2) & text.rlike(_STRICT_STRINGS)
+    return F.when(text.rlike(_PLAIN_OBJECT) | scanned, text)
 
 
 def parse_json(value: Column, fields: Sequence[str] = POST_FIELDS) -> Column:
@@ -52,13 +59,13 @@ def parse_json(value: Column, fields: Sequence[str] = POST_FIELDS) -> Column:
     one whole object gives only nulls. Asking for fewer fields makes the parser skip the rest.
     """
     schema = StructType([StructField(wire_name(field), POST[field].dataType) for field in fields])
-    text = payload_text(_without_trailer(value))
+    text = payload_text(_well_formed(value))
     return F.from_json(text, schema, _STRICT_JSON)
 
 
 def field_names(value: Column) -> Column:
     """The distinct top-level names in a message; null if it is not one whole JSON object."""
-    return F.array_distinct(F.json_object_keys(payload_text(_without_trailer(value))))
+    return F.array_distinct(F.json_object_keys(payload_text(_well_formed(value))))
 
 
 def is_plainly_typed() -> Column:
@@ -77,7 +84,7 @@ def parse_untyped(value: Column) -> Column:
     """
     fields = [*(f"`{wire_name(field)}` variant" for field in POST_FIELDS), "unreadable string"]
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
-    return F.from_json(_without_trailer(value), ", ".join(fields), options)
+    return F.from_json(_well_formed(value), ", ".join(fields), options)
 
 
 def form_fault(value: Column, untyped: Column) -> Column:

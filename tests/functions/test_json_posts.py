@@ -1,6 +1,7 @@
 """Decoding, encoding and checking messages. The broken ones are made up for these tests."""
 
 import json
+import random
 
 from feedlens.operators.posts import check_messages, encode_posts, parse_posts
 from feedlens.schemas import POST, POST_FIELDS
@@ -51,6 +52,43 @@ def test_bad_fields_become_null_and_bad_messages_rows_of_nulls(spark):
     assert {row.sent: (row.subreddit, row.score) for row in parsed.collect()} == expected
 
 
+def mutated_messages(count: int) -> set[bytes]:
+    """Sound messages that are cut short, or lose or gain a few characters."""
+    draw, values = random.Random(0), set()
+    while len(values) < count:
+        post = SOUND | dict(text=draw.choice(("ab", 'a"b', "é}", "{[", "a,\\")))
+        fields = draw.sample(list(post.items()), draw.randint(2, len(post)))
+        text = json.dumps(dict(fields), separators=(",", ":"))
+        for _ in range(draw.randint(1, 3)):
+            cut = draw.randrange(len(text) + 1)
+            resume = cut + draw.choice((0, 0, 1, 1, 2, 5, len(text) - cut - 1, len(text)))
+            text = text[:cut] + draw.choice(["", "", *"{}[]\",:\\' \nx"]) + text[resume:]
+        values.add(text.encode())
+    return values
+
+
+def subreddit_and_score(value: bytes) -> tuple | None:
+    """What Python reads, or None if the subreddit is a JSON value that only Spark turns to text."""
+    try:
+        post = json.loads(value)
+    except ValueError:
+        post = None
+    if not isinstance(post, dict):
+        return None, None
+    subreddit, score = post.get("subreddit"), post.get("score")
+    is_whole = type(score) is int and abs(score) < 2**31
+    return (subreddit, score if is_whole else None) if isinstance(subreddit, str | None) else None
+
+
+def test_wide_and_narrow_parses_agree_with_python_on_damaged_messages(spark):
+    values = mutated_messages(60_000) | {b'{"subreddit":"x","score":5,"text":{"ab"}'}
+    expected = {value: fields for value in values if (fields := subreddit_and_score(value))}
+    for fields in (POST_FIELDS, ("subreddit", "score")):
+        parsed = parse_posts(as_messages(spark, expected), *fields).collect()
+        misread = [row.sent for row in parsed if (row.subreddit, row.score) != expected[row.sent]]
+        assert misread == []
+
+
 def test_encoded_posts_are_plain_json_with_explicit_nulls_and_decode_again(spark):
     rows = [(title, " a ", -(2**31), None, 1709856000.123456, "any") for title in TITLES]
     rows.append((None,) * 6)
