@@ -3,13 +3,15 @@
 A text has one theme, and draws each word either from that theme or from the language at large.
 Texts of a few words are described far better by this than by models that mix themes within a text.
 
-Each iteration is one pass over the texts, in which every task sums the expected word counts of its
-share. Only the model, whose size is fixed by the vocabulary and the number of themes, is collected.
+Every word is hashed into one of a fixed number of slots, so all words take part and the model's
+size is bounded whatever the vocabulary. Each iteration is one pass over the texts, in which every
+task sums the expected counts of its share. Only the model is collected.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.session import cached, materialize
+from feedlens.session import cached
 
 # The model travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,103 +30,106 @@ _SMOOTHING = 0.01
 
 @dataclass(frozen=True)
 class ThemeModel:
-    """`word_counts` has a row per word of the vocabulary; both arrays have a column per theme."""
+    """The arrays have a row for each of the `slots` in use, and the counts a column per theme."""
 
-    vocabulary: pa.Array
+    width: int
+    slots: np.ndarray
+    at_large: np.ndarray
     word_counts: np.ndarray
     text_counts: np.ndarray
 
-    def numbered(self, words: str) -> Column:
-        """A list of words as their numbers in the vocabulary, with null for unknown words."""
-
-        @F.arrow_udf("array<int>")
-        def look_up(texts: pa.Array) -> pa.Array:
-            numbers = pc.index_in(texts.values, self.vocabulary)
-            return pa.ListArray.from_arrays(texts.offsets, numbers)
-
-        return look_up(words)
-
     def theme_of(self, words: str) -> Column:
-        """The likeliest theme of a list of words, from 0; null if none is in the vocabulary."""
+        """The likeliest theme of a list of words, from 0; null if the model knows none of them."""
 
         @F.arrow_udf("int")
-        def likeliest(texts: pa.Array) -> pa.Array:
-            shares, _, _ = self._shares(texts)
-            return pa.array(shares.argmax(axis=1), pa.int32(), mask=~shares.any(axis=1))
-
-        return likeliest(self.numbered(words))
-
-    def typical_words(self, count: int) -> list[list[str]]:
-        """Per theme, the words that set it apart most from the language at large."""
-        in_theme, at_large = self._distributions()
-        distinction = in_theme * np.log(in_theme / at_large)
-        best = np.argsort(-distinction, axis=0, kind="stable")[:count]
-        return [self.vocabulary.take(numbers).to_pylist() for numbers in best.T]
-
-    def improved(self, texts: DataFrame) -> "ThemeModel":
-        """The model after one iteration over a table with one column of `numbered` words."""
+        def likeliest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for evidence, text_nos, _ in self._evidence(batches):
+                unknown = np.bincount(text_nos, minlength=len(evidence)) == 0
+                yield pa.array(evidence.argmax(axis=1), pa.int32(), mask=unknown)
+
+        return likeliest(_slots_of(words, self.width))
+
+    def typical_words(self, texts: DataFrame, words: str, count: int) -> list[list[str]]:
+        """Per theme, the commonest word of each slot that sets it apart most from the language."""
+        in_theme = self._in_theme()
+        distinction = in_theme * np.log(in_theme / self.at_large)
+        best = self.slots[np.argsort(-distinction, axis=0, kind="stable")[:count]]
+        slot = _slot(F.col("word"), self.width)
+        found = texts.select(F.explode(words).alias("word")).where(slot.isin(best.ravel().tolist()))
+        commonest = F.min(F.struct(-F.col("count"), "word"))["word"]
+        names = dict(found.groupBy("word").count().groupBy(slot).agg(commonest).collect())
+        return [[names[number] for number in theme] for theme in best.T.tolist()]
+
+    def improved(self, texts: DataFrame) -> tuple["ThemeModel", float]:
+        """The next model, and this one's log likelihood, on a table with one column of slots."""
         names = [f"theme_{number}" for number in range(len(self.text_counts))]
 
         def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # The row after the last word counts the texts.
-            counts = np.zeros((len(self.vocabulary) + 1, len(names)))
-            for batch in batches:
-                shares, text_nos, word_nos = self._shares(batch.column(0))
-                counts[:-1] += _sums_by(word_nos, shares, text_nos, len(self.vocabulary))
-                counts[-1] += shares.sum(axis=0)
-            yield pa.record_batch([np.arange(len(counts)), *counts.T], ["word_no", *names])
-
-        schema = ", ".join(["word_no long", *(f"{name} double" for name in names)])
-        summed = texts.mapInArrow(expected_counts, schema).groupBy("word_no").sum(*names)
-        counts = np.column_stack(summed.toArrow().sort_by("word_no").columns[1:])
-        return ThemeModel(self.vocabulary, counts[:-1], counts[-1])
-
-    def _distributions(self) -> tuple[np.ndarray, np.ndarray]:
+            # The two rows after the last slot sum the texts and their log likelihoods.
+            counts = np.zeros((len(self.slots) + 2, len(names)))
+            for evidence, text_nos, rows in self._evidence(batch.column(0) for batch in batches):
+                likelihoods = np.logaddexp.reduce(evidence, axis=1, keepdims=True)
+                shares = np.exp(evidence - likelihoods)
+                counts[:-2] += _sums_by(rows, shares, text_nos, len(self.slots))
+                counts[-2:] += shares.sum(axis=0), (shares * likelihoods).sum(axis=0)
+            filled = np.flatnonzero(counts.any(axis=1))
+            yield pa.record_batch([filled, *counts[filled].T], ["row", *names])
+
+        schema = ", ".join(["row long", *(f"{name} double" for name in names)])
+        summed = texts.mapInArrow(expected_counts, schema).groupBy("row").sum(*names).toArrow()
+        counts = np.zeros((len(self.slots) + 2, len(names)))
+        counts[summed["row"].to_numpy()] = np.column_stack(summed.columns[1:])
+        in_theme = self._in_theme()
+        from_theme = counts[:-2] * in_theme / (in_theme + self.at_large)
+        return replace(self, word_counts=from_theme, text_counts=counts[-2]), counts[-1].sum()
+
+    def _in_theme(self) -> np.ndarray:
         counts = self.word_counts + _SMOOTHING
-        return counts / counts.sum(axis=0), counts.sum(axis=1, keepdims=True) / counts.sum()
+        return counts / counts.sum(axis=0)
 
-    def _shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's probability per theme, and the text and word number of every known word."""
-        found = pc.list_flatten(texts)
-        text_nos = pc.list_parent_indices(texts).filter(found.is_valid()).to_numpy()
-        word_nos = found.drop_null().to_numpy()
-        in_theme, at_large = self._distributions()
-        evidence = _sums_by(text_nos, np.log(in_theme + at_large), word_nos, len(texts))
-        evidence += np.log(self.text_counts + 1)
-        shares = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        has_words = np.bincount(text_nos, minlength=len(texts)) > 0
-        return shares / shares.sum(axis=1, keepdims=True) * has_words[:, None], text_nos, word_nos
+    def _evidence(self, batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per batch, each text's log likelihood per theme, and each known word's text and row."""
+        row_of_slot = np.full(self.width, -1)
+        row_of_slot[self.slots] = np.arange(len(self.slots))
+        of_word = np.log((self._in_theme() + self.at_large) / 2)
+        of_theme = np.log((self.text_counts + 1) / (self.text_counts + 1).sum())
+        for texts in batches:
+            rows = row_of_slot[pc.list_flatten(texts).to_numpy()]
+            text_nos, rows = pc.list_parent_indices(texts).to_numpy()[rows >= 0], rows[rows >= 0]
+            yield _sums_by(text_nos, of_word, rows, len(texts)) + of_theme, text_nos, rows
 
 
 def fit_themes(
     texts: DataFrame,
     words: str,
     themes: int,
-    stop_words: Sequence[str] = (),
-    vocabulary_size: int = 20_000,
-    iterations: int = 12,
+    width: int = 2**18,
+    tolerance: float = 1e-3,
     seed: int = 0,
 ) -> ThemeModel:
-    """Fit a model to the distinct word lists, over the commonest words that occur repeatedly."""
-    distinct = materialize(texts.select(words).distinct())
-    commonest = (
-        distinct.select(F.explode(words).alias("word"))
-        .groupBy("word")
-        .count()
-        .where((F.col("count") > 1) & ~F.col("word").isin(*stop_words))
-        .orderBy(F.desc("count"), "word")
-        .limit(vocabulary_size)
-        .toArrow()
-    )
-    tilt = np.random.default_rng(seed).exponential(size=(len(commonest), themes))
-    word_counts = commonest["count"].to_numpy()[:, None] * tilt
-    model = ThemeModel(commonest["word"].combine_chunks(), word_counts, np.ones(themes))
-    with cached(distinct.select(model.numbered(words))) as numbered:
-        for _ in range(iterations if len(commonest) else 0):
-            model = model.improved(numbered)
+    """Fit a model to the distinct word lists, until a pass gains under `tolerance` nats a word."""
+    slotted = texts.select(_slots_of(words, width).alias("slots")).distinct()
+    with cached(slotted):
+        used = slotted.select(F.explode("slots").alias("slot")).groupBy("slot").count()
+        slots, counts = (part.to_numpy() for part in used.toArrow().sort_by("slot").columns)
+        counts = counts[:, None]
+        tilted = counts * np.random.default_rng(seed).exponential(size=(len(slots), themes))
+        model = ThemeModel(width, slots, counts / counts.sum(), tilted, np.ones(themes))
+        before, gain = -inf, inf
+        while len(slots) and gain >= tolerance * counts.sum():
+            model, likelihood = model.improved(slotted.where(F.size("slots") > 0))
+            before, gain = likelihood, likelihood - before
     return model
 
 
+def _slot(word: Column, width: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(width))
+
+
+def _slots_of(words: str, width: int) -> Column:
+    return F.transform(words, lambda word: _slot(word, width))
+
+
 def _sums_by(groups: np.ndarray, table: np.ndarray, picks: np.ndarray, size: int) -> np.ndarray:
     """Add row `picks[i]` of `table` to row `groups[i]` of a result with `size` rows."""
     groups, picks = groups.astype(np.intp), picks.astype(np.intp)

@@ -10,6 +10,7 @@ from feedlens.session import materialize
 from feedlens.sources.dataset import Dataset
 
 _HOURS = range(24)
+_MOST_ITERATIONS = 1000
 _SEEDS = range(10)
 
 
@@ -53,8 +54,10 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     for seed in _SEEDS:
-        k_means = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster")
-        model = k_means.fit(points)
+        k_means = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=_MOST_ITERATIONS)
+        model = k_means.setPredictionCol("cluster").fit(points)
+        if model.summary.numIter >= _MOST_ITERATIONS:
+            raise RuntimeError(f"K-means has not converged in {_MOST_ITERATIONS} iterations.")
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points).drop("features")
     raise RuntimeError(f"K-means found no {clusters} clusters in {len(_SEEDS)} attempts.")

@@ -13,13 +13,13 @@ def theme_mix(posts: DataFrame, themes: int = 12, label_words: int = 8) -> DataF
     """Per subreddit and theme, its titled posts, their share of the subreddit and their mean score.
 
     Themes are learnt from the titles alone and described by their most typical `theme_words`.
-    Titles made only of stop words and rare words have a null theme, so the shares add up to one.
+    Titles without a word other than stop words have a null theme, so the shares add up to one.
     """
-    titles = posts.where(F.col("text").isNotNull()).select(
-        "subreddit", "score", distinct_words("text").alias("words")
-    )
-    model = fit_themes(titles, "words", themes, StopWordsRemover.loadDefaultStopWords("english"))
-    labels = F.lit([" ".join(typical) for typical in model.typical_words(label_words)])
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    words = F.filter(distinct_words("text"), lambda word: ~word.isin(stop_words)).alias("words")
+    titles = posts.where(F.col("text").isNotNull()).select("subreddit", "score", words)
+    model = fit_themes(titles, "words", themes)
+    labels = F.lit([" ".join(own) for own in model.typical_words(titles, "words", label_words)])
     count = F.count("*")
     return (
         titles.withColumn("theme_no", model.theme_of("words") + 1)

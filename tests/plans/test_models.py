@@ -93,6 +93,25 @@ def test_the_forecast_covers_every_half_hour_of_every_route(spark, data_dir, lar
         assert log_error(forecast, actual) < log_error([row[3] for row in flat], actual)
 
 
+def test_on_300_000_lines_the_forecast_errs_a_fifth_less_than_the_mean(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    subreddits = np.minimum(draw.zipf(1.3, 360_000), 400)
+    peaks, days = draw.uniform(0, 24, 401), draw.integers(7, size=len(subreddits))
+    hours = (peaks[subreddits] + draw.vonmises(0, 0.8, len(days)) * 12 / np.pi) % 24 + 24 * days
+    assert (days < 6).sum() >= 300_000
+    data_dir = write_tables(
+        tmp_path,
+        socket_lines=[
+            line(n, at(hours=hour), subreddit=f"s{number}")
+            for n, (hour, number) in enumerate(zip(hours.tolist(), subreddits))
+        ],
+        routes=[dict(subreddit=f"s{number}", topic="posts_1") for number in range(1, 401)],
+    )
+    *_, actual, forecast = zip(*models.forecast_window_counts(spark, data_dir).collect())
+    *_, same_actual, flat = zip(*select(COUNTS_AND_BASELINE, data_dir))
+    assert log_error(forecast, actual) <= 0.8 * log_error(flat, same_actual)
+
+
 def test_the_forecast_follows_the_rhythm_and_not_the_day_it_forecasts(spark, tmp_path):
     evenings = [at(days=day, minutes=minute) for day in range(4) for minute in range(960, 1320, 5)]
 
@@ -149,6 +168,17 @@ def test_planted_themes_are_found_again(spark):
     assert all(set(row.theme_words.split()) <= set(vocabularies[row.subreddit]) for row in themed)
 
 
+def test_a_small_subreddit_keeps_its_theme_beside_a_large_vocabulary(spark):
+    draw = random.Random(0)
+    large, small = [f"big{n}" for n in range(22_000)], [f"tiny{n}" for n in range(1000)]
+    posts = [(" ".join(draw.sample(large, 12)), "large", 1) for _ in range(30_000)]
+    posts += [(" ".join(draw.sample(small, 5)), "small", 1) for _ in range(2000)]
+    titles = spark.createDataFrame(posts, "text string, subreddit string, score int")
+    mix = theme_mix(titles, themes=4).where("subreddit = 'small'").collect()
+    assert all(row.theme_no for row in mix)
+    assert sum(row.post_share for row in mix if "tiny" in row.theme_words) > 0.9
+
+
 def test_themes_account_for_every_titled_post(spark, odd_tables):
     mixes = models.discover_title_themes(spark, odd_tables)
     titled = "SELECT subreddit, count(*), 1e0 FROM archives WHERE text IS NOT NULL GROUP BY 1"
