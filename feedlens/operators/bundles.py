@@ -25,11 +25,17 @@ def pack(
         .sortWithinPartitions(key, *order)
         .withColumn("place", F.monotonically_increasing_id())
     )
-    pages = placed.groupBy(key, floor_div(F.col("place"), page_size).alias("page_no")).agg(
-        F.sort_array(F.collect_list(F.struct("place", *lists))).alias("items")
-    )
-    return pages.select(
-        key, "page_no", *(F.col("items")[column].alias(name) for column, name in lists.items())
+    paged = placed.withColumn("page_no", floor_div(F.col("place"), page_size))
+    return gather_pages(paged, key, lists)
+
+
+def gather_pages(rows: DataFrame, key: str, lists: Mapping[str, str]) -> DataFrame:
+    """One row per `key` and `page_no`, whose lists hold the `rows` in the order of `place`."""
+    items = F.sort_array(F.collect_list(F.struct("place", *lists)))
+    return (
+        rows.groupBy(key, "page_no")
+        .agg(items.alias("items"))
+        .select(key, "page_no", *(F.col("items")[part].alias(name) for part, name in lists.items()))
     )
 
 

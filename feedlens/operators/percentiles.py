@@ -17,10 +17,13 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return filled.groupBy(*keys, value).agg(F.count("*").alias("copies"))
 
 
+def accumulate(bars: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add to a `histogram` the `running` count up to each value and its group's `total`."""
+    return running_sum(bars, keys, value, F.shiftright(value, _BLOCK_BITS), "copies")
+
+
 def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """A `histogram` with the `running` count up to each value and its group's `total`."""
-    block = F.shiftright(value, _BLOCK_BITS)
-    return running_sum(histogram(rows, keys, value), keys, value, block, "copies")
+    return accumulate(histogram(rows, keys, value), keys, value)
 
 
 def percentile(value: Column | str, percent: int) -> Column:

@@ -48,6 +48,13 @@ def parse_core_posts(lines: DataFrame) -> DataFrame:
     return parse_posts(lines, *CORE_FIELDS)
 
 
+def content_digest() -> Column:
+    """A SHA-256 digest that stands for a post's content in state; null if a part of it is null."""
+    framed = (F.concat(F.octet_length(name), F.lit(":"), name) for name in ("text", "subreddit"))
+    # Adding zero turns -0.0, which equals 0.0 but is written differently, into that.
+    return F.unhex(F.sha2(F.concat(*framed, (F.col("created_utc") + 0.0).cast("string")), 256))
+
+
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add each message's six post fields and its `status`: its first fault, or 'ok'.
 

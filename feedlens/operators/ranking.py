@@ -66,7 +66,7 @@ def number_rows(
     piece, size = [*keys, "range_no"], F.count("*")
     rows_before = F.sum(size).over(Window.partitionBy(F.struct(*keys)).orderBy("range_no")) - size
     shifts = placed.groupBy(piece).agg((rows_before - F.min("place")).alias("shift"))
-    return look_up(placed, materialize(shifts), piece).select(
+    return look_up(placed, shifts, piece).select(
         *rows.columns, (F.col("place") + F.col("shift") + 1).alias(name)
     )
 

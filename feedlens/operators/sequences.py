@@ -14,6 +14,14 @@ _BLOCK = ["block", "series"]
 _RUN = ["run_no", "first_at", "last_at", "readings", "next_at", "previous"]
 
 
+def stretch_no(rows: DataFrame, order: Column, parts: int) -> Column:
+    """Numbers, from 0, up to `parts` stretches of about equally many rows by the long `order`."""
+    shares = [part / parts for part in range(1, parts)]
+    (ends,) = rows.agg(F.percentile_approx(order, shares, 10 * parts)).first() if shares else [[]]
+    bounds = F.lit(sorted(set(ends or []))).cast("array<long>")
+    return F.size(F.filter(bounds, lambda end: end < order))
+
+
 def running_max(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, value: str, name: str
 ) -> DataFrame:

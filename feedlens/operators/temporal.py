@@ -1,13 +1,17 @@
 """Matching rows by key and time without forming all pairs of a key."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.numbers import floor_div
 from feedlens.functions.times import HOUR, micros, period_no
-from feedlens.operators.sequences import running_max
+from feedlens.operators.sequences import running_max, running_sum
+from feedlens.operators.skew import look_up, split_by_group_size
+
+_BLOCKS_PER_REACH = 2048
 
 
 def time_bounds(rows: DataFrame, time: str) -> tuple[Column, Column]:
@@ -17,24 +21,6 @@ def time_bounds(rows: DataFrame, time: str) -> tuple[Column, Column]:
     return first, last
 
 
-def stretch_ends(rows: DataFrame, time: str, parts: int) -> list[int]:
-    """The last times, in epoch microseconds, of up to `parts` stretches with about equal rows."""
-    at, shares = F.unix_micros(time), [part / parts for part in range(1, parts)]
-    cuts = F.percentile_approx(at, shares, 10 * parts) if shares else F.array()
-    (ends,) = rows.agg(F.array_compact(F.array_append(cuts, F.max(at)))).first()
-    return sorted(set(ends or []))
-
-
-def split_by_time(rows: DataFrame, time: str, parts: int) -> Iterator[DataFrame]:
-    """Every row in one of at most `parts` stretches of time, oldest first."""
-    later = rows
-    for end in stretch_ends(rows, time, parts)[:-1] if parts > 1 else []:
-        is_early = F.col(time) <= F.timestamp_micros(F.lit(end))
-        yield later.where(is_early)
-        later = rows.where(~is_early)
-    yield later
-
-
 def join_as_of(
     rows: DataFrame,
     row_time: str,
@@ -69,13 +55,26 @@ def reach_periods(time: str, is_answer: Column, reach: timedelta) -> Column:
     return F.explode(F.when(is_answer, F.array(period, period - 1)).otherwise(F.array(period)))
 
 
-def count_answers(events: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:
+def count_answers(
+    events: DataFrame, keys: Sequence[str], time: str, reach: timedelta, task_limit: int = 100_000
+) -> DataFrame:
     """For every event, count its key's answers from its own time to `reach` later, inclusive.
 
     `events` has `period` from `reach_periods` and `answers`, the number of answers that the row
     stands for (0 for a request). Adds `answer_count` and `first_answer_at`. The count is the
-    difference of two running sums, so the work is one sort per key and period.
+    difference of two running sums, so the work is one sort per key and period. Where these have
+    more than `task_limit` events, that sort is spread over many tasks.
     """
+    few, many = split_by_group_size(events, [*keys, "period"], task_limit)
+    counted = _count_in_one_sort(few, keys, time, reach)
+    counted = counted.unionByName(_count_in_blocks(many, keys, time, reach))
+    answered = F.col("answer_count") > 0
+    return counted.withColumn("first_answer_at", F.when(answered, F.col("first_answer_at")))
+
+
+def _count_in_one_sort(
+    events: DataFrame, keys: Sequence[str], time: str, reach: timedelta
+) -> DataFrame:
     backwards = Window.partitionBy(*keys, "period").orderBy(F.desc("micros"))
     from_now = backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     out_of_reach = backwards.rangeBetween(Window.unboundedPreceding, -micros(reach) - 1)
@@ -84,6 +83,29 @@ def count_answers(events: DataFrame, keys: Sequence[str], time: str, reach: time
     return (
         events.withColumn("micros", F.unix_micros(time))
         .withColumns({"answer_count": count, "first_answer_at": next_answer})
-        .withColumn("first_answer_at", F.when(F.col("answer_count") > 0, F.col("first_answer_at")))
         .drop("micros")
     )
+
+
+def _count_in_blocks(
+    events: DataFrame, keys: Sequence[str], time: str, reach: timedelta
+) -> DataFrame:
+    """Only distinct instants are sorted, backwards, and in blocks of a fraction of the reach."""
+    series, back, span = [*keys, "period"], F.col("back"), micros(reach) + 1
+    events = events.withColumn("back", -F.unix_micros(time))
+    own = events.select(*series, "back", "answers")
+    just_out_of_reach = own.withColumns({"back": back - span, "answers": F.lit(0)})
+    instants = own.union(just_out_of_reach).groupBy(*series, "back")
+    instants = instants.agg(F.sum("answers").alias("answers"))
+    block = floor_div(back, span // _BLOCKS_PER_REACH + 1)
+    summed = running_sum(instants, series, "back", block, "answers")
+    marked = summed.withColumn("answered", F.when(F.col("answers") > 0, back))
+    # Each running sum counts for the events at its instant, and against those a span earlier.
+    uses = running_max(marked, series, "back", block, "answered", "nearest").select(
+        *series, "running", "nearest", F.posexplode(F.array(back, back + span)).alias("far", "back")
+    )
+    counts = uses.groupBy(*series, "back").agg(
+        F.sum(F.col("running") * (1 - 2 * F.col("far"))).alias("answer_count"),
+        F.timestamp_micros(-F.max("nearest")).alias("first_answer_at"),
+    )
+    return look_up(events, counts, [*series, "back"]).drop("back")

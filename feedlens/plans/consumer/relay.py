@@ -1,12 +1,13 @@
 """The producer and the consumer joined up, from polled listings to compared averages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.operators.temporal import split_by_time
 from feedlens.plans.consumer.comparison import run_consumer
 from feedlens.plans.producer.publishing import publish_new_posts
 from feedlens.sources.dataset import TOPICS, Dataset
 from feedlens.sources.landing import land_listings, stream_listings
+from feedlens.sources.replay import Replay, in_order
 from feedlens.workspace import Workspace
 
 
@@ -20,11 +21,13 @@ def relay_listings_to_averages(
     """
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
     landing_zone, topics = work.path("landed_listings"), work.topics()
-    routes, seen_ids = data.read("routes"), data.read("seen_ids")
-    for load in split_by_time(data.read("listings"), "fetched_at", data.batch_count("listings")):
+    routes, seen_ids = data.read("routes"), data.stream("seen_ids", at_once=True)
+    loads = Replay(data, "listings", in_order(F.unix_micros("fetched_at")), work.path("replay"))
+    for _, load in loads.stretches():
         land_listings(load, landing_zone)
+        # A query that ran meanwhile could take a load's later files before its earlier ones.
         with work.streams() as streams:
-            landed = stream_listings(spark, landing_zone)
+            landed = stream_listings(spark, landing_zone, at_once=True)
             publish_new_posts(streams, landed, routes, seen_ids, topics)
 
     archives = {topic: work.table(f"archive_{topic}") for topic in TOPICS}

@@ -11,28 +11,23 @@ from feedlens.operators.sets import side_by_side, union_all
 from feedlens.plans.consumer.averages import average_scores
 from feedlens.plans.line_feed.statistics import count_and_max
 from feedlens.sources.dataset import Dataset
+from feedlens.sources.tables import Table
 from feedlens.workspace import Workspace
 
 Question = Callable[[DataFrame], DataFrame]
 
+_WARM_UP_SHARE = 0.05
+
 
 def time_both_modes(data: Dataset, source: str, question: Question) -> DataFrame:
     """Answer `question` about one table in both modes, and time each from start to stored result.
 
     The answer must have a `post_count`. One row per `mode` gives `input_rows`, `result_rows`,
     `batches`, `seconds` and `rows_per_second`; `same_result` says that both modes stored the same
-    rows. The batch mode runs first, so in a new session its time includes Spark's warming up.
+    rows. Each mode first runs untimed on a sample, so that neither pays for Spark's warming up.
     """
-    work = Workspace(data.spark)
-    answers = {mode: work.table(mode) for mode in ("batch", "stream")}
-
-    started = time.perf_counter()
-    answers["batch"].append(question(data.read_for_parsing(source)))
-    halfway = time.perf_counter()
-    with work.streams() as streams:
-        streams.write("timed", question(data.stream(source)), answers["stream"], "complete")
-    seconds = {"batch": halfway - started, "stream": time.perf_counter() - halfway}
-
+    _answer_in_both_modes(data, source, lambda rows: question(rows.sample(_WARM_UP_SHARE, 0)))
+    answers, seconds = _answer_in_both_modes(data, source, question)
     batch, stream = (table.last_commit() for table in answers.values())
     same = side_by_side(batch, stream, batch.columns).where("in_left != in_right").isEmpty()
     input_rows = F.zeroifnull(F.sum("post_count"))
@@ -69,3 +64,17 @@ def compare_stream_batch_times(spark: SparkSession, data_dir: str) -> DataFrame:
             ("posts and highest score per subreddit", "socket_lines", counts),
         ]
     )
+
+
+def _answer_in_both_modes(
+    data: Dataset, source: str, question: Question
+) -> tuple[dict[str, Table], dict[str, float]]:
+    """Per mode, the stored answer and the seconds that it took."""
+    work = Workspace(data.spark)
+    answers = {mode: work.table(mode) for mode in ("batch", "stream")}
+    started = time.perf_counter()
+    answers["batch"].append(question(data.read_for_parsing(source)))
+    halfway = time.perf_counter()
+    with work.streams() as streams:
+        streams.write("timed", question(data.stream(source)), answers["stream"], "complete")
+    return answers, {"batch": halfway - started, "stream": time.perf_counter() - halfway}

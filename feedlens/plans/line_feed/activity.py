@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import DAY, HALF_HOUR, micros, shifted
+from feedlens.functions.times import DAY, HALF_HOUR, micros, shifted, utc_day
 from feedlens.operators.posts import parse_posts
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.temporal import time_bounds
@@ -18,6 +18,8 @@ from feedlens.streaming.runner import Batch, Streams, fan_out
 from feedlens.streaming.windows import TimeWindows
 from feedlens.workspace import Workspace
 
+_WINDOW_KEY = ["day", "window_start", "subreddit"]
+
 
 def keep_top_posts(
     streams: Streams, lines: DataFrame, boards: Table, limit: int = 3, size: timedelta = HALF_HOUR
@@ -102,56 +104,76 @@ def stream_activity_bursts(
     return activity_bursts(table)
 
 
-def find_spikes(counts: DataFrame, since: Column, min_posts: int = 5, factor: int = 6) -> DataFrame:
-    """The half hours from `since` on with over `factor` times a subreddit's mean of the day before.
+def judge_volumes(counts: DataFrame, min_posts: int = 5, factor: int = 6) -> DataFrame:
+    """Add `is_spike`: whether a half hour has over `factor` times the mean of the day before it.
 
     `counts` has `window_start`, `subreddit` and `post_count`; the day's sum is `prior_count`.
     """
-    day_before = (
-        Window.partitionBy("subreddit")
-        .orderBy(F.unix_micros("window_start"))
-        .rangeBetween(-micros(DAY), -1)
-    )
-    return (
-        counts.where(F.col("subreddit").isNotNull())
-        .where(F.col("window_start") >= shifted(since, -DAY))
-        .withColumn("prior_count", F.zeroifnull(F.sum("post_count").over(day_before)))
-        .where((F.col("window_start") >= since) & (F.col("post_count") >= min_posts))
-        .where(F.col("post_count") * (DAY // HALF_HOUR) > F.col("prior_count") * factor)
+    day_before = _by_window().rangeBetween(-micros(DAY), -1)
+    stands_out = F.col("post_count") * (DAY // HALF_HOUR) > F.col("prior_count") * factor
+    judged = counts.withColumn("prior_count", F.zeroifnull(F.sum("post_count").over(day_before)))
+    return judged.withColumn("is_spike", stands_out & (F.col("post_count") >= min_posts))
+
+
+def changed_flags(changed: DataFrame, counts: Table, flags: Table) -> DataFrame:
+    """The flags that `changed` counts raise, revise or clear, in their windows and a day on.
+
+    Only the subreddits in `changed` are judged, and only the days next to its own are read.
+    """
+    (days,) = changed.agg(F.collect_set("day")).first()
+
+    def nearby(table: Table, *shifts: int) -> DataFrame:
+        wanted = sorted({day + shift * DAY for day in days for shift in shifts})
+        rows = table.newest(*_WINDOW_KEY).where(F.col("day").isin(wanted))
+        return rows.join(changed.select("subreddit").distinct(), "subreddit", "left_semi")
+
+    marked = nearby(counts, -1, 0, 1).join(
+        changed.select(*_WINDOW_KEY, F.lit(True).alias("changed")), _WINDOW_KEY, "left"
     )
+    touched = F.max("changed").over(_by_window().rangeBetween(-micros(DAY), 0))
+    judged = judge_volumes(marked).withColumn("touched", touched).where("touched")
+    figures = F.when(F.col("is_spike"), F.struct("post_count", "prior_count"))
+    before = nearby(flags, 0, 1).select(*_WINDOW_KEY, figures.alias("before"))
+    compared = judged.join(before, _WINDOW_KEY, "left")
+    return compared.where(~figures.eqNullSafe(F.col("before"))).drop("changed", "touched", "before")
 
 
-def keep_volume_spikes(streams: Streams, lines: DataFrame, counts: Table, spikes: Table) -> None:
-    """Keep the lines per subreddit and half hour in `counts`, and the spikes in `spikes`.
+def keep_volume_spikes(streams: Streams, lines: DataFrame, counts: Table, flags: Table) -> None:
+    """Keep the lines per subreddit and half hour in `counts`, and changes of spikes in `flags`.
 
-    A late line can raise or clear a flag, so each trigger judges the windows again from the oldest
-    one it touched, and carries the earlier flags over. The feed's first day has no day before it
-    and is never flagged. Read the flags with `last_commit`.
+    A late line can raise or clear a flag. Partition both tables by `day`, and read the outcome
+    with `current_spikes`.
     """
 
     def update(changed: DataFrame, batch: Batch) -> None:
         counts.append(changed, batch.label)
-        oldest_change, _ = time_bounds(changed, "window_start")
-        feed_start, _ = time_bounds(counts.read(), "window_start")
-        since = F.greatest(oldest_change, shifted(feed_start, DAY))
-        settled = spikes.last_commit().where(F.col("window_start") < since)
-        judged = find_spikes(counts.newest("window_start", "subreddit"), since)
-        spikes.append(settled.unionByName(judged), batch.label)
+        flags.append(changed_flags(changed, counts, flags), batch.label)
 
     per_window = ARRIVAL_WINDOWS.aggregate(
         parse_posts(lines, "subreddit"), [F.count("*").alias("post_count")], ["subreddit"]
-    ).drop("window_end")
-    spikes.create(per_window.withColumn("prior_count", F.col("post_count")).schema)
+    ).select(utc_day("window_start").alias("day"), "window_start", "subreddit", "post_count")
+    counts.create(per_window.schema)
+    flags.create(judge_volumes(counts.read()).schema)
     streams.start("keep_volume_spikes", per_window, fan_out(update), "update")
 
 
+def current_spikes(counts: Table, flags: Table) -> DataFrame:
+    """The raised flags, but for those of the feed's first day, which has no day before it."""
+    feed_start, _ = time_bounds(counts.read(), "window_start")
+    raised = F.col("is_spike") & (F.col("window_start") >= shifted(feed_start, DAY))
+    return flags.newest(*_WINDOW_KEY).where(raised).drop("day", "is_spike")
+
+
 def stream_volume_spikes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The half hours in which a subreddit got far more lines than over the day before."""
     work = Workspace(spark, work_dir)
-    spikes = work.table("volume_spikes")
+    counts, flags = work.table("window_counts", "day"), work.table("volume_spikes", "day")
     with work.streams() as streams:
-        lines = Dataset(spark, data_dir).stream("socket_lines")
-        keep_volume_spikes(streams, lines, work.table("window_counts"), spikes)
-    return spikes.last_commit()
+        keep_volume_spikes(streams, Dataset(spark, data_dir).stream("socket_lines"), counts, flags)
+    return current_spikes(counts, flags)
+
+
+def _by_window() -> WindowSpec:
+    return Window.partitionBy("subreddit").orderBy(F.unix_micros("window_start"))

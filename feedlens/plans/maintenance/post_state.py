@@ -8,38 +8,31 @@ from pyspark.sql import functions as F
 from feedlens.functions.times import period_no
 from feedlens.operators.sequences import collapse_long_runs, collapse_runs
 from feedlens.operators.skew import split_by_group_size
-from feedlens.operators.temporal import split_by_time
 from feedlens.sources.dataset import Dataset
+from feedlens.sources.replay import Replay, in_order
 from feedlens.sources.tables import Table
 from feedlens.workspace import Workspace
 
 _CURRENT = ("title", "subreddit", "score", "num_comments", "created_utc")
 
 
-def apply_sightings(state: Table, listings: DataFrame) -> None:
+def apply_sightings(state: Table, listings: DataFrame, label: str | None = None) -> None:
     """Merge a load of sightings into the table of posts. Read it with `newest("post_id")`.
 
     The merge goes by fetch time, so loads may come in any order, overlap or be applied twice.
     """
-    sightings = listings.select(
-        "post_id",
-        *_CURRENT,
-        F.col("score").alias("first_score"),
-        F.col("score").alias("max_score"),
-        F.col("fetched_at").alias("first_seen"),
-        F.col("fetched_at").alias("last_seen"),
-    )
-    state.upsert(_merge_states(sightings), ["post_id"], _merge_states)
+    state.upsert(_states_of(listings), ["post_id"], _merge_states, label)
 
 
 def upsert_post_state(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Each post's latest values, first and highest score, built up from several loads."""
-    listings = Dataset(spark, data_dir).read("listings")
-    state = Workspace(spark, work_dir).table("post_state")
-    for load in split_by_time(listings, "fetched_at", loads):
-        apply_sightings(state, load)
+    data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
+    state, staging = work.table("post_state"), in_order(F.unix_micros("fetched_at"), loads)
+    for label, load in Replay(data, "listings", staging, work.path("replay")).stretches():
+        apply_sightings(state, load, label)
+    state.create(_states_of(data.read("listings")).schema)
     return state.newest("post_id")
 
 
@@ -73,6 +66,18 @@ def post_score_history(
     return table.last_commit()
 
 
+def _states_of(listings: DataFrame) -> DataFrame:
+    sightings = listings.select(
+        "post_id",
+        *_CURRENT,
+        F.col("score").alias("first_score"),
+        F.col("score").alias("max_score"),
+        F.col("fetched_at").alias("first_seen"),
+        F.col("fetched_at").alias("last_seen"),
+    )
+    return _merge_states(sightings)
+
+
 def _merge_states(states: DataFrame) -> DataFrame:
     return (
         states.groupBy("post_id")

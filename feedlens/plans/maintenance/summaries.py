@@ -1,24 +1,17 @@
 """Small tables kept in place of large ones: the compact score log and the daily summary."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.numbers import score_totals
-from feedlens.functions.times import (
-    DAY,
-    created_day,
-    day_start,
-    has_creation_time,
-    period_no,
-    utc_day,
-)
+from feedlens.functions.times import created_day, has_creation_time, period_no, utc_day
 from feedlens.operators.posts import parse_posts
 from feedlens.operators.sequences import collapse_long_runs
 from feedlens.plans.consumer.averages import log_readings
-from feedlens.session import materialize
-from feedlens.sources.dataset import Dataset
+from feedlens.sources.dataset import Dataset, spread_for_parsing
+from feedlens.sources.replay import Replay
 from feedlens.sources.tables import Table
 from feedlens.workspace import Workspace
 
@@ -47,21 +40,27 @@ def compact_score_log(spark: SparkSession, data_dir: str, work_dir: str | None =
     return table.last_commit()
 
 
-def apply_daily_loads(summary: Table, messages: DataFrame) -> None:
-    """Merge each UTC day of messages into the summary, starting after the last day it holds.
+def summarise_loads(messages: DataFrame) -> DataFrame:
+    """What each UTC day of messages adds to the summary, for all days in one pass."""
+    return (
+        parse_posts(messages, "subreddit", "score", "created_utc")
+        .where(has_creation_time())
+        .groupBy("subreddit", created_day(), utc_day("msg_time").alias("load_day"))
+        .agg(F.count("*").alias("post_count"), *score_totals(), F.max("score").alias("max_score"))
+        .withColumn("load_days", F.array("load_day"))
+        .drop("load_day")
+    )
 
-    A day is applied once, so pass only days that are complete. Posts can be sent days after their
-    creation, so a load may revise the rows of earlier days.
+
+def apply_load(summary: Table, load: DataFrame, label: str) -> None:
+    """Merge rows of `summarise_loads` into the summary, unless `label` has been applied before.
+
+    Posts can be sent days after their creation, so a load may revise the rows of earlier days.
+    Partition the summary by `created_day`, and only those days are read. A day may come in several
+    parts, which count as one load.
     """
-    last_load = _last_load(summary)
-    if last_load is not None:
-        messages = messages.where(F.col("msg_time") >= day_start(last_load + DAY))
-    loads = materialize(_summarise_loads(messages))
-    summary.create(loads.schema)
-    (days,) = loads.agg(F.sort_array(F.collect_set("last_load"))).first()
-    for day in days:
-        load = loads.where(F.col("last_load") == day)
-        summary.upsert(load, _SUMMARY_KEY, _merge_summaries, day.isoformat())
+    (days,) = load.agg(F.collect_set("created_day")).first()
+    summary.upsert(load, _SUMMARY_KEY, _merge_summaries, label, F.col("created_day").isin(days))
 
 
 def read_daily_summary(summary: Table) -> DataFrame:
@@ -71,8 +70,8 @@ def read_daily_summary(summary: Table) -> DataFrame:
         "post_count",
         F.try_divide("score_sum", "score_count").alias("average_score"),
         "max_score",
-        F.col("loads").cast("int"),
-        "last_load",
+        F.size("load_days").alias("loads"),
+        F.array_max("load_days").alias("last_load"),
     )
 
 
@@ -80,36 +79,23 @@ def merge_daily_summary(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """A summary per subreddit and creation day, kept up to date by daily loads of messages."""
-    summary = Workspace(spark, work_dir).table("daily_summary")
-    apply_daily_loads(summary, Dataset(spark, data_dir).read_for_parsing("topic_messages"))
-    return read_daily_summary(summary)
 
+    def stage(messages: DataFrame, size: int) -> DataFrame:
+        loads = summarise_loads(spread_for_parsing(messages, size))
+        return loads.withColumn("stretch", F.unix_date(F.array_max("load_days")))
 
-def _last_load(summary: Table) -> date | None:
-    if not summary.commit_count():
-        return None
-    return summary.last_commit().agg(F.max("last_load")).first()[0]
-
-
-def _summarise_loads(messages: DataFrame) -> DataFrame:
-    """What each day's load adds to the summary, for all days in one pass."""
-    return (
-        parse_posts(messages, "subreddit", "score", "created_utc")
-        .where(has_creation_time())
-        .groupBy("subreddit", created_day(), utc_day("msg_time").alias("last_load"))
-        .agg(
-            F.count("*").alias("post_count"),
-            *score_totals(),
-            F.lit(1).cast("long").alias("loads"),
-            F.max("score").alias("max_score"),
-        )
-        .sortWithinPartitions("last_load")
-    )
+    work = Workspace(spark, work_dir)
+    summary = work.table("daily_summary", "created_day")
+    days = Replay(Dataset(spark, data_dir), "topic_messages", stage, work.path("replay"))
+    summary.create(days.schema)
+    for label, load in days.stretches():
+        apply_load(summary, load, label)
+    return read_daily_summary(summary)
 
 
 def _merge_summaries(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_SUMMARY_KEY).agg(
-        F.max("last_load").alias("last_load"),
-        *(F.sum(name).alias(name) for name in ("post_count", "score_sum", "score_count", "loads")),
+        *(F.sum(name).alias(name) for name in ("post_count", "score_sum", "score_count")),
         F.max("max_score").alias("max_score"),
+        F.array_distinct(F.flatten(F.collect_list("load_days"))).alias("load_days"),
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from feedlens.operators.posts import encode_posts, listings_as_posts, parse_posts, route_topics
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.sets import union_all
-from feedlens.plans.producer.seen import drop_seen
 from feedlens.schemas import LISTING, POST_FIELDS
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.replay import replay_table
@@ -31,8 +30,9 @@ def posts_new_to_their_run(
     """
     followed = route_topics(polls, routes).drop("subreddit")
     (last_iteration,) = polls.agg(F.max("iteration")).first()
+    sightings = listings.join(followed, "poll_id", "left_semi")
     # As a struct, the pair sorts a null creation time lowest and joins it like any other.
-    sightings = listings.withColumn("post", F.struct("created_utc", "post_id"))
+    sightings = sightings.withColumn("post", F.struct("created_utc", "post_id"))
     entry = ["poll_id", "post"]
     widest = (last_iteration or 0) * posts_per_iteration
     entries = sightings.select(entry).distinct()
@@ -73,22 +73,27 @@ def publish_polled_posts(
 
 
 def publish_new_posts(
-    streams: Streams, listings: DataFrame, routes: DataFrame, seen_ids: DataFrame, topics: Topics
+    streams: Streams,
+    listings: DataFrame,
+    routes: DataFrame,
+    seen_ids: DataFrame | None,
+    topics: Topics,
 ) -> None:
     """Publish every followed post once, as first seen, with `post_id` as a seventh field.
 
-    `seen_ids` were published before this job existed. Later ids are kept in the stream's state,
-    so they survive restarts and are shared by all subreddits.
+    `seen_ids` is a stream, taken at once, of the ids that were published before this job existed.
+    They and all later ids are kept in the stream's state, so they are read once, survive restarts
+    and are shared by all subreddits.
     """
 
     def publish(first_sightings: DataFrame, batch: Batch) -> None:
-        posts = listings_as_posts(drop_seen(first_sightings, seen_ids))
+        posts = listings_as_posts(first_sightings)
         if not topics.publish(encode_posts(posts, [*POST_FIELDS, "post_id"]), batch.label):
             drain(first_sightings)
 
     followed = route_topics(listings.select(LISTING.names).drop("poll_id"), routes)
-    new = first_arrivals(followed, ["post_id"], ["fetched_at"])
-    streams.start("publish_new_posts", new, publish, "update")
+    new = first_arrivals(followed, F.col("post_id"), ["fetched_at"], seen_ids)
+    new.start(streams, "publish_new_posts", publish)
 
 
 def stream_publish_new_posts(
@@ -96,10 +101,13 @@ def stream_publish_new_posts(
 ) -> DataFrame:
     """Stream the listings in time order, publish each new post once, and return the messages."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
-    topics = work.topics()
-    for listings in replay_table(data, "listings", "fetched_at", work.path("replay")):
-        with work.streams() as streams:
-            publish_new_posts(streams, listings, data.read("routes"), data.read("seen_ids"), topics)
+    topics, routes = work.topics(), data.read("routes")
+    seen_ids = data.stream("seen_ids", at_once=True)
+    with work.streams() as streams:
+        streams.feed(
+            replay_table(data, "listings", "fetched_at", work.path("replay")),
+            lambda listings: publish_new_posts(streams, listings, routes, seen_ids, topics),
+        )
     post_id = F.get_json_object(F.col("value").cast("string"), "$.post_id")
     return parse_posts(topics.read().select(post_id.alias("post_id"), "topic", "value"))
 

@@ -43,7 +43,7 @@ def keep_fresh_sightings(
 ) -> None:
     """Append the sightings of posts that are new, or were last seen more than `memory` ago."""
     fresh = arrivals_after_silence(listings, "post_id", "fetched_at", memory)
-    streams.write("keep_fresh_sightings", fresh, table, "update")
+    fresh.write(streams, "keep_fresh_sightings", table)
 
 
 def stream_dedup_with_expiry(
@@ -52,7 +52,9 @@ def stream_dedup_with_expiry(
     """Drop repeated sightings with a memory that forgets a post after a day without one."""
     data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
     fresh = work.table("fresh_sightings")
-    for listings in replay_table(data, "listings", "fetched_at", work.path("replay")):
-        with work.streams() as streams:
-            keep_fresh_sightings(streams, listings, fresh)
+    with work.streams() as streams:
+        streams.feed(
+            replay_table(data, "listings", "fetched_at", work.path("replay")),
+            lambda listings: keep_fresh_sightings(streams, listings, fresh),
+        )
     return fresh.read()

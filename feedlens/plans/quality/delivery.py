@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import HALF_HOUR, HOUR, period_start, shifted
-from feedlens.operators.posts import parse_posts, route_topics
+from feedlens.operators.posts import content_digest, parse_posts, route_topics
 from feedlens.operators.ranking import earliest
 from feedlens.operators.sets import union_all
 from feedlens.operators.skew import look_up
@@ -125,10 +125,9 @@ def stream_match_sightings_to_messages(
 
 
 def _as_events(posts: DataFrame, answers: int, *kept: str) -> DataFrame:
-    """Posts with complete content. A SHA-256 digest stands for it, to keep titles out of state."""
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length("text"), *POST_CONTENT), 256))
+    """Posts with complete content, for which a digest stands to keep titles out of state."""
     return posts.dropna(subset=list(POST_CONTENT)).select(
-        digest.alias("content"), "at", *kept, F.lit(answers).alias("answers")
+        content_digest().alias("content"), "at", *kept, F.lit(answers).alias("answers")
     )
 
 

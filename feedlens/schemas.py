@@ -52,6 +52,16 @@ LINE = _record(line_id="long", value="string", received_at="timestamp")
 
 SCORE_LOG = _record(subreddit="string", average_score="double", snapshot_time="timestamp")
 
+# A consumer's saved progress in one partition: `committed_offset` is the next one to read.
+CONSUMER_OFFSET = _record(
+    commit_id="long",
+    consumer="string",
+    topic="string",
+    msg_partition="integer",
+    committed_offset="long",
+    committed_at="timestamp",
+)
+
 CORE_FIELDS = tuple(CORE_POST.names)
 POST_FIELDS = tuple(POST.names)
 

@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from feedlens.sources.files import Folder
 
@@ -46,6 +47,13 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(default)))
 
 
+def file_stream(spark: SparkSession, at_once: bool = False) -> DataStreamReader:
+    """A reader that takes every file, the oldest first, `at_once` or in bounded micro-batches."""
+    # By default, files that are a week older than the newest one would be skipped.
+    reader = spark.readStream.option("maxFileAge", "100000d")
+    return reader if at_once else reader.option("maxBytesPerTrigger", batch_bytes(spark))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of the block, apply those settings that the user has left open."""

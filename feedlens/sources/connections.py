@@ -8,7 +8,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from feedlens.sources.database import Database
+from feedlens.sources.database import Database, session_options
 from feedlens.sources.tables import FileTable, Table
 from feedlens.sources.topics import FileTopics, KafkaTopics, Topics
 
@@ -28,7 +28,8 @@ class Connections:
     def load(cls, spark: SparkSession, path: Path | None) -> Self:
         """Read the options from the `[database]` and `[kafka]` sections of a TOML file, if any."""
         sections = tomllib.loads(path.read_text(encoding="utf-8")) if path else {}
-        return cls(spark, sections.get("database", {}), sections.get("kafka", {}))
+        database = session_options(spark) | sections.get("database", {})
+        return cls(spark, database, sections.get("kafka", {}))
 
     def database(self) -> Database:
         if "url" not in self.database_options:

@@ -14,6 +14,17 @@ from feedlens.sources.tables import COMMIT, Table
 
 _TRANSFER_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
 
+# Session settings with this prefix are JDBC options, such as `url` and `user`.
+DATABASE_SETTINGS = "spark.feedlens.database."
+
+
+def session_options(spark: SparkSession) -> dict[str, str]:
+    return {
+        key.removeprefix(DATABASE_SETTINGS): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(DATABASE_SETTINGS)
+    }
+
 
 @dataclass(frozen=True)
 class Database:
@@ -36,6 +47,14 @@ class Database:
         # Derby stores strings as CLOBs, which it cannot compare.
         return cls(spark, f"jdbc:derby:{local}/data;create=true", {"pushDownPredicate": "false"})
 
+    @classmethod
+    def of_session(cls, spark: SparkSession, embedded_path: str) -> "Database":
+        """The database that the session's settings name, or else an `embedded` one."""
+        options = session_options(spark)
+        if "url" not in options:
+            return cls.embedded(spark, embedded_path)
+        return cls(spark, options["url"], options)
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert `rows` as they are, creating the table if need be. A retry inserts them again."""
         writer = rows.write.format("jdbc").options(**self._options(table))
@@ -55,16 +74,30 @@ class Database:
                 )
         return reader.load()
 
+    def scan_evenly(self, table: str, *columns: str) -> DataFrame:
+        """Read a whole table without a key in parallel, by the remainders of integer `columns`.
+
+        Unlike ranges, remainders divide heavy-tailed values such as scores into equal parts.
+        """
+        reader, parts = self.spark.read, self.connections
+        stored = {name.lower(): self._quoted(name) for name in self.scan(table).columns}
+        total = " + ".join(f"MOD(COALESCE({stored[name]}, 0), {parts})" for name in columns)
+        shares = [f"ABS(MOD({total}, {parts})) = {part}" for part in range(parts)]
+        return reader.options(**self._options(table)).jdbc(self.url, table, predicates=shares)
+
     def table(self, name: str) -> "DatabaseTable":
         return DatabaseTable(self, name)
 
     def bounds(self, table: str, column: str) -> tuple[int | None, int | None]:
         """The least and the greatest value of a column, found by the database itself."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        name = dialect.quoteIdentifier(column)
+        name = self._quoted(column)
         query = f"(SELECT MIN({name}) AS low, MAX({name}) AS high FROM {table}) bounds"
         return tuple(self.scan(query).first())
 
+    def _quoted(self, column: str) -> str:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
+
     def _options(self, table: str) -> dict[str, str]:
         return {**_TRANSFER_OPTIONS, **self.options, "url": self.url, "dbtable": table}
 
@@ -96,9 +129,6 @@ class DatabaseTable(Table):
         _, last = self._database.bounds(self._commits_name, COMMIT)
         return 0 if last is None else last + 1
 
-    def has(self, label: str) -> bool:
-        return not self._commits().where(F.col("label") == label).isEmpty()
-
     def history(self) -> DataFrame:
         rows = self._database.scan(self._name, split_by="row_no")
         once = rows.dropDuplicates(["write_id", "row_no"])
@@ -111,6 +141,9 @@ class DatabaseTable(Table):
         once = rows.where(F.col("write_id") == write_id).dropDuplicates(["row_no"])
         return once.drop("write_id", "row_no")
 
+    def _last_labelled(self, label: str) -> int | None:
+        return self._commits().where(F.col("label") == label).agg(F.max(COMMIT)).first()[0]
+
     def _commit(self, rows: DataFrame, label: str) -> None:
         write_id = secrets.randbits(63)
         self._database.append(self._numbered(rows, write_id), self._name)

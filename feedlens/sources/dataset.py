@@ -1,16 +1,18 @@
 """A folder of stored feed tables, each a Parquet file or folder called `<name>.parquet`."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens import schemas
 from feedlens.operators.sets import union_all
-from feedlens.session import batch_bytes
+from feedlens.session import file_stream
 from feedlens.sources.files import Folder
 
 # The number of the archive that belongs to each topic.
@@ -27,6 +29,7 @@ TABLES = {
     **{f"archive_{number}": schemas.POST for number in ARCHIVE_OF_TOPIC.values()},
     "core_archive": schemas.CORE_POST,
     "score_log": schemas.SCORE_LOG,
+    "consumer_offsets": schemas.CONSUMER_OFFSET,
 }
 
 # Spark reads no less than 4 MB per task, but far less JSON than that is worth a task of its own.
@@ -43,28 +46,30 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """A table's own columns, whatever others it may be partitioned by."""
-        rows = self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(TABLES[name]).parquet(self._path(name))
         return rows.selectExpr(TABLES[name].names)
 
     def read_for_parsing(self, name: str) -> DataFrame:
         """A table of JSON values, spread over the cores even if it is too small to split."""
-        return self._spread(self.read(name), name)
+        return spread_for_parsing(self.read(name), self._size(name))
+
+    def files(self, name: str) -> list[str]:
+        return self.read(name).inputFiles()
+
+    def read_files(self, name: str, files: Sequence[str]) -> tuple[DataFrame, int]:
+        """The rows and the bytes of some of a table's `files`."""
+        if not files:
+            return self.read(name).limit(0), 0
+        rows = self._rows_in(name, files)
+        if len(files) == len(self.files(name)):
+            return rows, self._size(name)
+        sizes = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+        return rows, sizes.agg(F.zeroifnull(F.sum("file_size"))).first()[0]
 
     def stream(self, name: str, at_once: bool = False) -> DataFrame:
         """A table as a stream in no particular order: `at_once`, or in bounded micro-batches."""
-        reader = self.spark.readStream.schema(TABLES[name])
-        if not at_once:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
-        entry = f"{name}.parquet"
-        if not self._files.is_folder(entry):
-            # The file source takes a single file only as a pattern, which braces make of it.
-            entry = f"{{{entry}}}"
-        rows = reader.parquet(f"{self.folder}/{entry}").selectExpr(TABLES[name].names)
-        return self._spread(rows, name) if "value" in TABLES[name].names else rows
-
-    def batch_count(self, name: str) -> int:
-        """How many micro-batches of bounded size a table fills."""
-        return ceil(self._size(name) / batch_bytes(self.spark))
+        rows = stream_parquet(self.spark, self._path(name), TABLES[name], at_once)
+        return spread_for_parsing(rows, self._size(name)) if "value" in rows.columns else rows
 
     def archive_by_topic(self) -> Mapping[str, DataFrame]:
         return {topic: self.read(f"archive_{number}") for topic, number in ARCHIVE_OF_TOPIC.items()}
@@ -81,17 +86,36 @@ class Dataset:
         """The stored posts of both feeds, in the four fields that they share."""
         return self.archives().select(*schemas.CORE_FIELDS).unionByName(self.read("core_archive"))
 
-    @cached_property
-    def _files(self) -> Folder:
-        return Folder(self.spark, self.folder)
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
     def _size(self, name: str) -> int:
-        return self._files.size(f"{name}.parquet")
-
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        size = self._size(name)
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 2 * ceil(size / _SMALLEST_SPLIT) else rows
+        return Folder(self.spark, self.folder).size(f"{name}.parquet")
+
+    def _rows_in(self, name: str, files: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(TABLES[name])
+        if Folder(self.spark, self._path(name)).is_folder("."):
+            reader.option("basePath", self._path(name))
+        # Files are listed as URIs, but read as glob patterns.
+        patterns = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files)
+        return reader.parquet(*patterns).selectExpr(TABLES[name].names)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, at_once: bool = False
+) -> DataFrame:
+    """A Parquet file or folder as a `file_stream` with the columns of `schema`."""
+    if not Folder(spark, path).is_folder("."):
+        # The file source takes a single file only as a pattern, which braces make of it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return file_stream(spark, at_once).schema(schema).parquet(path).selectExpr(schema.names)
+
+
+def spread_for_parsing(rows: DataFrame, size: int) -> DataFrame:
+    """Give rows of JSON values, which take `size` bytes on disk, to enough tasks."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * ceil(size / _SMALLEST_SPLIT) else rows
 
 
 def with_archive_no(rows: DataFrame, topic: str) -> DataFrame:

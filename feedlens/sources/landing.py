@@ -7,6 +7,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from feedlens.functions.times import utc_day
 from feedlens.operators.skew import look_up
 from feedlens.schemas import LISTING
+from feedlens.session import file_stream
 from feedlens.sources.files import Folder
 
 _LANDED = StructType([*LISTING, StructField("fetched_day", DateType())])
@@ -36,6 +37,10 @@ def scan_listings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_LANDED).options(**_JSON_OPTIONS).json(folder)
 
 
-def stream_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed listings as a stream that follows new files."""
-    return spark.readStream.schema(_LANDED).options(**_JSON_OPTIONS).json(folder)
+def stream_listings(spark: SparkSession, folder: str, at_once: bool = False) -> DataFrame:
+    """The landed listings as a stream that takes files in the order in which they were landed.
+
+    The files of one load are in no order of time. A job that bounds its loads itself should
+    therefore take each `at_once`.
+    """
+    return file_stream(spark, at_once).schema(_LANDED).options(**_JSON_OPTIONS).json(folder)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.posts import stamp_processing_time
 from feedlens.schemas import LINE
+from feedlens.session import file_stream
 from feedlens.sources.tables import Table
 from feedlens.streaming.runner import Batch, Streams
 
@@ -18,7 +19,7 @@ from feedlens.streaming.runner import Batch, Streams
 def stream_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines that `socket://HOST:PORT` sends, or those of the files that appear in a folder."""
     if not is_socket(source):
-        return spark.readStream.text(source)
+        return file_stream(spark).text(source)
     address = urlsplit(source)
     reader = spark.readStream.format("socket")
     return reader.options(host=address.hostname, port=address.port).load()

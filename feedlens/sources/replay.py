@@ -1,68 +1,88 @@
-"""Replay stored rows as a stream in time order, for jobs to which order matters.
+"""Take in a stored table stretch by stretch, for jobs to which order matters.
 
-The rows are written into one folder per stretch of time. These folders are then handed, oldest
-first, to an inbox that a file stream follows. Each replay is an iterator: after every handover it
-yields the inbox stream, and the caller runs its job until it has taken what has arrived. A replay
-that is started again goes on with the rows that lie after the last stretch in its inbox.
+Progress is kept by input file, and never by time. Whenever a job starts, the files that it has not
+taken yet are staged as one *load*, with a folder per stretch. So rows that are late, or tied with
+earlier ones, simply come in the next stretch, and tables of every size go the same way.
 """
 
-import uuid
+import json
 from collections.abc import Callable, Iterator
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import DAY, micros, period_no
-from feedlens.operators.temporal import stretch_ends
+from feedlens.functions.times import DAY, period_no
+from feedlens.operators.sequences import stretch_no
+from feedlens.session import batch_bytes, file_stream
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.files import Folder
 
+# Turns the new rows and their bytes on disk into the rows to stage, with a whole number `stretch`.
+Staging = Callable[[DataFrame, int], DataFrame]
 
-def replay_by_day(rows: DataFrame, time: str, path: str) -> Iterator[DataFrame]:
-    """Deliver one UTC day at a time, skipping days without rows. Pass only complete days."""
-    end_of_day = (period_no(time, DAY) + 1) * micros(DAY) - 1
-    return _replay(rows, time, lambda _: end_of_day, Folder(rows.sparkSession, path))
+_FILE_LIST = "_files.json"
+
+
+def in_order(order: Column, count: int | None = None) -> Staging:
+    """Stretches in ascending `order`, a long: `count` of them, or about one per micro-batch."""
+
+    def stage(rows: DataFrame, size: int) -> DataFrame:
+        parts = count or ceil(size / batch_bytes(rows.sparkSession))
+        return rows.withColumn("stretch", stretch_no(rows, order, parts))
+
+    return stage
+
+
+def by_day(time: str, *others: str) -> Staging:
+    """The named columns, in one stretch per UTC day that has rows."""
+    return lambda rows, _: rows.select(time, *others, period_no(time, DAY).alias("stretch"))
+
+
+class Replay:
+    """Stages a table's new files below `path`, and hands out the stretches that are waiting."""
+
+    def __init__(self, dataset: Dataset, name: str, staging: Staging, path: str):
+        self._spark, self._folder = dataset.spark, Folder(dataset.spark, path)
+        for part in ("loads", "inbox"):
+            self._folder.make(part)
+        loads = self._folder.names("loads/*")
+        lists = (self._folder.read_text(f"loads/{load}/{_FILE_LIST}") for load in loads)
+        taken = {file for files in lists for file in json.loads(files)}
+        new = sorted(set(dataset.files(name)) - taken)
+        staged = staging(*dataset.read_files(name, new))
+        self.schema = staged.drop("stretch").schema
+        if new:
+            # The rows and the list of their files appear together, or not at all.
+            with self._folder.publishing(f"loads/{len(loads):010d}") as load:
+                staged.hint("rebalance", "stretch").write.parquet(load, partitionBy="stretch")
+                Folder(self._spark, load).write_text(_FILE_LIST, json.dumps(new))
+
+    def stretches(self) -> Iterator[tuple[str, DataFrame]]:
+        """Each waiting stretch with a label. It counts as done when the next one is asked for."""
+        for label, entry in self._waiting():
+            yield label, self._spark.read.schema(self.schema).parquet(self._folder.path(entry))
+            self._folder.rename(entry, f"inbox/{label}")
+
+    def deliveries(self) -> Iterator[DataFrame]:
+        """Move each waiting stretch into an inbox, and then yield the stream that follows this."""
+        reader = file_stream(self._spark, at_once=True).schema(self.schema)
+        inbox = reader.parquet(self._folder.path("inbox"), recursiveFileLookup=True)
+        waiting = list(self._waiting())
+        if self._folder.count("inbox/*") or not waiting:
+            # A resumed job first finishes what it had been handed before it stopped.
+            yield inbox
+        for label, entry in waiting:
+            self._folder.rename(entry, f"inbox/{label}")
+            yield inbox
+
+    def _waiting(self) -> Iterator[tuple[str, str]]:
+        for load in self._folder.names("loads/*"):
+            names = self._folder.names(f"loads/{load}/stretch=*")
+            for stretch in sorted(int(name.removeprefix("stretch=")) for name in names):
+                yield f"{load}-{stretch}", f"loads/{load}/stretch={stretch}"
 
 
 def replay_table(dataset: Dataset, name: str, time: str, path: str) -> Iterator[DataFrame]:
-    """Deliver a stored table in as many stretches of about equal size as it fills micro-batches.
-
-    Order within a micro-batch plays no role, so a table that at first fits into one is not copied.
-    """
-    folder, batch_count = Folder(dataset.spark, path), dataset.batch_count(name)
-    # A checkpoint belongs to its source, so the choice made at the first start has to stand.
-    if folder.exists("in_place") or (batch_count <= 1 and not folder.exists("inbox")):
-        folder.make("in_place")
-        return iter([dataset.stream(name, at_once=True)])
-    table = dataset.read(name)
-
-    def end_of_stretch(rows: DataFrame) -> Column:
-        parts = ceil(batch_count * rows.count() / max(table.count(), 1))
-        ends = F.lit(stretch_ends(rows, time, parts)).cast("array<long>")
-        return F.array_min(F.filter(ends, lambda end: end >= F.unix_micros(time)))
-
-    return _replay(table, time, end_of_stretch, folder)
-
-
-def _replay(
-    rows: DataFrame, time: str, end_of_stretch: Callable[[DataFrame], Column], folder: Folder
-) -> Iterator[DataFrame]:
-    """Stretches are named after their last instant, in epoch microseconds."""
-    folder.make("inbox")
-    reader = rows.sparkSession.readStream.schema(rows.schema)
-    inbox = reader.parquet(folder.path("inbox"), recursiveFileLookup=True)
-    delivered = [int(name) for name in folder.names("inbox/*")]
-    if delivered:
-        rows = rows.where(F.col(time) > F.timestamp_micros(F.lit(max(delivered))))
-
-    staged = f"staged-{uuid.uuid4().hex}"
-    stretches = rows.withColumn("end", end_of_stretch(rows))
-    stretches.write.parquet(folder.path(staged), partitionBy="end")
-    waiting = sorted(int(name.removeprefix("end=")) for name in folder.names(f"{staged}/end=*"))
-    if delivered or not waiting:
-        # A resumed job first finishes what it had been handed before it stopped.
-        yield inbox
-    for end in waiting:
-        folder.rename(f"{staged}/end={end}", f"inbox/{end}")
-        yield inbox
+    """The `deliveries` of a table in order of time, about one micro-batch at once."""
+    return Replay(dataset, name, in_order(F.unix_micros(time)), path).deliveries()

@@ -11,17 +11,21 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.sets import with_keys_in
-from feedlens.session import batch_bytes, cached
+from feedlens.session import cached, file_stream
 from feedlens.sources.files import Folder
 
 COMMIT = "commit_id"
 
+# Labels a commit that holds the newest version of every key. No caller's label can have a dot.
+_COMPACTED = "all.keys"
+_UPSERTS_PER_CHECK = 4
+
 
 class Table(ABC):
     """A table with one writer at a time and any number of readers."""
@@ -34,10 +38,6 @@ class Table(ABC):
     def commit_count(self) -> int:
         """The number of finished writes."""
 
-    @abstractmethod
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-
     @abstractmethod
     def history(self) -> DataFrame:
         """All rows, with a `commit_id` column that sorts in the order of writing."""
@@ -50,6 +50,14 @@ class Table(ABC):
     def _commit(self, rows: DataFrame, label: str) -> None:
         """Store `rows` and then make them visible in one step."""
 
+    @abstractmethod
+    def _last_labelled(self, label: str) -> str | int | None:
+        """The `commit_id` of the last write with this label, if there is one."""
+
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        return self._last_labelled(label) is not None
+
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add `rows`, creating the table if need be. False if `label` had been written before."""
         if label is not None and not re.fullmatch(r"[A-Za-z0-9-]+", label):
@@ -66,7 +74,7 @@ class Table(ABC):
 
     def newest(self, *keys: str) -> DataFrame:
         """The last version of each key, in a table whose commits hold a key at most once."""
-        versions = self.history()
+        versions = self._since_compaction()
         if self.commit_count() > 1:
             versions = top_per_group(versions, keys, [F.desc(COMMIT)], 1, rank_as=None)
         return versions.drop(COMMIT)
@@ -77,18 +85,27 @@ class Table(ABC):
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         label: str | None = None,
+        within: Column | None = None,
     ) -> None:
         """Insert new keys and revise known ones, writing only the keys that `changes` holds.
 
         `changes` has few rows per key. `merge` gets them together with their stored rows and
-        returns one row per key. Read the outcome with `newest`.
+        returns one row per key. `within` is a condition on the keys that all changes meet; only
+        such stored rows are read. Read the outcome with `newest`.
+
+        When the versions written since the last compaction outnumber the rows in that, the table
+        is compacted again. So the work follows the number of keys, and not the length of history.
         """
         self.create(changes.schema)
-        if self.commit_count() == 0:
+        commits = self.commit_count()
+        if commits == 0 or (label is not None and self.has(label)):
             self.append(merge(changes), label)
             return
+        if commits % _UPSERTS_PER_CHECK == 0:
+            self._compact_if_due(keys)
         with cached(changes):
-            known = with_keys_in(self.history(), changes, keys)
+            stored = self._since_compaction().where(F.lit(True) if within is None else within)
+            known = with_keys_in(stored, changes, keys)
             # Old versions are dropped after the union, so that this and `merge` share one shuffle.
             newest = F.max(COMMIT).over(Window.partitionBy(*keys))
             rows = known.unionByName(changes, allowMissingColumns=True).withColumn(
@@ -96,6 +113,15 @@ class Table(ABC):
             )
             self.append(merge(rows.where("counts").select(changes.columns)), label)
 
+    def _since_compaction(self) -> DataFrame:
+        first = self._last_labelled(_COMPACTED)
+        return self.history() if first is None else self.history().where(F.col(COMMIT) >= first)
+
+    def _compact_if_due(self, keys: Sequence[str]) -> None:
+        sizes = self._since_compaction().groupBy(COMMIT).count()
+        if sizes.agg(F.sum("count") > 2 * F.min_by("count", COMMIT)).first()[0]:
+            self._commit(self.newest(*keys), _COMPACTED)
+
 
 class FileTable(Table):
     """A plain Parquet table with one partition folder per commit.
@@ -122,9 +148,6 @@ class FileTable(Table):
     def commit_count(self) -> int:
         return self._folder.count(f"{COMMIT}=*")
 
-    def has(self, label: str) -> bool:
-        return self._folder.count(f"{COMMIT}=*_{label}") > 0
-
     def history(self) -> DataFrame:
         schema = self._schema()
         rows = self._spark.read.schema(self._stored(schema)).parquet(self._folder.uri)
@@ -137,11 +160,16 @@ class FileTable(Table):
         schema = self._schema()
         return self._spark.read.schema(schema).parquet(self._folder.path(name)).select(schema.names)
 
-    def stream(self) -> DataFrame:
+    def stream(self, first_commit: int = 0) -> DataFrame:
         """The table as a stream that follows its commits, in micro-batches of bounded size."""
         schema = self._schema()
-        reader = self._spark.readStream.option("maxBytesPerTrigger", batch_bytes(self._spark))
-        return reader.schema(self._stored(schema)).parquet(self._folder.uri).select(schema.names)
+        reader = file_stream(self._spark).schema(self._stored(schema))
+        rows = reader.parquet(self._folder.uri).where(F.col(COMMIT) >= f"{first_commit:010d}")
+        return rows.select(schema.names)
+
+    def _last_labelled(self, label: str) -> str | None:
+        name = self._folder.last(f"{COMMIT}=*_{label}")
+        return name and name.removeprefix(f"{COMMIT}=")
 
     def _commit(self, rows: DataFrame, label: str) -> None:
         with self._folder.publishing(f"{COMMIT}={self.commit_count():010d}_{label}") as path:

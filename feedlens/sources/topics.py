@@ -6,16 +6,24 @@ get messages back in the `MESSAGE` schema plus `headers`.
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
+from feedlens.functions.times import DAY, interval
 from feedlens.schemas import MESSAGE, MESSAGE_PLACE
+from feedlens.session import batch_bytes
+from feedlens.sources.files import Folder
 from feedlens.sources.tables import FileTable
 
 _HEADERS = StructField("headers", MapType(StringType(), StringType()))
 
+# What a message is taken to weigh when a micro-batch is bounded by their number.
+_MESSAGE_BYTES = 1024
+
 
 class Topics(ABC):
     """A set of topics. Where no names are given, all of them are read."""
@@ -35,6 +43,14 @@ class Topics(ABC):
     def subscribe(self, *names: str) -> DataFrame:
         """The topics as one stream, from their first messages on."""
 
+    @abstractmethod
+    def subscribe_at_newest(self, bookmark: str, *names: str) -> DataFrame:
+        """Like `subscribe`, but without the messages that the topics hold at the first start.
+
+        That position is saved at once, in the folder `bookmark` or with the stream's own progress,
+        so a job that stops before it has read anything still misses nothing.
+        """
+
 
 class FileTopics(Topics):
     """Topics as partitions of a Parquet table, for jobs that share a file system but no broker."""
@@ -43,6 +59,7 @@ class FileTopics(Topics):
     _ROW_BITS = 33
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._table = FileTable(spark, path, ["topic"])
         self._table.create(StructType([*MESSAGE, _HEADERS]))
 
@@ -61,22 +78,41 @@ class FileTopics(Topics):
         )
         return self._table.append(records, label)
 
+    def mirror(self, messages: DataFrame, label: str | None = None) -> bool:
+        """Copy messages from other topics, with the places and times that they have there."""
+        copies = messages.select(*MESSAGE.names, _headers(messages).alias("headers"))
+        return self._table.append(copies, label)
+
     def read(self, *names: str) -> DataFrame:
         return only_topics(self._table.read(), names)
 
     def subscribe(self, *names: str) -> DataFrame:
         return only_topics(self._table.stream(), names)
 
+    def subscribe_at_newest(self, bookmark: str, *names: str) -> DataFrame:
+        saved = Folder(self._spark, bookmark)
+        if not saved.exists("first_commit"):
+            saved.write_text("first_commit", str(self._table.commit_count()))
+        return only_topics(self._table.stream(int(saved.read_text("first_commit"))), names)
+
 
 class KafkaTopics(Topics):
     """Topics on Kafka. Needs the `spark-sql-kafka` package; `options` are passed on to it.
 
     Spark writes to Kafka at least once. Labelled messages get a `message_id` header, by which
-    `read` drops the copies that a retry leaves. `subscribe` delivers every message it finds.
+    readers drop the copies that a retry leaves. A subscription remembers a message for
+    `retry_horizon` after it has read it. Its micro-batches are bounded unless `options` say
+    otherwise, so a backlog is deferred and never skipped.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
-        self._spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        options: Mapping[str, str] | None = None,
+        retry_horizon: timedelta = DAY,
+    ):
+        self._spark, self._retry_horizon = spark, retry_horizon
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, messages: DataFrame, label: str | None = None) -> bool:
@@ -89,8 +125,15 @@ class KafkaTopics(Topics):
         return without_retries(from_kafka_records(records))
 
     def subscribe(self, *names: str) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(**self._source_options(names))
-        return from_kafka_records(reader.load())
+        return self._follow(self._source_options(names))
+
+    def subscribe_at_newest(self, bookmark: str, *names: str) -> DataFrame:
+        return self._follow(self._source_options(names) | {"startingOffsets": "latest"})
+
+    def _follow(self, options: Mapping[str, str]) -> DataFrame:
+        limit = {"maxOffsetsPerTrigger": str(ceil(batch_bytes(self._spark) / _MESSAGE_BYTES))}
+        records = self._spark.readStream.load(format="kafka", **{**limit, **options})
+        return without_retries(from_kafka_records(records), self._retry_horizon)
 
     def _source_options(self, names: Sequence[str]) -> dict[str, str]:
         chosen = {"subscribe": ",".join(names)} if names else {"subscribePattern": "[^_].*"}
@@ -129,15 +172,20 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def without_retries(messages: DataFrame) -> DataFrame:
-    """Keep one of the messages that have the same `message_id`.
+def without_retries(messages: DataFrame, horizon: timedelta = DAY) -> DataFrame:
+    """Keep one of the messages that have the same `message_id`, in a table or a stream.
 
     A write that is repeated with other partitions gives its ids to other messages. Values are
-    compared too, so that this can leave copies but never loses a message.
+    compared too, so that this can leave copies but never loses a message. A stream keeps a digest
+    per message for `horizon` on the job's own clock, by which no message can be late.
     """
-    identity = F.coalesce(F.col("headers")["message_id"], F.concat_ws(":", *MESSAGE_PLACE))
-    identified = messages.withColumn("identity", identity)
-    return identified.dropDuplicates(["topic", "identity", "value"]).drop("identity")
+    name = F.coalesce(F.col("headers")["message_id"], F.concat_ws(":", *MESSAGE_PLACE))
+    identity = F.unhex(F.sha2(F.concat_ws(":", "topic", name, F.sha2("value", 256)), 256))
+    identified = messages.withColumns({"identity": identity, "read_at": F.current_timestamp()})
+    if messages.isStreaming:
+        remembered = identified.withWatermark("read_at", interval(horizon))
+        return remembered.dropDuplicatesWithinWatermark(["identity"]).select(messages.columns)
+    return identified.dropDuplicates(["identity"]).select(messages.columns)
 
 
 def _headers(messages: DataFrame) -> Column:

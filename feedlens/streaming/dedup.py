@@ -1,59 +1,133 @@
-"""Streaming deduplication in which the earliest row wins.
+"""Streaming deduplication in which the earliest row wins and the state holds no rows.
 
 `dropDuplicates` keeps an arbitrary row of a micro-batch and sends all copies of a key to one task.
-These operators aggregate instead, so copies collapse before the shuffle and the winner is defined.
-An aggregate in update mode emits a key whenever it is seen again; a key is let through only while
-all its rows stem from one trigger, which is true exactly once.
+Here the stateful step sees only keys, and tells what is remembered about them. Its answers travel
+beside the batch's own rows, and an aggregate over both then picks the rows that pass. So copies
+collapse before every shuffle, and the winner is defined.
 
-Run them in update mode, on input whose micro-batches arrive in time order.
+Micro-batches should arrive in time order. A late row never displaces one that has passed, and never
+gets lost if its key is unknown.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from feedlens.functions.numbers import floor_div
 from feedlens.functions.times import interval, micros
+from feedlens.sources.tables import Table
+from feedlens.streaming.runner import BatchAction, Streams, appending_to
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key by `order`. Keys never expire."""
-    others = [name for name in stream.columns if name not in keys]
-    return (
-        stream.withColumn("trigger", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            F.min_by(F.struct(*others), F.struct(*order)).alias("first"),
-            (F.min("trigger") == F.max("trigger")).alias("is_new"),
+class Deduplication(NamedTuple):
+    """A stream of rows and answers, and how to `pick` the passing rows from one of its batches."""
+
+    stream: DataFrame
+    pick: Callable[[DataFrame], DataFrame]
+
+    def start(self, streams: Streams, name: str, action: BatchAction) -> None:
+        """Call `action` with the rows that pass on each trigger."""
+        stream, pick = self
+        streams.start(name, stream, lambda both, batch: action(pick(both), batch), "update")
+
+    def write(self, streams: Streams, name: str, table: Table) -> None:
+        """Append the rows that pass to a table, exactly once."""
+        table.create(self.stream.schema["row"].dataType)
+        self.start(streams, name, appending_to(table))
+
+
+def first_arrivals(
+    stream: DataFrame, key: Column, order: Sequence[str], known: DataFrame | None = None
+) -> Deduplication:
+    """The first row of each `key` by `order`, and every row whose key is null.
+
+    `order` must tell apart the rows with a null key. The keys in the one-column stream `known`
+    count as seen from the batch in which they come. The state is a time per key, and never expires.
+    """
+    now = F.current_timestamp()
+    rows = stream.select(key.alias("key"), F.struct(*stream.columns).alias("row"))
+    keys = rows.select("key", now.alias("trigger")).dropna()
+    if known is not None:
+        keys = keys.union(known.withColumn("trigger", F.timestamp_seconds(F.lit(0))))
+    answers = keys.groupBy("key").agg((F.min("trigger") < now).alias("is_known")).where("is_known")
+
+    def pick(both: DataFrame) -> DataFrame:
+        place = F.when(F.col("row").isNotNull(), F.struct(*(f"row.{name}" for name in order)))
+        return (
+            both.groupBy("key", F.when(F.col("key").isNull(), place))
+            .agg(F.min_by("row", place).alias("row"), F.count("is_known").alias("answers"))
+            .where(F.col("answers") == 0)
+            .select("row.*")
         )
-        .where("is_new")
-        .select(*keys, "first.*")
-        .select(stream.columns)
-    )
+
+    return Deduplication(rows.unionByName(answers, allowMissingColumns=True), pick)
 
 
-def arrivals_after_silence(stream: DataFrame, key: str, time: str, silence: timedelta) -> DataFrame:
+def arrivals_after_silence(
+    stream: DataFrame, key: str, time: str, silence: timedelta
+) -> Deduplication:
     """The rows whose key was not seen during the `silence` before them, both ends included.
 
-    Time is cut into periods as long as the silence. Only a key's first row in a period can pass,
-    and only its last row in the period before can stop it. So state is kept per pair of periods,
-    and the watermark drops a key when the period after its last sighting is over.
+    The state is each key's last time, and goes once the stream is more than `silence` past that.
     """
-    length = micros(silence)
-    pair = F.window(time, interval(2 * silence), interval(silence))
-    at = F.unix_micros(time)
-    current = at >= F.unix_micros("pair.start") + length
-    trigger = F.when(current, F.col("trigger"))
+    length, at = micros(silence), F.col("at")
+    row = F.struct(*stream.columns).alias("row")
+    rows = stream.select(F.col(key).alias("key"), F.unix_micros(time).alias("at"), row)
+    answers = _last_seen_before(rows.drop("row"), silence)
+
+    def pick(both: DataFrame) -> DataFrame:
+        # Of a key's rows in one period as long as the silence, only the first can pass.
+        periods = both.groupBy("key", floor_div(at, length).alias("period")).agg(
+            F.min_by("row", at).alias("row"),
+            F.min(at).alias("first"),
+            F.max(F.coalesce(at, "last_seen")).alias("last"),
+        )
+        # An answer has no period, and so comes before all others.
+        by_period = Window.partitionBy("key").orderBy("period")
+        previous = F.max("last").over(by_period.rowsBetween(Window.unboundedPreceding, -1))
+        passes = F.coalesce(F.col("first") - previous > length, F.col("first").isNotNull())
+        return periods.withColumn("passes", passes).where("passes").select("row.*")
+
+    return Deduplication(rows.unionByName(answers, allowMissingColumns=True), pick)
+
+
+def _last_seen_before(sightings: DataFrame, memory: timedelta) -> DataFrame:
+    """For each remembered `key` of a batch, its greatest `at` in earlier ones, as `last_seen`.
+
+    No built-in operator renews a key's expiry whenever it sees the key and also answers at once.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            latest = pa.table(batch).group_by("key", use_threads=False).aggregate([("at", "max")])
+            yield from latest.rename_columns(batch.schema.names).to_batches()
+
+    def remember(
+        key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        before = state.getOption or ()
+        last = max([*before, *(int(frame["at"].to_numpy().max()) for frame in frames)])
+        state.update((last,))
+        state.setTimeoutTimestamp(max(last // 1000, state.getCurrentWatermarkMs(), 1))
+        if before:
+            yield pd.DataFrame({"key": key, "last_seen": before})
+
+    answer = f"key {dict(sightings.dtypes)['key']}, last_seen long"
     return (
-        stream.withWatermark(time, "0 seconds")
-        .withColumns({"pair": pair, "trigger": F.current_timestamp()})
-        .groupBy(key, "pair")
-        .agg(
-            F.min_by(F.struct(*stream.columns), F.when(current, at)).alias("first"),
-            (F.min(F.when(current, at)) - F.max(F.when(~current, at))).alias("unseen_for"),
-            (F.min(trigger) == F.max(trigger)).alias("is_new"),
+        sightings.mapInArrow(collapse, sightings.schema)
+        .withColumn("time", F.timestamp_micros("at"))
+        .withWatermark("time", interval(memory))
+        .groupBy("key")
+        .applyInPandasWithState(
+            remember, answer, "last_seen long", "update", GroupStateTimeout.EventTimeTimeout
         )
-        .where(F.col("is_new") & (F.col("unseen_for").isNull() | (F.col("unseen_for") > length)))
-        .select("first.*")
     )

@@ -2,9 +2,10 @@
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from datetime import timedelta
+from itertools import chain
 from math import inf
 from threading import Lock
 from typing import NamedTuple, Self
@@ -78,6 +79,7 @@ class Streams:
         self._spark = spark
         self._checkpoints = Folder(spark, checkpoints)
         self._follow_until = time.monotonic() + duration.total_seconds() if duration else None
+        self._is_fed = False
         self._jobs: list[_Job] = []
         self._queries: list[StreamingQuery] = []
 
@@ -95,13 +97,20 @@ class Streams:
         self, name: str, stream: DataFrame, table: Table, mode: str = "append"
     ) -> StreamingQuery:
         """Append what `stream` emits on each trigger to a table, exactly once."""
+        table.create(stream.schema)
+        return self.start(name, stream, appending_to(table), mode)
 
-        def append(rows: DataFrame, batch: Batch) -> None:
-            if not table.append(rows, batch.label):
-                drain(rows)
+    def feed(self, deliveries: Iterator[DataFrame], job: Callable[[DataFrame], None]) -> None:
+        """Let `job` start queries on a replayed stream, and take one delivery per micro-batch.
 
-        table.create(stream.schema)
-        return self.start(name, stream, append, mode)
+        The queries keep running from the first delivery to the last, with their state loaded.
+        """
+        self._is_fed = True
+        job(next(deliveries))
+        for _ in chain([None], deliveries):
+            for query in self._queries:
+                query.processAllAvailable()
+        self._stop()
 
     def __enter__(self) -> Self:
         return self
@@ -122,7 +131,7 @@ class Streams:
         )
         if follow:
             writer.trigger(processingTime=self._spark.conf.get(TRIGGER_INTERVAL, "10 seconds"))
-        else:
+        elif not self._is_fed:
             writer.trigger(availableNow=True)
         with _STARTING, default_settings(self._spark, self._settings()):
             query = writer.start()
@@ -160,6 +169,16 @@ class Streams:
         return settings
 
 
+def appending_to(table: Table) -> BatchAction:
+    """An action that appends each micro-batch to a table, exactly once."""
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        if not table.append(rows, batch.label):
+            drain(rows)
+
+    return append
+
+
 def drain(rows: DataFrame) -> None:
     """Read a replayed batch that needs no writing, since Spark saves its state only then."""
     rows.write.format("noop").mode("append").save()

@@ -5,17 +5,21 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from feedlens.session import new_shared_folder
+from feedlens.sources.files import Folder
 from feedlens.sources.tables import FileTable
 from feedlens.sources.topics import FileTopics
 from feedlens.streaming.runner import Streams
 
 
 class Workspace:
-    """A job's own folder. Pass the same folder again to resume; pass none to start afresh."""
+    """A job's own folder. Pass the same folder again to resume.
+
+    Pass none to start afresh in a new folder, which is removed when the application ends.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or new_shared_folder(spark)
+        self.folder = folder or Folder.temporary(spark, new_shared_folder(spark)).uri
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"

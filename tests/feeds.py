@@ -96,6 +96,7 @@ def odd_feed(seed: int = 0) -> dict[str, list[dict]]:
         },
         "core_archive": draw.with_repeats([draw.post() for _ in range(60)] + [{}]),
         "score_log": draw.with_repeats([draw.reading() for _ in range(150)]),
+        "consumer_offsets": [draw.commit(commit_id) for commit_id in range(40)],
     }
 
 
@@ -162,6 +163,17 @@ class _Draw(random.Random):
         value = self.value({name: post[name] for name in CORE_FIELDS})
         return dict(line_id=line_id, received_at=self.time(), value=value)
 
+    def commit(self, commit_id: int) -> dict:
+        """Partition 2 and the topic `posts_0` have no messages."""
+        return dict(
+            commit_id=commit_id,
+            consumer=self.choice(("archiver", "archiver", "archiver", "Archiver", "rare")),
+            topic=self.choice(("posts_0", *TOPICS[:2], *TOPICS)),
+            msg_partition=self.choice((0, 0, 0, 1, 2)),
+            committed_offset=self.choice((0, 20, 20, 49, 2**16, 2**16 + 70, 3 * 2**16, 2**40)),
+            committed_at=self.time(),
+        )
+
     def reading(self) -> dict:
         return dict(
             subreddit=self.choice(SUBREDDITS),

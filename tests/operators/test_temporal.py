@@ -6,7 +6,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators import temporal
+from feedlens.operators import sequences, temporal
+from feedlens.operators.sequences import stretch_no
 from tests.comparing import assert_same_rows
 
 
@@ -38,13 +39,14 @@ def test_each_row_gets_the_last_reading_so_far(spark, block_seconds):
     assert_same_rows(joined.select("key", "second", "read_second").collect(), expected)
 
 
-def test_answers_within_reach_include_both_ends(spark):
+@pytest.mark.parametrize("task_limit", [0, 8, 100_000])
+def test_answers_within_reach_include_both_ends(spark, task_limit):
     requests, answers, reach = some_events(2, 120), some_events(3, 120), timedelta(seconds=7)
     both = [(*event, 0) for event in requests] + [(*event, 1) for event in answers]
     events = timed(spark, both, "key string, second int, answers int").withColumn(
         "period", temporal.reach_periods("at", F.col("answers") > 0, reach)
     )
-    counted = temporal.count_answers(events, ["key"], "at", reach).where("answers = 0")
+    counted = temporal.count_answers(events, ["key"], "at", reach, task_limit).where("answers = 0")
 
     expected = []
     for key, second in requests:
@@ -55,9 +57,33 @@ def test_answers_within_reach_include_both_ends(spark):
     assert_same_rows(counts.collect(), expected)
 
 
+def test_a_busy_key_is_sorted_in_small_blocks(spark, monkeypatch):
+    reach, at = timedelta(minutes=30), F.timestamp_micros(F.col("id") * 60_000)
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500)
+    events = spark.range(30_000).withColumns({"key": key, "at": at, "answers": F.col("id") % 2})
+    events = events.withColumn("period", temporal.reach_periods("at", F.col("answers") > 0, reach))
+    in_one_task = temporal.count_answers(events, ["key"], "at", reach).collect()
+
+    def largest(rows, *keys):
+        sorted_together.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return rows
+
+    sorted_together, one_sort, in_blocks = [], temporal._count_in_one_sort, sequences._in_blocks
+    monkeypatch.setattr(
+        temporal, "_count_in_one_sort", lambda x, *y: one_sort(largest(x, "key", "period"), *y)
+    )
+    monkeypatch.setattr(
+        sequences, "_in_blocks", lambda *given: largest(in_blocks(*given), "series", "block")
+    )
+    spread = temporal.count_answers(events, ["key"], "at", reach, task_limit=100)
+    assert_same_rows(spread.collect(), in_one_task)
+    assert len(sorted_together) == 3 and max(sorted_together) <= 100
+
+
 def test_stretches_of_time_hold_every_row_once_and_in_order(spark):
     events = some_events(4, 200)
-    parts = temporal.split_by_time(timed(spark, events, "key string, second int"), "at", 4)
-    seconds = [sorted(row.second for row in part.collect()) for part in parts]
+    rows = timed(spark, events, "key string, second int")
+    parts = rows.groupBy(stretch_no(rows, F.unix_micros("at"), 4)).agg(F.collect_list("second"))
+    seconds = [sorted(part) for _, part in sorted(parts.collect())]
     assert sum(seconds, []) == sorted(second for _, second in events)
     assert all(30 <= len(part) <= 70 for part in seconds)

@@ -6,8 +6,12 @@ import re
 import pytest
 
 from feedlens.plans.catalog import QUERIES
+from feedlens.plans.consumer.averages import from_offsets
+from feedlens.plans.line_feed.activity import changed_flags
 from feedlens.plans.producer.publishing import posts_new_to_their_run
 from feedlens.sources.dataset import Dataset
+from feedlens.sources.tables import FileTable
+from feedlens.workspace import Workspace
 
 READ_ONLY = [name for name, run in QUERIES.items() if len(inspect.signature(run).parameters) == 2]
 
@@ -68,6 +72,38 @@ def test_percentiles_scan_each_archive_once(spark, odd_tables, plan_of):
     assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 3
 
 
+def test_a_replay_from_offsets_lets_the_scan_skip_older_messages(spark, odd_tables, plan_of):
+    starts = [("posts_1", 0, 700), ("posts_1", 1, 900)]
+    offsets = spark.createDataFrame(starts, "topic string, msg_partition int, start_offset long")
+    plan = plan_of(from_offsets(Dataset(spark, odd_tables).read("topic_messages"), offsets))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,700\)", plan)
+
+
+def test_spikes_are_judged_from_the_neighbouring_days_alone(spark, odd_tables, tmp_path, plan_of):
+    QUERIES["stream_volume_spikes"](spark, odd_tables, str(tmp_path))
+    work = Workspace(spark, str(tmp_path))
+    counts, flags = work.table("window_counts", "day"), work.table("volume_spikes", "day")
+    changed = spark.createDataFrame(counts.read().where("day = '2024-03-10'").dropna().collect())
+    for table in (counts, flags):
+        table.append(table.read())
+    plan = plan_of(changed_flags(changed, counts, flags))
+    days = re.findall(r"PartitionFilters: \[day\S* IN \((.*?)\)", plan)
+    assert sorted(days) == ["2024-03-09,2024-03-10,2024-03-11", "2024-03-10,2024-03-11"]
+
+
+def test_a_daily_load_reads_only_the_days_that_it_revises(spark, odd_tables, plan_of, monkeypatch):
+    commit, plans = FileTable._commit, []
+
+    def explained(table, rows, label):
+        plans.append(plan_of(rows))
+        commit(table, rows, label)
+
+    monkeypatch.setattr(FileTable, "_commit", explained)
+    QUERIES["merge_daily_summary"](spark, odd_tables)
+    assert re.search(r"PartitionFilters: \[[^]]*created_day", plans[-1])
+    assert "topic_messages" not in "".join(plans)
+
+
 def test_one_day_of_the_consolidated_archive_is_read_alone(spark, odd_tables, plan_of):
     table = QUERIES["consolidate_archives"](spark, odd_tables)
     plan = plan_of(table.where("archive_no = 2 AND ingest_day = '2024-03-09'"))

@@ -1,18 +1,21 @@
 """The landing zone, line feeds, replays and the opening of locations."""
 
 import json
+import os
+import time
 from itertools import islice
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.schemas import LISTING
 from feedlens.session import BATCH_BYTES
 from feedlens.sources.connections import Connections
 from feedlens.sources.database import DatabaseTable
 from feedlens.sources.dataset import Dataset
-from feedlens.sources.landing import land_listings, scan_listings
+from feedlens.sources.landing import land_listings, scan_listings, stream_listings
 from feedlens.sources.lines import record_lines, stream_lines
-from feedlens.sources.replay import replay_table
+from feedlens.sources.replay import Replay, in_order, replay_table
 from feedlens.sources.tables import FileTable
 from feedlens.sources.topics import FileTopics, KafkaTopics
 from feedlens.workspace import Workspace
@@ -58,6 +61,32 @@ def test_text_files_are_recorded_once_with_ids_in_line_order(spark, tmp_path):
     assert len({row.line_id for row in recorded}) == 4
 
 
+def test_a_backlog_of_files_is_taken_in_bounded_batches_however_old(spark, tmp_path, set_conf):
+    set_conf(BATCH_BYTES, "25")
+    work, sizes = Workspace(spark), {"lines": [], "listings": []}
+    day = tmp_path / "fetched_day=2024-03-08"
+    day.mkdir()
+    for names, age_days in (("abcd", 0), ("e", 400)):
+        for name in names:
+            (day / name).write_text('{"score":1}\n')
+            os.utime(day / name, (0, time.time() - age_days * 86_400))
+        with work.streams() as streams:
+            for (name, taken), follow in zip(sizes.items(), (stream_lines, stream_listings)):
+                source = follow(spark, str(tmp_path))
+                streams.start(name, source, lambda rows, _, to=taken: to.append(rows.count()))
+    assert sizes == {"lines": [2, 2, 1], "listings": [2, 2, 1]}
+
+
+def test_a_replay_takes_new_files_of_a_partitioned_table_with_odd_names(spark, odd_tables):
+    messages, work = Dataset(spark, odd_tables).read("topic_messages"), Workspace(spark)
+    named, data = messages.withColumn("topic", F.lit("a [b]{c}* 100%")), Dataset(spark, work.folder)
+    for part in (named.where("msg_partition = 0"), named.where("msg_partition = 1")):
+        part.write.parquet(work.path("topic_messages.parquet"), "append", partitionBy="topic")
+        replay = Replay(data, "topic_messages", in_order(F.col("msg_offset")), work.path("replay"))
+        taken = [row for _, stretch in replay.stretches() for row in stretch.collect()]
+        assert_same_rows(taken, part.collect())
+
+
 def test_a_socket_gives_the_same_columns_as_text_files(spark, tmp_path):
     # The address is made up. Nothing connects to it, since the stream is not started.
     socket = stream_lines(spark, "socket://feed.invalid:7000")

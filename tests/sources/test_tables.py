@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from feedlens.sources.database import Database
+from feedlens.sources.database import DATABASE_SETTINGS, Database
 from feedlens.sources.tables import FileTable
 from tests.comparing import assert_same_rows
 
@@ -66,6 +66,17 @@ def test_upserts_write_only_the_keys_that_they_touch(table, amounts):
     assert_same_rows(table.last_commit().collect(), [("a", 7), ("c", 7)])
 
 
+def test_upserts_read_a_bounded_number_of_old_versions(table, amounts):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+    table.append(amounts(("untouched", 5)))
+    for _ in range(9):
+        table.upsert(amounts(("a", 1), ("b", 2)), ["key"], add_up)
+    assert_same_rows(table.newest("key").collect(), [("untouched", 5), ("a", 9), ("b", 18)])
+    assert table._since_compaction().count() <= 11 < table.history().count()
+
+
 def test_rows_with_other_columns_are_refused(spark, tmp_path, amounts):
     table = FileTable(spark, str(tmp_path))
     table.append(amounts(("a", 1)))
@@ -91,6 +102,21 @@ def test_inserts_that_a_lost_executor_repeats_are_read_once(database, amounts, m
     assert_same_rows(table.last_commit().collect(), rows)
 
 
+def test_a_table_without_a_key_is_read_in_even_parts(database, amounts):
+    rows = [("a", amount) for amount in [None, 2**40, *range(-16, 64)]]
+    database.append(amounts(*rows), "plain")
+    scanned = database.scan_evenly("plain", "amount")
+    sizes = scanned.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(size for _, size in sizes) == [10] * 7 + [12]
+    assert_same_rows(scanned.collect(), rows)
+
+
+def test_the_session_can_name_the_database(spark, database, set_conf, amounts):
+    database.append(amounts(("a", 1)), "plain")
+    set_conf(f"{DATABASE_SETTINGS}url", database.url)
+    assert Database.of_session(spark, "unused").scan("plain").collect() == [("a", 1)]
+
+
 def test_a_split_scan_reads_every_row_on_several_connections(database, amounts):
     rows = [("a", amount) for amount in [None, *range(-5, 60)]]
     database.append(amounts(*rows), "plain")

@@ -1,10 +1,18 @@
-"""Topics in a folder, and the rows that are exchanged with Spark's Kafka connector."""
+"""Topics in a folder, and the rows that are exchanged with Spark's Kafka connector.
+
+The broker's address is made up for the tests, and nothing connects to it.
+"""
 
 from collections import Counter
 
+import pytest
+from pyspark.sql.streaming import DataStreamReader
+
 from feedlens.schemas import MESSAGE, MESSAGE_PLACE
+from feedlens.session import BATCH_BYTES
 from feedlens.sources.topics import (
     FileTopics,
+    KafkaTopics,
     from_kafka_records,
     to_kafka_records,
     without_retries,
@@ -38,8 +46,20 @@ def test_a_subscriber_gets_each_message_of_its_topics_once(spark):
     assert_same_rows(received.read().collect(), SENT[2:] * 2)
 
 
-def through_kafka(spark, rows):
-    """The messages that one task's labelled write of `rows` gives a reader."""
+def test_a_subscriber_at_the_newest_message_skips_only_the_backlog(spark):
+    work = Workspace(spark)
+    topics, received = work.topics(), work.table("received")
+    for sent in ([("a", b"backlog")], [("a", b"while stopped"), ("b", b"new topic")], SENT):
+        topics.publish(outgoing(spark, sent))
+        with work.streams() as streams:
+            subscribed = topics.subscribe_at_newest(work.path("joined"))
+            streams.write("receive", subscribed.select("topic", "value"), received)
+    expected = [("a", b"while stopped"), ("b", b"new topic"), *SENT]
+    assert_same_rows(received.read().collect(), expected)
+
+
+def kafka_records(spark, rows):
+    """What Spark's Kafka source would return after one task's labelled write of `rows`."""
     records = to_kafka_records(outgoing(spark, rows).coalesce(1), "batch-7")
     assert dict(records.dtypes)["headers"] == "array<struct<key:string,value:binary>>"
     added_by_kafka = (
@@ -49,7 +69,52 @@ def through_kafka(spark, rows):
         "timestamp_seconds(0) AS timestamp",
         "0 AS timestampType",
     )
-    return from_kafka_records(records.selectExpr("*", *added_by_kafka))
+    return records.selectExpr("*", *added_by_kafka)
+
+
+def through_kafka(spark, rows):
+    return from_kafka_records(kafka_records(spark, rows))
+
+
+@pytest.fixture
+def broker(spark, monkeypatch):
+    """A table of records that stands in for Spark's Kafka source, and the options asked of it."""
+    records, asked = Workspace(spark).table("records"), {}
+    records.create(kafka_records(spark, []).schema)
+
+    def load(_, **options):
+        asked.update(options)
+        return records.stream()
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    return records, asked
+
+
+def test_a_kafka_subscriber_gets_a_retried_write_once(spark, broker):
+    (records, _), work = broker, Workspace(spark)
+    received = work.table("received")
+    cut_short = kafka_records(spark, SENT).limit(3)
+    for attempt in (cut_short, kafka_records(spark, SENT[::-1]), kafka_records(spark, SENT)):
+        records.append(attempt)
+        with work.streams() as streams:
+            streams.write("receive", KafkaTopics(spark, "broker.invalid:1").subscribe(), received)
+    assert_same_rows(received.read().select("topic", "value").collect(), SENT)
+
+
+def test_a_kafka_subscription_is_bounded_and_starts_where_it_is_told(spark, broker, set_conf):
+    set_conf(BATCH_BYTES, "10240")
+    _, asked = broker
+    KafkaTopics(spark, "broker.invalid:1").subscribe("a", "b")
+    assert asked == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker.invalid:1",
+        "subscribe": "a,b",
+        "startingOffsets": "earliest",
+        "includeHeaders": "true",
+        "maxOffsetsPerTrigger": "10",
+    }
+    KafkaTopics(spark, "broker.invalid:1", {"maxOffsetsPerTrigger": "7"}).subscribe_at_newest("")
+    assert (asked["startingOffsets"], asked["maxOffsetsPerTrigger"]) == ("latest", "7")
 
 
 def test_kafka_records_become_messages(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import DAY, HALF_HOUR
-from feedlens.streaming.dedup import arrivals_after_silence, first_arrivals
+from feedlens.streaming.dedup import Deduplication, arrivals_after_silence, first_arrivals
 from feedlens.streaming.windows import TimeWindows
 from feedlens.workspace import Workspace
 from tests.feeds import at
@@ -23,8 +23,11 @@ class Stepper:
         source, emitted = self._work.table("source"), []
         source.append(self._spark.createDataFrame(rows, "name string, at timestamp, note string"))
         with self._work.streams() as streams:
-            stream = self._job(source.stream())
-            streams.start("job", stream, lambda out, _: emitted.extend(out.collect()), self._mode)
+            job = self._job(source.stream())
+            if isinstance(job, Deduplication):
+                job.start(streams, "job", lambda out, _: emitted.extend(out.collect()))
+            else:
+                streams.start("job", job, lambda out, _: emitted.extend(out.collect()), self._mode)
         return sorted(row.note for row in emitted)
 
     def state_keys(self):
@@ -33,7 +36,7 @@ class Stepper:
 
 
 def test_the_earliest_row_of_a_key_passes_once(spark):
-    job = Stepper(spark, lambda rows: first_arrivals(rows, ["name"], ["at"]), "update")
+    job = Stepper(spark, lambda rows: first_arrivals(rows, F.col("name"), ["at"]), "update")
     first = ("p1", at(minutes=1), "first")
     assert job.feed(("p1", at(minutes=2), "later"), first, first) == ["first"]
     assert job.feed(("p1", at(days=900), "much later"), ("p2", at(days=900), "new")) == ["new"]
@@ -48,7 +51,28 @@ def test_a_key_passes_again_after_more_than_the_silence_and_is_then_forgotten(sp
         ("b", at(hours=25, microseconds=1), "just over a day"),
     ) == ["just over a day"]
     assert job.feed(("c", at(hours=40), "kept alive"), ("d", at(days=4), "d")) == ["d"]
-    assert {key.name for key in job.state_keys()} == {"d"}
+    assert job.state_keys() == [("d",)]
+
+
+def test_a_key_is_forgotten_as_soon_as_its_silence_is_over(spark):
+    job = Stepper(spark, lambda rows: arrivals_after_silence(rows, "name", "at", DAY), "update")
+    job.feed(("gone", at(hours=1), ""), ("stays", at(hours=2), ""))
+    job.feed(("new", at(hours=26), ""))
+    assert sorted(job.state_keys()) == [("new",), ("stays",)]
+
+
+def test_a_late_row_passes_only_if_its_key_is_unknown(spark):
+    job = Stepper(spark, lambda rows: arrivals_after_silence(rows, "name", "at", DAY), "update")
+    job.feed(("a", at(days=5), ""))
+    late = [("a", at(days=4.5), "known"), ("b", at(days=4.5), "late"), ("c", at(), "very late")]
+    assert job.feed(*late) == ["late", "very late"]
+
+
+def test_rows_without_a_key_all_pass_and_leave_no_state(spark):
+    job = Stepper(spark, lambda rows: first_arrivals(rows, F.col("name"), ["at"]), "update")
+    assert job.feed((None, at(hours=1), "a"), (None, at(hours=2), "b")) == ["a", "b"]
+    assert job.feed((None, at(hours=3), "c")) == ["c"]
+    assert job.state_keys() == []
 
 
 def notes_per_window(lateness: timedelta | None):
