@@ -5,8 +5,13 @@ from feedlens.plans.line_feed.activity import (
     stream_top_posts,
     stream_volume_spikes,
 )
-from feedlens.plans.line_feed.bundles import stream_window_bundles, unpack_window_bundles
+from feedlens.plans.line_feed.bundles import (
+    stream_window_bundle_pages,
+    stream_window_bundles,
+    unpack_window_bundles,
+)
 from feedlens.plans.line_feed.delivery import lines_stream_then_batch, stream_fanout_core_posts
+from feedlens.plans.line_feed.lateness import stream_late_lines
 from feedlens.plans.line_feed.statistics import (
     batch_core_statistics,
     stream_closed_windows,
@@ -19,8 +24,10 @@ __all__ = [
     "stream_activity_bursts",
     "stream_closed_windows",
     "stream_fanout_core_posts",
+    "stream_late_lines",
     "stream_top_posts",
     "stream_volume_spikes",
+    "stream_window_bundle_pages",
     "stream_window_bundles",
     "stream_window_statistics",
     "unpack_window_bundles",

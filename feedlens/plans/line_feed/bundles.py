@@ -5,13 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.numbers import floor_div
 from feedlens.functions.times import HALF_HOUR, period_start, shifted
-from feedlens.operators.bundles import join_pages, pack, unpack, unpack_numbered
+from feedlens.operators.bundles import gather_pages, join_pages, pack, unpack, unpack_numbered
 from feedlens.operators.posts import parse_core_posts
+from feedlens.operators.ranking import number_rows
+from feedlens.operators.skew import look_up
+from feedlens.operators.temporal import time_bounds
 from feedlens.session import cached
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.tables import COMMIT, Table
-from feedlens.streaming.runner import Batch, Streams
+from feedlens.streaming.runner import Batch, Streams, fan_out
 from feedlens.workspace import Workspace
 
 POST_LISTS = {
@@ -68,7 +72,7 @@ def stream_window_bundles(
 ) -> DataFrame:
     """Each half hour's posts as four parallel lists in one row.
 
-    For feeds whose half hours do not fit in a row, read `current_bundles` page by page instead.
+    For feeds whose half hours do not fit in a row, use `stream_window_bundle_pages` instead.
     """
     work = Workspace(spark, work_dir)
     table = work.table("window_bundles")
@@ -80,6 +84,60 @@ def stream_window_bundles(
     )
 
 
+def changed_pages(arrived: DataFrame, pages: DataFrame, page_size: int) -> DataFrame:
+    """The pages that `arrived` posts add or change, given the current `pages`.
+
+    A full page that ends before its window's first new line stays as it is. The others are cut
+    anew, on many tasks even if one window holds most of the lines.
+    """
+    order = list(_ORDER_LISTS)
+    news = arrived.groupBy("window_start").agg(F.min(F.struct(*order)).alias("first_new"))
+    last = F.struct(*(F.element_at(name, -1).alias(part) for part, name in _ORDER_LISTS.items()))
+    stays = (F.size("line_ids") == page_size) & (last < F.col("first_new"))
+    recent = pages.where(F.col("window_start").between(*time_bounds(arrived, "window_start")))
+    touched = look_up(recent, news, ["window_start"])
+    staying = touched.groupBy("window_start").agg(F.count_if(stays).alias("pages_before"))
+
+    posts = arrived.unionByName(unpack(touched.where(~stays), "window_start", _STORED_LISTS))
+    placed = number_rows(posts, ["window_start"], order, "place")
+    page_no = F.zeroifnull("pages_before") + floor_div(F.col("place") - 1, page_size) + 1
+    paged = look_up(placed, staying, ["window_start"], "left").withColumn("page_no", page_no)
+    return gather_pages(paged, "window_start", _STORED_LISTS)
+
+
+def keep_window_pages(
+    streams: Streams, lines: DataFrame, table: Table, page_size: int, size: timedelta = HALF_HOUR
+) -> None:
+    """Keep each window's posts on pages of `page_size`, numbered from 1; only the last is shorter.
+
+    A page is written whenever it changes. Read them with `newest("window_start", "page_no")`, and
+    keep the same `page_size` when resuming.
+    """
+
+    def update(arrived: DataFrame, batch: Batch) -> None:
+        pages = table.newest("window_start", "page_no")
+        table.append(changed_pages(arrived, pages, page_size), batch.label)
+
+    posts = posts_by_window(lines, size)
+    no_posts = lines.sparkSession.createDataFrame([], posts.schema)
+    table.create(bundle_windows(no_posts).schema)
+    streams.start("keep_window_pages", posts, fan_out(update))
+
+
+def stream_window_bundle_pages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, page_size: int = 50
+) -> DataFrame:
+    """Each half hour's posts as four parallel lists, on ordered pages of 50 lines."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, work_dir)
+    table = work.table("window_pages")
+    with work.streams() as streams:
+        keep_window_pages(streams, data.stream("socket_lines"), table, page_size)
+    window_end = shifted("window_start", HALF_HOUR).alias("window_end")
+    return table.newest("window_start", "page_no").select(
+        "window_start", window_end, F.col("page_no").cast("int"), *POST_LISTS.values()
+    )
+
+
 def unpack_window_bundles(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -75,6 +75,31 @@ def test_late_lines_raise_and_clear_spikes(spark, tmp_path, work):
     assert spikes_after(200, [10] * 39) == [(6, 0)]
 
 
+def test_a_line_changes_only_the_flags_of_its_own_subreddit_and_day(spark, tmp_path, work):
+    def flags_written(first_id, *posts):
+        lines = [line(n, at(days=d), subreddit=name) for n, (d, name) in enumerate(posts, first_id)]
+        data_dir = write_tables(tmp_path / "data", socket_lines=lines)
+        line_feed.stream_volume_spikes(spark, data_dir, work.folder)
+        written = work.table("volume_spikes", "day").last_commit()
+        return sorted(written.select("subreddit", "post_count", "prior_count").collect())
+
+    assert len(flags_written(0, (0, "a"), *[(2, "a"), (2, "b"), (9, "a")] * 5)) == 3
+    assert flags_written(100, (1.5, "a")) == [("a", 5, 1)]
+
+
+def test_only_the_pages_from_a_late_line_on_are_written_again(spark, tmp_path, work):
+    def pages_written(*seconds):
+        lines = [line(second, at(seconds=second), score=second) for second in seconds]
+        data_dir = write_tables(tmp_path / "data", socket_lines=lines)
+        line_feed.stream_window_bundle_pages(spark, data_dir, work.folder, page_size=2)
+        written = work.table("window_pages").last_commit()
+        return sorted(written.select("page_no", "scores").collect())
+
+    assert pages_written(10, 20, 30, 40) == [(1, [10, 20]), (2, [30, 40])]
+    assert pages_written(50) == [(3, [50])]
+    assert pages_written(35, 4000) == [(1, [4000]), (2, [30, 35]), (3, [40, 50])]
+
+
 def test_much_seen_posts_have_the_same_history_when_they_are_split(spark, odd_tables):
     versions = score_versions(Dataset(spark, odd_tables).read("listings"), task_limit=4)
     assert_as_defined(maintenance.post_score_history, versions, odd_tables)

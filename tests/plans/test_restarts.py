@@ -1,6 +1,7 @@
 """Jobs that are stopped, crash or are run again end with the same result as in one go."""
 
 import inspect
+import random
 
 import pytest
 
@@ -10,7 +11,7 @@ from feedlens.session import BATCH_BYTES
 from feedlens.sources.tables import FileTable
 from feedlens.workspace import Workspace
 from tests.comparing import assert_as_defined, assert_same_rows, select
-from tests.feeds import at, message, odd_feed, write_tables
+from tests.feeds import at, line, message, odd_feed, write_tables
 
 ARRIVAL = {"listings": "fetched_at", "topic_messages": "msg_time", "socket_lines": "received_at"}
 
@@ -27,6 +28,7 @@ IN_ANY_ORDER = [
     "stream_sliding_average",
     "stream_top_posts",
     "stream_volume_spikes",
+    "stream_window_bundle_pages",
     "stream_window_bundles",
     "stream_window_statistics",
     "upsert_post_state",
@@ -100,6 +102,89 @@ def test_a_replay_in_several_stretches_resumes_too(spark, tmp_path, set_conf, na
     assert len(list((tmp_path / "work" / "replay" / "inbox").iterdir())) > 2
 
 
+def late_and_tied_rows() -> tuple[dict, dict]:
+    """Ten posts a minute apart, and then one that is older and one that ties with the last."""
+
+    def delivery(minutes: dict[int, int]) -> dict:
+        posts = {
+            number: dict(text=f"title {number}", subreddit="a", score=number, created_utc=1e9)
+            for number in minutes
+        }
+        times = {number: at(minutes=minute) for number, minute in minutes.items()}
+        return dict(
+            listings=[
+                dict(post, post_id=f"p{n}", title=post["text"], fetched_at=times[n], poll_id=1)
+                for n, post in posts.items()
+            ],
+            topic_messages=[message(n, times[n], **post) for n, post in posts.items()],
+            socket_lines=[line(n, times[n], **post) for n, post in posts.items()],
+        )
+
+    first = delivery({number: number for number in range(10)})
+    first["routes"] = [dict(subreddit="a", topic="posts_1")]
+    return first, delivery({10: 2, 11: 9, 12: 90})
+
+
+@pytest.mark.parametrize("batch_bytes", [None, "600"])
+@pytest.mark.parametrize("name", IN_TIME_ORDER[-4:] + ["relay_listings_to_averages"])
+def test_late_and_tied_rows_are_taken_at_every_size(spark, tmp_path, set_conf, name, batch_bytes):
+    if batch_bytes:
+        set_conf(BATCH_BYTES, batch_bytes)
+    for delivery in late_and_tied_rows():
+        data_dir = write_tables(tmp_path / "data", **delivery)
+        result = QUERIES[name](spark, data_dir, str(tmp_path / "work"))
+    assert_as_defined(QUERIES[name], result, data_dir)
+
+
+@pytest.mark.parametrize("name", ["merge_daily_summary", "stream_average_history"])
+def test_the_rest_of_a_partly_loaded_day_is_taken_once(spark, tmp_path, name):
+    def run(*sent):
+        rows = [
+            message(hour, at(hours=hour), subreddit="a", score=score, created_utc=1e9)
+            for hour, score in sent
+        ]
+        data_dir = write_tables(tmp_path / "data", topic_messages=rows)
+        result = QUERIES[name](spark, data_dir, str(tmp_path / "work"))
+        assert_as_defined(QUERIES[name], result, data_dir)
+
+    run((1, 10))
+    run((20, 1000), (25, 10))
+    run()
+    if name == "stream_average_history":
+        log = Workspace(spark, str(tmp_path / "work")).table("daily_score_log").history()
+        snapshots = log.sort("commit_id").select("post_count", "average_score").collect()
+        assert snapshots == [(1, 10), (2, 505), (3, 340)]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_dedup_with_expiry", "stream_drop_republished", "stream_publish_new_posts"]
+)
+def test_deduplication_keeps_no_titles_in_its_state(spark, odd_tables, tmp_path, name):
+    QUERIES[name](spark, odd_tables, str(tmp_path))
+    (checkpoint,) = (tmp_path / "checkpoints").iterdir()
+    state = spark.read.format("statestore").load(str(checkpoint)).select("key", "value").collect()
+    assert state and all(len(row.key) == 1 and "story" not in str(row) for row in state)
+    assert max(len(str(row)) for row in state) < 250
+
+
+def test_late_lines_are_judged_alike_across_a_stop_and_crashes(spark, tmp_path, set_conf):
+    set_conf(BATCH_BYTES, "1500")
+    query, draw = QUERIES["stream_late_lines"], random.Random(0)
+    delays = (draw.choice((0, 0, 0, 10, 30, 50, 60, 200)) for _ in range(80))
+    lines = [line(n, at(minutes=5 * n - d), subreddit="a", score=n) for n, d in enumerate(delays)]
+    for delivery in (lines[:37], lines[37:]):
+        data_dir = write_tables(tmp_path / "data", socket_lines=delivery)
+        crash_after_a_write(lambda: query(spark, data_dir, str(tmp_path / "work")))
+        result = query(spark, data_dir, str(tmp_path / "work"))
+    assert_as_defined(query, result, data_dir)
+    assert sum(row.post_count for row in result.collect()) == len(lines)
+
+    late = {row.line_id: lines[row.line_id]["value"] for row in result.dropna().collect()}
+    set_aside = Workspace(spark, str(tmp_path / "work")).table("late_lines").read()
+    assert len(late) > 10
+    assert_same_rows(set_aside.select("line_id", "value").collect(), late.items())
+
+
 def test_the_log_gets_one_whole_snapshot_per_trigger(spark, tmp_path):
     last, data_dir = run_with_a_stop_and_a_crash(spark, "stream_average_score", tmp_path)
     averages = select("SELECT subreddit, avg(score) FROM messages GROUP BY ALL", data_dir)
