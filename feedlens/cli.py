@@ -14,12 +14,18 @@ from feedlens.functions.times import HALF_HOUR
 from feedlens.plans.catalog import QUERIES
 from feedlens.plans.consumer.archiving import archive_topics, seed_archive
 from feedlens.plans.consumer.comparison import run_consumer
+from feedlens.plans.consumer.existing_database import (
+    continue_archives,
+    continue_core_table,
+    database_report,
+)
 from feedlens.plans.line_feed.delivery import CORE_TOPIC, run_line_feed
 from feedlens.plans.producer.publishing import publish_new_posts, publish_polls
 from feedlens.session import build_session
 from feedlens.sources.connections import Connections
+from feedlens.sources.dataset import stream_parquet
 from feedlens.sources.landing import land_listings, scan_listings, stream_listings
-from feedlens.sources.lines import is_socket, record_lines
+from feedlens.sources.lines import is_socket, record_lines, stream_lines
 from feedlens.sources.tables import Table
 from feedlens.streaming.windows import TimeWindows
 from feedlens.workspace import Workspace
@@ -53,9 +59,9 @@ def produce(args: Namespace, places: Connections) -> None:
     """Follow the landing zone and publish every routed post once, as first seen."""
     spark = places.spark
     routes = spark.read.schema(schemas.ROUTE).parquet(args.routes)
-    seen_ids = spark.createDataFrame([], schemas.SEEN_ID)
+    seen_ids = None
     if args.seen_ids:
-        seen_ids = spark.read.schema(schemas.SEEN_ID).parquet(args.seen_ids)
+        seen_ids = stream_parquet(spark, args.seen_ids, schemas.SEEN_ID, at_once=True)
     with Workspace(spark, args.work).streams(args.minutes) as streams:
         listings = stream_listings(spark, args.listings)
         publish_new_posts(streams, listings, routes, seen_ids, places.topics(args.topics))
@@ -63,9 +69,30 @@ def produce(args: Namespace, places: Connections) -> None:
 
 def archive(args: Namespace, places: Connections) -> None:
     """Follow topics and append each one's posts to its own table."""
-    archives = _archives(args, places)
-    with Workspace(places.spark, args.work).streams(args.minutes) as streams:
-        archive_topics(streams, places.topics(args.topics).subscribe(*archives), archives)
+    archives, work = _archives(args, places), Workspace(places.spark, args.work)
+    with work.streams(args.minutes) as streams:
+        archive_topics(streams, _subscription(args, places, work), archives)
+
+
+def append(args: Namespace, places: Connections) -> None:
+    """Stream topics, a line feed or both into the plain post tables of an existing database."""
+    if bool(args.topics) != bool(args.archive) or bool(args.source) != bool(args.core_table):
+        raise SystemExit("--topics goes with --archive, and --source with --core-table.")
+    if args.source and is_socket(args.source):
+        raise SystemExit("A socket cannot be resumed; record it with `lines` instead.")
+    work, database = Workspace(places.spark, args.work), places.database()
+    with work.streams(args.minutes) as streams:
+        if args.topics:
+            subscribed, tables = _subscription(args, places, work), dict(args.archive)
+            continue_archives(streams, subscribed, database, tables, work.path("written"))
+        if args.source:
+            feed = stream_lines(places.spark, args.source)
+            continue_core_table(streams, feed, database, args.core_table, work.path("written"))
+
+
+def report(args: Namespace, places: Connections) -> DataFrame:
+    """Give averages, core statistics and the newest log rows from plain database tables."""
+    return database_report(places.database(), args.post_table, args.core_table, args.log_table)
 
 
 def adopt(args: Namespace, places: Connections) -> None:
@@ -135,6 +162,13 @@ def _archives(args: Namespace, places: Connections) -> dict[str, Table]:
     return {topic: places.table(location) for topic, location in args.archive}
 
 
+def _subscription(args: Namespace, places: Connections, work: Workspace) -> DataFrame:
+    topics, names = places.topics(args.topics), dict(args.archive)
+    if args.start == "newest":
+        return topics.subscribe_at_newest(work.path("joined"), *names)
+    return topics.subscribe(*names)
+
+
 def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
@@ -155,21 +189,25 @@ _SETTINGS = {
         action="append", type=_topic_and_table, metavar="TOPIC=TABLE", help="once for each topic"
     ),
     "connections": dict(type=Path, help="TOML file with [database] and [kafka] options"),
+    "core-table": dict(help="plain database table of posts with four fields"),
     "data": dict(help="folder of tables called NAME.parquet"),
     "label": dict(help="name of this load; a second load of that name is not seen twice"),
     "lateness-minutes": dict(type=_minutes, help="close windows this long after their end"),
     "listings": dict(help="landing zone: JSON listings in one folder per day"),
     "log": dict(help="table of snapshots: a folder, or db:NAME"),
+    "log-table": dict(help="plain database table of snapshots"),
     "minutes": dict(type=_minutes, help="run this long, and not only over what has arrived"),
     "output": dict(help="new folder for the result, which is otherwise printed"),
     "plain-table": dict(help="name of the table in the database"),
     "polled": dict(help="Parquet table of listings"),
     "polls": dict(help="Parquet table of polls"),
+    "post-table": dict(action="append", default=[], help="once for each plain table of posts"),
     "routes": dict(help="Parquet table of subreddits and their topics"),
     "rows": dict(type=int, default=50, help="how many rows to print (default: %(default)s)"),
     "seen-ids": dict(help="Parquet table of post ids that were published earlier"),
     "source": dict(help="folder of text files, or socket://HOST:PORT"),
     "split-by": dict(help="integer column by which to read the table in parallel"),
+    "start": dict(choices=("oldest", "newest"), help="where a new job starts (default: oldest)"),
     "table": dict(help="a folder, or db:NAME"),
     "topic": dict(default=CORE_TOPIC, help="topic to publish to (default: %(default)s)"),
     "topics": dict(help="a folder, or kafka://HOST:PORT"),
@@ -183,7 +221,9 @@ _COMMANDS = (
     (land, ["polled", "listings"], []),
     (publish, ["listings", "polls", "routes", "topics"], ["label"]),
     (produce, ["listings", "routes", "topics", "work"], ["seen-ids", "minutes"]),
-    (archive, ["topics", "archive", "work"], ["minutes"]),
+    (archive, ["topics", "archive", "work"], ["start", "minutes"]),
+    (append, ["work"], ["topics", "archive", "start", "source", "core-table", "minutes"]),
+    (report, [], ["post-table", "core-table", "log-table", "output", "rows"]),
     (adopt, ["plain-table", "table"], ["split-by"]),
     (consume, ["topics", "archive", "log", "work"], ["minutes", "output", "rows"]),
     (

@@ -8,6 +8,7 @@ import pytest
 from feedlens.cli import main
 from feedlens.plans import consumer, maintenance, producer
 from feedlens.plans.catalog import QUERIES
+from feedlens.schemas import CORE_FIELDS, POST
 from feedlens.sources.database import Database
 from feedlens.sources.dataset import TOPICS, Dataset
 from feedlens.sources.tables import FileTable
@@ -99,6 +100,39 @@ def test_a_plain_table_is_adopted_as_an_archive(spark, run, odd_tables, tmp_path
     assert_same_rows(adopted.select(posts.columns).collect(), posts.collect())
 
 
+def test_plain_tables_are_continued_and_reported_on(spark, run, tmp_path, database):
+    old = spark.createDataFrame([("old", "a", 1, 0, 1e9, "then")], POST)
+    database.append(old.withColumnRenamed("ingest_time", "timestamp"), "posts")
+    database.append(old.select(*CORE_FIELDS), "core")
+    log = old.selectExpr("subreddit", "2e0 AS average_score", "timestamp_seconds(9) AS timestamp")
+    database.append(log, "snapshots")
+    topics = FileTopics(spark, f"{tmp_path}/topics")
+    connections = " --connections {tmp}/connections.toml"
+    (tmp_path / "feed").mkdir()
+    for score in (1000, 2, 6):
+        post = json.dumps(dict(subreddit="a", score=score, timestamp="now"))
+        topics.publish(spark.createDataFrame([("posts_1", post.encode())], ["topic", "value"]))
+        (tmp_path / "feed" / f"{score}.txt").write_text(post)
+        run(
+            "append --topics {tmp}/topics --archive posts_1=posts --start newest"
+            " --source {tmp}/feed --core-table core --work {tmp}/work" + connections
+        )
+    appended = [(None, "a", score, None, None, "now") for score in (2, 6)]
+    assert_same_rows(database.scan("posts").collect(), old.collect() + appended)
+
+    tables = " --post-table posts --core-table core --log-table snapshots"
+    run("report --output {tmp}/out" + tables + connections)
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/out").drop("snapshot_time").collect(),
+        [
+            ("average", "a", None, None, 3.0, None),
+            ("total", None, None, 4, None, 1000),
+            ("count", "a", 1, 4, None, None),
+            ("latest", "a", 1, None, 2.0, None),
+        ],
+    )
+
+
 @pytest.mark.parametrize("run_length", ["", "--minutes 0.03 --lateness-minutes 30"])
 def test_a_line_feed_is_delivered_and_checked(spark, run, tmp_path, run_length):
     posts = [json.dumps(dict(subreddit="a", score=score)) for score in (4, 4, -1)]
