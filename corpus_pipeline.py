@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from feedlens.llm.decontamination import find_benchmark_items
 from feedlens.llm.language import fit_language_model, identify_languages
 from feedlens.llm.line_dedup import remove_similar_lines
-from feedlens.llm.near_duplicates import near_duplicate_classes
+from feedlens.llm.near_duplicates import near_duplicate_classes, one_row_per_id
 from feedlens.llm.packing import pack_along_curve
 from feedlens.llm.queries import is_held_out, tokenizer_file
 from feedlens.llm.steps import store
 from feedlens.llm.tables import read_table
-from feedlens.operators.ranking import top_per_group
 
 # The share of a document's words that its main language must have.
 MIN_LANGUAGE_SCORE = 0.5
@@ -49,10 +48,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the document with the least id in each class. Rows without an id all stay."""
     copies = store(near_duplicate_classes(docs).where(~F.col("kept")).select("doc_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("doc"))
-    originals = rows.dropna(subset="doc_id").join(copies, "doc_id", "left_anti")
-    once = top_per_group(originals, ["doc_id"], [F.col("doc.text")], 1, rank_as=None)
-    return once.unionByName(rows.where(F.col("doc_id").isNull())).select("doc.*")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("doc"))
+    originals = one_row_per_id(rows.dropna(subset="doc_id").join(copies, "doc_id", "left_anti"))
+    return originals.select("doc.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
