@@ -164,7 +164,7 @@ def _token_sets(texts: DataFrame, rarity: np.ndarray, bounds: _Bounds) -> DataFr
 
 
 def _prefix_entries(sets: DataFrame, block_size: int) -> DataFrame:
-    """One row per line and prefix token, with its `block` among the `blocks` of the token's list."""
+    """One row per line and prefix token, with its `block` of the `blocks` in the token's list."""
     entries = sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
     blocks = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
     long_lists = store(entries.groupBy("token").agg(blocks).where(F.col("blocks") > 1))
@@ -192,7 +192,9 @@ def _with_earliest_candidates(entries: DataFrame, bounds: _Bounds) -> DataFrame:
             candidates = batch.select(_PLACE).to_struct_array().take(found)
             yield dict(zip(batch.schema.names, batch.take(rows).columns), candidate=candidates)
 
-    in_order = entries.repartition("token", "block").sortWithinPartitions("token", "block", "size")
+    # Spark sorts by a single number several times faster than by two columns.
+    block = F.xxhash64("token", "block")
+    in_order = entries.repartition(block).sortWithinPartitions(block)
     return map_batches(in_order, search, f"{_IN_BLOCK}, candidate struct<doc_id: long, line: long>")
 
 
@@ -215,11 +217,15 @@ def _whole_blocks(batches: Batches) -> Batches:
 def _passing_pairs(
     batch: pa.RecordBatch, bounds: _Bounds
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs that pass all filters, in blocks that are sorted by size."""
-    size, low, high = (batch[name].to_numpy().astype(np.int64) for name in ("size", "low", "high"))
-    # Where two lines first share a token, they can share no more than what each has left.
-    left = size - batch["position"].to_numpy()
+    """The row numbers of the pairs of one block that pass all filters."""
     block = np.cumsum(_opens_block(batch)) << 32
+    by_size = np.argsort(block | batch["size"].to_numpy())
+    size, position, low, high = (
+        batch[name].to_numpy()[by_size].astype(np.int64)
+        for name in ("size", "position", "low", "high")
+    )
+    # Where two lines first share a token, they can share no more than what each has left.
+    left = size - position
     shorter = np.flatnonzero(bounds.is_enough(left, size, size))
     longest = np.minimum(bounds.largest_match(size[shorter]), 2**32 - 1)
     rivals = np.searchsorted(block | size, block[shorter] | longest, "right") - shorter - 1
@@ -231,7 +237,7 @@ def _passing_pairs(
         # Each differing bit stands for at least one token that only one of the lines has.
         unshared = sum(np.bitwise_count((x[one] ^ x[other]).view(np.uint64)) for x in (low, high))
         fits = bounds.is_enough((size[one] + size[other] - unshared) // 2, size[one], size[other])
-        yield one[fits], other[fits]
+        yield by_size[one[fits]], by_size[other[fits]]
 
 
 def _other_candidates(entries: DataFrame, settled: DataFrame, bounds: _Bounds) -> DataFrame:
