@@ -1,20 +1,20 @@
 """Classes of near-duplicate documents by ProbMinHash, banding and exact verification.
 
-Documents whose signatures agree in a whole band share a *bucket*. The classes are those that
-verifying every pair of every bucket would give, but a bucket's pairs are never listed:
+Documents whose signatures agree in a whole band share a *bucket*. No link inside a bucket is lost,
+but a bucket's pairs are never listed:
 
 1. Documents with the same weighted shingles are reduced to one.
-2. Each member of a bucket is compared with one pivot, which settles a group of near copies.
-3. A bucket that still spans several classes loses the members that provably resemble no other
-   class, such as documents that merely quote one passage. The rest meet further pivots until the
-   bucket is one class or has no members left.
+2. Each member of a bucket is compared with one pivot, which settles most groups of near copies.
+3. The members of buckets that still span several classes are regrouped by their rarest shingles,
+   of which two similar documents must share one. That parts documents that merely quote the same
+   passage. Each group then meets more and more pivots, until it is one class or is used up.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm import arrays
@@ -28,8 +28,8 @@ from feedlens.operators.skew import look_up
 # Allows for rounding, so that a similarity of exactly the threshold counts.
 _TOLERANCE = 1e-9
 
-# Each further pass over the unsettled buckets takes this many times more pivots.
-_PIVOT_GROWTH = 8
+# Each pass over the unsettled groups takes this many times more pivots than the one before.
+_PIVOT_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -122,43 +122,43 @@ def _classes_of_originals(
     members = members.where(F.col("doc_id") != F.col("pivot"))
     links = store(_verified(members.select("doc_id", "pivot"), texts, resemblance))
     classes = link_classes(links).toDF("doc_id", "class_id")
-    members = _unsettled(members.select("doc_id", "bucket", F.lit(0.0).alias("excess")), classes)
-    if members.isEmpty():
+    labelled = _with_class(members.select("doc_id", "bucket"), classes)
+    mixed = labelled.groupBy("bucket").agg(_spans_classes()).where("mixed")
+    doubtful = store(look_up(labelled, mixed, ["bucket"]).select("doc_id").distinct())
+    if doubtful.isEmpty():
         return classes
 
-    slack = 1 / resemblance.threshold - 1 + _TOLERANCE
-    excesses = _excesses(members, texts, resemblance).where(F.col("excess") <= slack)
-    members = store(members.drop("excess").join(excesses, "doc_id"))
-    pivot_count = 1
-    while not members.isEmpty():
+    members, pivot_count = _by_rare_shingles(texts.join(doubtful, "doc_id"), resemblance), 1
+    while True:
+        members = store(_unsettled(_with_class(members, classes), resemblance))
+        (largest,) = members.agg(F.max("size")).first()
+        if largest is None:
+            return classes
         pivot_count *= _PIVOT_GROWTH
-        pivots = store(top_per_group(members, ["bucket"], ["excess", "doc_id"], pivot_count))
-        links = store(_verified(_pairs_with(pivots, members, slack), texts, resemblance))
+        pivots = store(_pivots(members, pivot_count))
+        links = store(_verified(_pairs_with(pivots, members, resemblance), texts, resemblance))
         if not links.isEmpty():
             classes = link_classes(links.union(classes)).toDF("doc_id", "class_id")
-        if pivots.where(F.col("rank_no") == pivot_count).isEmpty():
-            break
-        rest = members.join(pivots, ["bucket", "doc_id"], "left_anti")
-        members = _unsettled(rest.drop("class_id"), classes, slack)
-    return classes
-
-
-def _unsettled(members: DataFrame, classes: DataFrame, slack: float = 0.0) -> DataFrame:
-    """The members, with their `class_id`, that could still match another class in their bucket."""
-    labelled = members.join(classes, "doc_id", "left")
-    labelled = labelled.withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    buckets = labelled.groupBy("bucket").agg(
-        _spans_classes().alias("mixed"), F.min("excess").alias("least")
-    )
-    hopeful = F.col("excess") + F.col("least") <= slack
-    mixed = look_up(labelled, buckets.where("mixed"), ["bucket"])
-    return store(mixed.where(hopeful).select(labelled.columns))
+        if largest <= pivot_count:
+            return classes
+        rest = members.join(pivots, ["shingle", "doc_id"], "left_anti")
+        members = rest.drop("class_id", "size")
+
+
+def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    labelled = rows.join(classes, "doc_id", "left")
+    return labelled.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
+def _spans_classes() -> Column:
+    return (F.min("class_id") < F.max("class_id")).alias("mixed")
 
 
-def _excesses(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Per document, the weight of shingles that no other class has over that of its other ones.
+def _by_rare_shingles(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """One row per document and `shingle` that can be the rarest one it shares with a near copy.
 
-    Documents of two classes with the excesses a and b are at most `1 / (1 + a + b)` similar.
+    The `tail` is what the document could then share: the `count` of its shingles from this one on,
+    and their `surplus` of weight over 1 each. It also holds the weight of all, the `total`.
     """
 
     def shingles_of(batches: Batches) -> Iterator[Columns]:
@@ -166,32 +166,64 @@ def _excesses(members: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
         for batch in chunks(batches, "text"):
             words = split_words(batch["text"], alphabet)
             sets = weighted_shingles(words, resemblance.shingle_words)
-            doc = arrays.owners(np.diff(sets.offsets))
-            ids = {name: batch[name].take(doc) for name in ("doc_id", "class_id")}
-            yield {**ids, "shingle": sets.elements, "weight": sets.weights}
-
-    docs = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
-    schema = "doc_id long, class_id long, shingle long, weight double"
-    shingles = store(map_batches(docs, shingles_of, schema))
-    spread = shingles.groupBy("shingle").agg(_spans_classes().alias("common"))
-    common = F.sum(F.when(F.col("common"), F.col("weight")))
-    return (
-        look_up(shingles, spread.where("common"), ["shingle"], "left")
-        .groupBy("doc_id")
-        .agg((F.sum("weight") / common - 1).alias("excess"))
+            doc_ids = batch["doc_id"].take(arrays.owners(np.diff(sets.offsets)))
+            yield {"doc_id": doc_ids, "shingle": sets.elements, "weight": sets.weights}
+
+    shingles = store(map_batches(texts, shingles_of, "doc_id long, shingle long, weight double"))
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc_nulls_last("docs"), "shingle")
+    tail = F.struct(
+        F.count("*").over(commonest_first).alias("count"),
+        F.sum(F.col("weight") - 1).over(commonest_first).alias("surplus"),
+        F.sum("weight").over(Window.partitionBy("doc_id")).alias("total"),
+    )
+    share = (F.col("tail.count") + F.col("tail.surplus")) / F.col("tail.total")
+    return store(
+        look_up(shingles, spread, ["shingle"], "left")
+        .withColumn("tail", tail)
+        .where(F.col("docs").isNotNull() & (share >= resemblance.threshold - _TOLERANCE))
+        .select("doc_id", "shingle", "tail")
     )
 
 
-def _spans_classes() -> Column:
-    return F.min("class_id") < F.max("class_id")
+def _may_match(one: Column, other: Column, resemblance: Resemblance) -> Column:
+    """Whether two tails allow a match.
+
+    Documents that share the parts a and b of their weights are at most 1 / (1/a + 1/b - 1) similar.
+    """
+    shared = F.least(one["count"], other["count"])
+    a, b = (F.least((shared + tail.surplus) / tail.total, F.lit(1.0)) for tail in (one, other))
+    return 1 / (1 / a + 1 / b - 1) >= resemblance.threshold - _TOLERANCE
+
+
+def _unsettled(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members that could still match another class in their group, with the group's `size`."""
+    best_tail = F.struct(
+        F.max("tail.count").alias("count"),
+        F.max("tail.surplus").alias("surplus"),
+        F.min("tail.total").alias("total"),
+    )
+    groups = members.groupBy("shingle").agg(
+        _spans_classes(), best_tail.alias("best_tail"), F.count("*").alias("size")
+    )
+    hopeful = _may_match(F.col("tail"), F.col("best_tail"), resemblance)
+    mixed = look_up(members, groups.where("mixed"), ["shingle"])
+    return mixed.where(hopeful).select(*members.columns, "size")
+
+
+def _pivots(members: DataFrame, count: int) -> DataFrame:
+    """All members of a group of up to `count`; else the most promising of `count` random lots."""
+    lot = F.when(F.col("size") > count, F.pmod(F.hash("doc_id"), count)).otherwise(F.col("doc_id"))
+    promise = F.struct(F.col("tail.count") / F.col("tail.total"), "doc_id")
+    best = F.max_by(F.struct("doc_id", "class_id", "tail"), promise).alias("best")
+    return members.groupBy("shingle", lot).agg(best).select("shingle", "best.*")
 
 
-def _pairs_with(pivots: DataFrame, members: DataFrame, slack: float) -> DataFrame:
-    pivots = pivots.select("bucket", F.struct("doc_id", "class_id", "excess").alias("pivot"))
-    apart = F.col("class_id") != F.col("pivot.class_id")
-    hopeful = F.col("excess") + F.col("pivot.excess") <= slack
-    pairs = members.join(pivots, "bucket").where(apart & hopeful)
-    return pairs.select("doc_id", F.col("pivot.doc_id").alias("pivot"))
+def _pairs_with(pivots: DataFrame, members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    pairs = members.join(pivots.toDF("shingle", "pivot", "pivot_class", "pivot_tail"), "shingle")
+    apart = F.col("class_id") != F.col("pivot_class")
+    hopeful = _may_match(F.col("tail"), F.col("pivot_tail"), resemblance)
+    return pairs.where(apart & hopeful).select("doc_id", "pivot")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
