@@ -83,6 +83,16 @@ def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def with_their_lines(items: DataFrame, least_words: int = 8) -> DataFrame:
+    """The texts of the items, and each of their lines that is long enough to give an item away.
+
+    Search for these where lines may have been cut out of documents. A hash is their `item_id`.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda line: F.size(_words(line)) >= least_words)
+    parts = items.select(F.explode(F.array_append(lines, F.col("text"))).alias("text"))
+    return parts.select(F.xxhash64("text").alias("item_id"), "text")
+
+
 def window_width(item_size: int, threshold: float, miss_rate: float) -> int:
     """The widest window, in shingles, that finds items with at least `item_size` shingles.
 
@@ -93,6 +103,10 @@ def window_width(item_size: int, threshold: float, miss_rate: float) -> int:
     return max(min(floor(1 / (1 - miss_rate ** (1 / shared))), (shared + 1) // 2), 1)
 
 
+def _words(text: Column | str) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+
+
 def _joined(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
@@ -104,8 +118,7 @@ def _with_shingles(texts: DataFrame, width: int, shingle: Callable[..., Column])
     runs = F.transform(
         F.sequence(F.lit(0), count - 1), lambda at: shingle(*(words[at + n] for n in range(width)))
     )
-    split = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
-    return texts.withColumn("words", split).withColumn("shingles", F.when(count > 0, runs))
+    return texts.withColumn("words", _words("text")).withColumn("shingles", F.when(count > 0, runs))
 
 
 def _item_shingles(items: DataFrame, width: int) -> DataFrame:

@@ -108,3 +108,17 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that each document states."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+QUERIES = (
+    find_near_duplicates,
+    classify_toxicity,
+    deduplicate_lines,
+    filter_page_urls,
+    pack_documents,
+    predict_languages,
+    find_contamination,
+    shard_documents,
+    score_quality,
+    detect_licenses,
+)

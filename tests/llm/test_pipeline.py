@@ -16,7 +16,8 @@ from tests.llm.test_language import SYLLABLES, speak
 
 DRAW = random.Random(0)
 CLEAN = {n: (speak(lang, 150, DRAW), lang) for n, lang in enumerate([*SYLLABLES] * 30)}
-ITEM, FRESH = speak("north", 20, DRAW), speak("north", 40, DRAW)
+ITEM = "\n".join(speak("north", count, DRAW) for count in (10, 30, 3))
+FRESH = speak("north", 40, DRAW)
 PLANTED = {
     100: "12 34 !",
     101: " ".join(speak(lang, 30, DRAW) for lang in SYLLABLES),
@@ -24,6 +25,7 @@ PLANTED = {
     103: f"{CLEAN[3][0]}\n{FRESH}",
     104: CLEAN[1][0].replace(" da ", "\nda ", 20),
     105: f"{speak('north', 50, DRAW)} {ITEM} {speak('north', 50, DRAW)}",
+    106: f"{speak('north', 50, DRAW)} {ITEM} {speak('north', 50, DRAW)}",
 }
 
 
@@ -43,7 +45,7 @@ def test_each_stage_removes_what_it_is_for(spark, tables):
         given, docs = docs, store(stage(spark, docs, tables))
         assert docs.dtypes == given.dtypes
         dropped.append({row.doc_id for row in given.join(docs, "doc_id", "left_anti").collect()})
-    assert dropped == [{100, 101}, {102}, {104}, {105}]
+    assert dropped == [{100, 101}, {102}, {104}, {105, 106}]
     assert docs.where("doc_id = 103").first() == (103, FRESH, None, "made up", len(FRESH))
 
 

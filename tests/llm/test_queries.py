@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.llm import queries, steps, toxicity
+from feedlens.llm.__main__ import main
 from feedlens.llm.tables import read_table
 
 
@@ -50,6 +51,11 @@ def test_shards_carry_the_checksums_of_their_texts(spark, stored_tables):
     }
 
 
+def test_the_command_line_stores_a_result(spark, stored_tables, tmp_path):
+    main(["detect_licenses", "--data", stored_tables, "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").where("category != 'none'").count() > 0
+
+
 @pytest.mark.parametrize(
     "query, table",
     [
