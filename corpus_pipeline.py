@@ -8,7 +8,7 @@ empty table passes through every stage as an empty table.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.decontamination import find_benchmark_items
+from feedlens.llm.decontamination import find_benchmark_items, with_their_lines
 from feedlens.llm.language import fit_language_model, identify_languages
 from feedlens.llm.line_dedup import remove_similar_lines
 from feedlens.llm.near_duplicates import near_duplicate_classes, one_row_per_id
@@ -54,8 +54,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the stored benchmark. Null texts stay."""
-    items = read_table(spark, sf_dir, "benchmark")
+    """Drop the documents that contain an item of the stored benchmark. Null texts stay.
+
+    An item's longer lines count too, since its other lines may have been removed as repeats.
+    """
+    items = with_their_lines(read_table(spark, sf_dir, "benchmark"))
     return _without(docs, find_benchmark_items(_by_content(docs), items))
 
 
