@@ -48,14 +48,14 @@ def first_arrivals(
     """The first row of each `key` by `order`, and every row whose key is null.
 
     `order` must tell apart the rows with a null key. The keys in the one-column stream `known`
-    count as seen from the batch in which they come. The state is a time per key, and never expires.
+    count as seen from the batch in which they come. The state, two times per key, never expires.
     """
-    now = F.current_timestamp()
     rows = stream.select(key.alias("key"), F.struct(*stream.columns).alias("row"))
-    keys = rows.select("key", now.alias("trigger")).dropna()
+    keys = rows.select("key", F.current_timestamp().alias("trigger")).dropna()
     if known is not None:
         keys = keys.union(known.withColumn("trigger", F.timestamp_seconds(F.lit(0))))
-    answers = keys.groupBy("key").agg((F.min("trigger") < now).alias("is_known")).where("is_known")
+    is_known = (F.min("trigger") < F.max("trigger")).alias("is_known")
+    answers = keys.groupBy("key").agg(is_known).where("is_known")
 
     def pick(both: DataFrame) -> DataFrame:
         place = F.when(F.col("row").isNotNull(), F.struct(*(f"row.{name}" for name in order)))
