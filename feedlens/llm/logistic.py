@@ -1,15 +1,16 @@
 """Logistic regression on sparse word features and a few dense inputs."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-# A word takes part in a model if its log odds ratio is this many standard errors above 0.
-_SIGNIFICANCE = 3.0
-_MOST_WORDS = 1024
+# A word takes part in a model if positive rows have it this many times more often than negative
+# ones, and if that is so many standard errors from chance.
+_LEAST_RATIO = 3.0
+_SIGNIFICANCE = 2.5
 
-_PENALTY = 1.0
-_MOST_STEPS = 100
+_PENALTY = 0.1
+_MOST_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -22,17 +23,42 @@ class SparseRows:
     row_count: int
     width: int
 
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        products = vector[self.columns] * self.values
+        return np.bincount(self.rows, products, self.row_count).astype(float)
+
+    @property
+    def transposed(self) -> "SparseRows":
+        return SparseRows(self.columns, self.rows, self.values, self.width, self.row_count)
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    word_weights: np.ndarray
-    dense_weights: np.ndarray
-    bias: float
+    """`weights` for the chosen `words` times their `scales`, for the dense inputs, and the bias."""
+
+    words: np.ndarray
+    scales: np.ndarray
+    weights: np.ndarray
+
+    @property
+    def dense_weights(self) -> np.ndarray:
+        return self.weights[len(self.words) : -1]
 
     def probabilities(self, words: SparseRows, dense: np.ndarray) -> np.ndarray:
-        products = self.word_weights[words.columns] * words.values
-        scores = np.bincount(words.rows, products, words.row_count)
-        return sigmoid(scores + dense @ self.dense_weights + self.bias)
+        return sigmoid(self.inputs(words, dense) @ self.weights)
+
+    def inputs(self, words: SparseRows, dense: np.ndarray) -> SparseRows:
+        used = np.flatnonzero(np.isin(words.columns, self.words, kind="table"))
+        places = np.searchsorted(self.words, words.columns[used])
+        dense = np.column_stack([dense, np.ones(len(dense))])
+        rows, columns = np.indices(dense.shape).reshape(2, -1)
+        return SparseRows(
+            np.append(words.rows[used], rows),
+            np.append(places, columns + len(self.words)),
+            np.append(words.values[used] * self.scales[places], dense),
+            len(dense),
+            len(self.words) + dense.shape[1],
+        )
 
 
 def sigmoid(scores: np.ndarray) -> np.ndarray:
@@ -44,55 +70,50 @@ def fit_logistic(
 ) -> LinearModel:
     """Fit on the rows that are marked `positive` or `negative`; the others play no role.
 
-    Words are scaled by their log odds ratio (Wang and Manning, 2012), which lets a handful of
-    examples make a rare but telling word decisive.
+    Words are scaled by the logarithm of their ratio (Wang and Manning, 2012), which lets a handful
+    of examples make a rare but telling word decisive.
     """
-    chosen, ratios = _telling_words(words, positive, negative)
-    place = np.full(words.width, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
-    used = np.flatnonzero(place[words.columns] >= 0)
-    inputs = np.zeros((words.row_count, len(chosen)), np.float32)
-    inputs[words.rows[used], place[words.columns[used]]] = words.values[used]
-    known = positive | negative
-    weights = _newton(np.hstack([inputs[known] * ratios, dense[known]]), positive[known])
-    word_weights = np.zeros(words.width, np.float32)
-    word_weights[chosen] = weights[: len(chosen)] * ratios
-    return LinearModel(word_weights, weights[len(chosen) : -1], float(weights[-1]))
-
-
-def _telling_words(
-    words: SparseRows, positive: np.ndarray, negative: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The columns that positive rows fill significantly more often, and their log odds ratios."""
-    cells = []
-    for side in (positive, negative):
-        filled = np.bincount(words.columns[side[words.rows]], minlength=words.width)
-        cells += [filled + 0.5, side.sum() - filled + 0.5]
-    ratios = np.log(cells[0] * cells[3] / (cells[1] * cells[2]))
-    evidence = ratios / np.sqrt(sum(1 / cell for cell in cells))
-    significant = np.flatnonzero((evidence >= _SIGNIFICANCE) & (cells[0] > 1))
-    chosen = significant[np.argsort(-evidence[significant], kind="stable")[:_MOST_WORDS]]
-    return chosen, ratios[chosen]
-
-
-def _newton(inputs: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Minimise the log loss with a ridge penalty. The last weight is the hardly penalised bias."""
-    inputs = np.column_stack([inputs, np.ones(len(inputs))])
-    penalties = np.append(np.full(inputs.shape[1] - 1, _PENALTY), 0.01)
+    in_positive, in_negative = (
+        np.bincount(words.columns[side[words.rows]], minlength=words.width)
+        for side in (positive, negative)
+    )
+    seen = np.flatnonzero(in_positive > 1)
+    hits, misses = in_positive[seen] + 0.5, in_negative[seen] + 0.5
+    ratios = np.log(hits / misses * (negative.sum() + 1) / (positive.sum() + 1))
+    least = np.maximum(np.log(_LEAST_RATIO), _SIGNIFICANCE * np.sqrt(1 / hits + 1 / misses))
+    model = LinearModel(seen[ratios >= least], ratios[ratios >= least], np.empty(0))
+    weights = _minimise_log_loss(model.inputs(words, dense), positive, positive | negative)
+    return replace(model, weights=weights)
+
+
+def _minimise_log_loss(inputs: SparseRows, truth: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Newton's method with a ridge penalty, over the rows that `counts` marks."""
 
     def loss(weights: np.ndarray) -> float:
         scores = inputs @ weights
-        return np.sum(np.logaddexp(0, scores) - truth * scores) + penalties @ weights**2 / 2
+        losses = np.logaddexp(0, scores) - truth * scores
+        return counts @ losses + _PENALTY * weights @ weights / 2
 
-    weights = np.zeros(inputs.shape[1])
+    weights = np.zeros(inputs.width)
     for _ in range(_MOST_STEPS):
         chances = sigmoid(inputs @ weights)
-        gradient = inputs.T @ (chances - truth) + penalties * weights
-        curvature = (inputs.T * (chances * (1 - chances))) @ inputs + np.diag(penalties)
-        step = np.linalg.solve(curvature, gradient)
-        if gradient @ step < 1e-6:
+        gradient = inputs.transposed @ (counts * (chances - truth)) + _PENALTY * weights
+        step = _newton_step(inputs, counts * chances * (1 - chances), gradient)
+        if gradient @ step < 1e-4:
             return weights
-        while loss(weights - step) > loss(weights):
+        before = loss(weights)
+        while loss(weights - step) > before:
             step /= 2
         weights = weights - step
     raise ArithmeticError(f"Logistic regression has not converged in {_MOST_STEPS} steps.")
+
+
+def _newton_step(inputs: SparseRows, curvatures: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Divide the gradient by the Hessian, roughly, by conjugate gradients."""
+    step, residual, direction = np.zeros_like(gradient), gradient, gradient
+    while (left := residual @ residual) > 0.01 * (gradient @ gradient):
+        bent = inputs.transposed @ (curvatures * (inputs @ direction)) + _PENALTY * direction
+        length = left / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        direction = residual + (residual @ residual) / left * direction
+    return step

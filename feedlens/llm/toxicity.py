@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlens.llm import arrays
 from feedlens.llm.logistic import LinearModel, SparseRows, fit_logistic
 from feedlens.llm.steps import Batches, Columns, chunks, ids_and_texts, map_batches, text_of
-from feedlens.llm.words import Words, hash_lists, split_words, word_alphabet
+from feedlens.llm.words import Words, split_words, word_alphabet
 
 # Common English words that show of which kind a text is, once it is known to be toxic.
 CATEGORY_WORDS = {
@@ -26,11 +26,14 @@ CATEGORY_WORDS = {
     "threat": ("kill", "murder", "stab", "shoot", "strangle", "hurt"),
 }
 
-_SLOT_BITS = 18
-_STEM_LETTERS = 5
+_SLOT_BITS = 20
 
-# A word counts in full if it occurs once in this many words. In a long text, one slip is nothing.
-_FULL_RATE_WORDS = 300
+# Words that start alike often mean alike, so a word's first letters are features too.
+_STEM_LETTERS = (3, 4, 5, 6)
+
+# A feature counts in full if it occurs once, and once more in every so many words. So one slip
+# in a long text counts for next to nothing.
+_FULL_RATE_WORDS = 80
 
 _BROADCAST_ROWS = 1_000_000
 
@@ -114,11 +117,10 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], folds: int = 4) ->
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, the verdict `toxic`, its `score` and the `categories`.
+    """One row per row of `docs`: `doc_id`, the verdict `toxic`, and the chain's probabilities.
 
-    `categories` maps every category of the chain to its probability. The last one is the score, and
-    the text is toxic if that is above `threshold`. A text that is null or has no words has the
-    probability 0 in all.
+    That of the last category is the `score`, and the text is toxic if this is above `threshold`.
+    The others are called `<category>_score`. A text that is null or has no words gets 0 in all.
     """
     names = list(chain.models)
 
@@ -135,21 +137,23 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0
         "doc_id",
         (last > threshold).alias("toxic"),
         last.alias("score"),
-        F.map_from_arrays(F.lit(names), "chances").alias("categories"),
+        *(F.col("chances")[place].alias(f"{name}_score") for place, name in enumerate(names[:-1])),
     )
 
 
 def _word_features(words: Words) -> SparseRows:
-    """Each text's hashed words, and the stems of its longer words, valued by their rate up to 1."""
-    long = np.flatnonzero(words.lengths > _STEM_LETTERS)
-    stem_lengths = np.full(len(long), _STEM_LETTERS)
-    stems = words.letters[arrays.spans(arrays.offsets_of(words.lengths)[long], stem_lengths)]
-    hashes = np.concatenate([words.hashes(), hash_lists(stems, stem_lengths)])
-    text = arrays.owners(words.counts)
-    keys = np.concatenate([text, text[long]]) << _SLOT_BITS | arrays.slots(hashes, _SLOT_BITS)
-    keys, repeats = np.unique(keys, return_counts=True)
+    """Each text's hashed words and stems, valued by their rate up to 1."""
+    starts = arrays.offsets_of(words.lengths)[:-1]
+    text = arrays.owners(words.counts) << _SLOT_BITS
+    keys, stems = [text | arrays.slots(words.hashes(), _SLOT_BITS)], np.uint64(0)
+    for size in range(1, max(_STEM_LETTERS) + 1):
+        stems = arrays.mix(stems + words.letters.take(starts + size - 1, mode="clip"))
+        if size in _STEM_LETTERS:
+            keys.append((text | arrays.slots(stems, _SLOT_BITS))[words.lengths > size])
+    keys, repeats = np.unique(np.concatenate(keys), return_counts=True)
     rows, columns = (part.astype(np.int32) for part in np.divmod(keys, 2**_SLOT_BITS))
-    values = np.minimum(repeats * _FULL_RATE_WORDS / words.counts[rows], 1).astype(np.float32)
+    rates = repeats / (1 + words.counts[rows] / _FULL_RATE_WORDS)
+    values = np.minimum(rates, 1).astype(np.float32)
     return SparseRows(rows, columns, values, len(words.counts), 2**_SLOT_BITS)
 
 

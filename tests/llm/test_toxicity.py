@@ -40,8 +40,8 @@ def test_held_out_texts_get_their_categories(spark, chain):
     texts, labels = corpus(5000, 300)
     found = score_toxicity(documents(spark, texts), chain).collect()
     for row, truth in zip(found, labels, strict=True):
-        assert (row.doc_id, *(row.categories[name] > 0.5 for name in CHAIN)) == truth
-        assert (row.score, row.toxic) == (row.categories["toxic"], truth[-1])
+        assert (row.doc_id, row.mocking_score > 0.5, row.menacing_score > 0.5, row.toxic) == truth
+        assert row.toxic == (row.score > 0.5)
 
 
 def test_later_models_lean_on_earlier_categories(chain):
