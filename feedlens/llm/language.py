@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from feedlens.llm import arrays, crf
 from feedlens.llm.steps import Batches, Columns, chunks, ids_and_texts, map_batches, text_of
 from feedlens.llm.words import Words, split_words, word_alphabet
-from feedlens.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
@@ -82,9 +81,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of a bounded sample. `doc_id` only decides who is drawn.
 
-    Of each language, `docs_per_language` documents are cut into short passages, and of those
-    `passages_per_language` reach the application. Rows with a null text or language are skipped.
-    With nothing to learn from, the model has no languages.
+    Of each language, about `docs_per_language` documents are cut into short passages, and at most
+    `passages_per_language` of those reach the application. Rows with a null text or language are
+    skipped. With nothing to learn from, the model has no languages.
     """
     passages = _sample_passages(labelled, docs_per_language, passages_per_language)
     languages, labels = np.unique(passages["lang"].to_pylist(), return_inverse=True)
@@ -109,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(batches: Batches) -> Iterator[Columns]:
         alphabet = word_alphabet(digits=False) * bool(model.languages)
-        for batch in chunks(batches, "text", size=2**20):
+        for batch in chunks(batches, "text", size=2**19):
             words = split_words(batch["text"], alphabet)
             # `und` is a last label that no word has, and that wins only where there are no words.
             chances = np.pad(model.probabilities(words), [(0, 0), (0, 1)])
@@ -174,12 +173,10 @@ def _sample_passages(labelled: DataFrame, doc_count: int, passage_count: int) ->
     """Rows of `lang` and `passage`, in a random order that depends only on the rows given."""
     rows = labelled.select("lang", text_of(), F.xxhash64("doc_id").alias("draw"))
     rows = rows.where(F.col("lang").isNotNull())
-    # Finding each language's last winning draw first spares moving any text for it.
-    winners = top_per_group(rows.drop("text"), ["lang"], ["draw"], doc_count)
-    limits = winners.groupBy("lang").agg(F.max("draw").alias("last_draw")).collect()
-    pairs = [part for lang, last in limits for part in (F.lit(lang), F.lit(last).cast("long"))]
-    last_draw = F.create_map(*pairs).cast("map<string,long>")[F.col("lang")]
-    drawn = rows.where(F.col("draw") <= last_draw)
+    counts = rows.groupBy("lang").count().collect()
+    shares = F.create_map(*(F.lit(part) for lang, n in counts for part in (lang, doc_count / n)))
+    chance = F.shiftrightunsigned("draw", 11) / 2.0**53
+    drawn = rows.where(chance < shares.cast("map<string,double>")[F.col("lang")])
 
     words = F.array_remove(F.split("text", r"\P{L}+"), "")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(_PASSAGE_WORDS))
@@ -191,6 +188,8 @@ def _sample_passages(labelled: DataFrame, doc_count: int, passage_count: int) ->
         .select("lang", draw.alias("draw"), passage.alias("passage"))
         .where(F.length("passage").between(1, _PASSAGE_LETTERS))
     )
-    order = ["draw", "passage", "lang"]
-    sample = top_per_group(passages, ["lang"], order, passage_count, rank_as=None).toArrow()
-    return sample.sort_by([(name, "ascending") for name in order])
+    # A language has as many seats as it may send passages, and the least draw wins each.
+    seat = F.pmod(F.xxhash64("draw"), passage_count)
+    winners = passages.groupBy("lang", seat).agg(F.min(F.struct("draw", "passage")).alias("won"))
+    sample = winners.select("won.*", "lang").toArrow()
+    return sample.sort_by([(name, "ascending") for name in sample.column_names])
