@@ -46,10 +46,12 @@ def spans(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each list, 0 for an empty one. Booleans are counted, and hashes wrap around."""
-    dtype = np.int64 if values.dtype == bool else values.dtype
-    totals = np.zeros((len(offsets) - 1, *values.shape[1:]), dtype)
+    if values.dtype.kind != "f":
+        return np.diff(np.cumulative_sum(values, include_initial=True)[offsets])
+    # The rounding of a running sum would make each result depend on the lists before it.
+    totals = np.zeros((len(offsets) - 1, *values.shape[1:]), values.dtype)
     filled = np.flatnonzero(np.diff(offsets))
-    totals[filled] = np.add.reduceat(values, offsets[filled], dtype=dtype)
+    totals[filled] = np.add.reduceat(values, offsets[filled])
     return totals
 
 

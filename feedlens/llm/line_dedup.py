@@ -39,14 +39,20 @@ from feedlens.operators.ranking import top_per_group
 _PLACE = ["doc_id", "line"]
 _DIGEST_BITS = 32
 
-_ENTRY = "doc_id long, line long, size int, low long, high long, token long, position int"
-_IN_BLOCK = f"{_ENTRY}, block int, blocks int"
+# A line in the list of one of its prefix tokens. `low` and `high` are the halves of its bitmap.
+_LINE_FIELDS = {"doc_id": "i8", "line": "i8", "size": "i4", "low": "i8", "high": "i8"}
+_ENTRY = np.dtype([*_LINE_FIELDS.items(), ("token", "i8"), ("position", "i4")])
+_INVOLVED = (
+    "doc_id long, line long, size int, low long, high long, token long, position int, "
+    "block long, blocks long, candidate struct<doc_id: long, line: long>"
+)
 
 # Tokens sort by 8 bits of rarity and then 40 bits of their hash.
 _HASH_BITS = 40
 _TOKEN_BITS = 48
 
-_PAIRS_AT_ONCE = 2**17
+_ENTRIES_PER_BUNDLE = 2**15
+_PAIRS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -88,7 +94,7 @@ def remove_similar_lines(
     texts = ids_and_texts(docs).dropna().withColumn("digest", _digest(F.col("text")))
     lines = _token_sets(texts, _rarity(texts, counter_bits), bounds)
     firsts = store(top_per_group(lines, ["set"], _PLACE, 1, rank_as=None).drop("set"))
-    entries = store(_with_earliest_candidates(_prefix_entries(firsts, block_size), bounds))
+    entries = store(_involved(firsts, _splits(firsts, block_size, counter_bits), bounds))
     words = store(_words_of(texts, entries))
 
     earliest = entries.dropna().groupBy(_PLACE).agg(F.min("candidate").alias("candidate"))
@@ -163,66 +169,92 @@ def _token_sets(texts: DataFrame, rarity: np.ndarray, bounds: _Bounds) -> DataFr
     return map_batches(texts, describe, schema).withColumn("set", identity)
 
 
-def _prefix_entries(sets: DataFrame, block_size: int) -> DataFrame:
-    """One row per line and prefix token, with its `block` of the `blocks` in the token's list."""
-    entries = sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-    blocks = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
-    long_lists = store(entries.groupBy("token").agg(blocks).where(F.col("blocks") > 1))
-    split = entries.join(long_lists, "token", "left").fillna(1, "blocks")
-    return split.withColumn("block", F.pmod(F.hash(*_PLACE), F.col("blocks")))
-
-
-def _with_earliest_candidates(entries: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The entries that may take part in a match, with the earliest `candidate` in their block."""
-
-    def search(batches: Batches) -> Iterator[Columns]:
-        for batch in _whole_blocks(batches):
-            doc_ids, lines = (batch[name].to_numpy() for name in _PLACE)
-            involved = batch["blocks"].to_numpy() > 1
-            # A line is its own earliest candidate until a better one is found.
-            by_age = np.lexsort((lines, doc_ids))
-            age = np.argsort(by_age)
-            earliest = age.copy()
-            for one, other in _passing_pairs(batch, bounds):
-                involved[one] = involved[other] = True
-                np.minimum.at(earliest, one, age[other])
-                np.minimum.at(earliest, other, age[one])
-            rows = np.flatnonzero(involved)
-            found = pa.array(by_age[earliest[rows]], mask=earliest[rows] == age[rows])
-            candidates = batch.select(_PLACE).to_struct_array().take(found)
-            yield dict(zip(batch.schema.names, batch.take(rows).columns), candidate=candidates)
-
-    # Spark sorts by a single number several times faster than by two columns.
-    block = F.xxhash64("token", "block")
-    in_order = entries.repartition(block).sortWithinPartitions(block)
-    return map_batches(in_order, search, f"{_IN_BLOCK}, candidate struct<doc_id: long, line: long>")
-
-
-def _opens_block(batch: pa.RecordBatch) -> np.ndarray:
-    return arrays.opens_run(batch["token"].to_numpy(), batch["block"].to_numpy())
-
-
-def _whole_blocks(batches: Batches) -> Batches:
-    """Cut sorted batches anew, so that no block lies in two of them."""
-    unfinished = []
-    for batch in batches:
-        batch = pa.concat_batches([*unfinished, batch])
-        last = np.flatnonzero(_opens_block(batch))[-1]
-        unfinished = [batch[last:]]
-        if last:
-            yield batch[:last]
-    yield from unfinished
+def _splits(sets: DataFrame, block_size: int, bits: int) -> np.ndarray:
+    """By a token's lowest `bits`, a number of blocks among which its list fits."""
+    slot, needed = F.col("token") % 2**bits, F.ceil(F.col("count") / block_size)
+    lists = sets.select(F.explode("prefix").alias("token")).groupBy("token").count()
+    long_lists = lists.where(needed > 1).groupBy(slot).agg(F.max(needed)).toArrow()
+    splits = np.ones(2**bits, np.int32)
+    splits[long_lists[0].to_numpy()] = long_lists[1].to_numpy()
+    return splits.astype(np.min_scalar_type(splits.max()))
+
+
+def _involved(sets: DataFrame, splits: np.ndarray, bounds: _Bounds) -> DataFrame:
+    """The entries that may take part in a match, with the earliest `candidate` in their `block`.
+
+    Entries are many and small. They are shuffled in binary *bundles* of whole blocks, which have
+    about the same size whatever the corpus and cost a fraction of what a row per entry would.
+    """
+    shared_splits = sets.sparkSession.sparkContext.broadcast(splits)
+    (entry_count,) = sets.agg(F.sum(F.col("size") * (1 - bounds.shared / bounds.total) + 1)).first()
+    bundle_count = int(entry_count or 0) // _ENTRIES_PER_BUNDLE + 1
+
+    def locate(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each entry's block, the number of blocks in its list, and a hash of list and block."""
+        table = shared_splits.value
+        blocks = table[entries["token"] & (len(table) - 1)].astype(np.int64)
+        block = arrays.slots(arrays.mix(entries["doc_id"] ^ entries["line"]), 30) * blocks >> 30
+        return block, blocks, arrays.mix(entries["token"] ^ arrays.mix(block).view(np.int64))
+
+    def pack(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            entries = _entries_of(batch)
+            bundle = locate(entries)[2] % bundle_count
+            order = np.argsort(bundle)
+            starts = np.flatnonzero(arrays.opens_run(bundle[order]))
+            packed = arrays.as_binaries(entries.take(order), np.append(starts, len(order)))
+            yield {"bundle": bundle[order[starts]], "entries": packed}
+
+    def search(bundle: pa.Table) -> pa.Table:
+        entries, _ = arrays.from_binaries(bundle["entries"].combine_chunks(), _ENTRY)
+        block, blocks, identity = locate(entries)
+        involved, earliest = _earliest_candidates(entries, identity, bounds)
+        rows = np.flatnonzero(involved | (blocks > 1))
+        places = pa.record_batch({name: entries[name] for name in _PLACE}).to_struct_array()
+        candidates = places.take(pa.array(earliest[rows], mask=earliest[rows] == rows))
+        added = {"block": block[rows], "blocks": blocks[rows], "candidate": candidates}
+        return pa.table({name: entries[name][rows] for name in _ENTRY.names} | added)
+
+    bundles = map_batches(sets, pack, "bundle long, entries binary")
+    return bundles.groupBy("bundle").applyInArrow(search, _INVOLVED)
+
+
+def _entries_of(sets: pa.RecordBatch) -> np.ndarray:
+    lengths = sets["prefix"].value_lengths().to_numpy()
+    entries = np.empty(lengths.sum(), _ENTRY)
+    for name in _LINE_FIELDS:
+        entries[name] = np.repeat(sets[name].to_numpy(), lengths)
+    entries["token"], entries["position"] = sets["prefix"].flatten(), arrays.spans(0, lengths)
+    return entries
+
+
+def _earliest_candidates(
+    entries: np.ndarray, blocks: np.ndarray, bounds: _Bounds
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each entry is in a passing pair, and the earliest of itself and its partners."""
+    involved, earliest = np.zeros(len(entries), bool), np.arange(len(entries))
+    for one, other in _passing_pairs(entries, blocks, bounds):
+        involved[one] = involved[other] = True
+        rows = np.flatnonzero(involved)
+        by_age = rows[np.lexsort((entries["line"][rows], entries["doc_id"][rows]))]
+        age = np.zeros(len(entries), np.int64)
+        age[by_age] = np.arange(len(rows))
+        least = age[earliest]
+        np.minimum.at(least, one, age[other])
+        np.minimum.at(least, other, age[one])
+        earliest[rows] = by_age[least[rows]]
+    return involved, earliest
 
 
 def _passing_pairs(
-    batch: pa.RecordBatch, bounds: _Bounds
+    entries: np.ndarray, blocks: np.ndarray, bounds: _Bounds
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs of one block that pass all filters."""
-    block = np.cumsum(_opens_block(batch)) << 32
-    by_size = np.argsort(block | batch["size"].to_numpy())
+    """The numbers of the entries that are equal in `blocks` and pass all filters, pair by pair."""
+    block = np.unique(blocks, return_inverse=True)[1] << 32
+    by_size = np.argsort(block | entries["size"])
+    block = block[by_size]
     size, position, low, high = (
-        batch[name].to_numpy()[by_size].astype(np.int64)
-        for name in ("size", "position", "low", "high")
+        entries[name][by_size].astype(np.int64) for name in ("size", "position", "low", "high")
     )
     # Where two lines first share a token, they can share no more than what each has left.
     left = size - position
