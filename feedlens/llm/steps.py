@@ -1,6 +1,8 @@
 """Spark steps that the operators share: bounded Arrow batches, stored results and counters."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +12,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedlens.llm.arrays import as_binaries, from_binaries, portions
+from feedlens.llm.arrays import from_binaries, portions
 from feedlens.session import default_settings, materialize
 
 Batches = Iterator[pa.RecordBatch]
-Columns = Mapping[str, np.ndarray | pa.Array | list]
+Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 
 # Working arrays take some 40 bytes per character, and at this size they stay in the CPU's cache.
 CHUNK_BYTES = 2**18
 _BYTES_PER_ROW = 64
 
+# An executor holds several copies of an Arrow batch outside its heap, and Spark allows 64 MB.
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 15 * 2**20
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _COUNTERS_PER_ROW = 1024
+_SLICES_PER_BATCH = 128
 
 
 def text_of(name: str = "text") -> Column:
@@ -43,7 +50,13 @@ def store(rows: DataFrame) -> DataFrame:
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` for a `task` that yields its columns by name, which are cast to `schema`."""
+    """`mapInArrow` for a `task` that yields its columns by name, which are cast to `schema`.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -73,25 +86,30 @@ def count_slots(
     width = min(_COUNTERS_PER_ROW, 2**bits)
     schema = "slice long, counts binary"
 
-    def filled_slices(table: np.ndarray) -> Columns:
-        filled = np.flatnonzero(table.any(axis=1))
-        offsets = np.arange(len(filled) + 1) * width
-        return {"slice": filled, "counts": as_binaries(table[filled].ravel(), offsets)}
+    def as_rows(slices: Iterable[tuple[int, np.ndarray]]) -> Iterator[Columns]:
+        slices = iter(slices)
+        while some := list(islice(slices, _SLICES_PER_BATCH)):
+            numbers, counts = zip(*some)
+            yield {"slice": numbers, "counts": [part.tobytes() for part in counts]}
 
     def count(batches: Batches) -> Iterator[Columns]:
         table = np.zeros(2**bits, np.int64)
         for named in slots_of(batches):
             np.add.at(table, named, 1)
-        yield filled_slices(table.reshape(-1, width))
+        slices = table.reshape(-1, width)
+        return as_rows((number, slices[number]) for number in np.flatnonzero(slices.any(axis=1)))
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        table = np.zeros((2**bits // width, width), np.int64)
+    def add_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+        slices = defaultdict(int)
         for batch in batches:
             counts, _ = from_binaries(batch["counts"], np.int64)
             for number, part in zip(batch["slice"].to_pylist(), counts.reshape(-1, width)):
-                table[number] += part
-        return table
+                slices[number] += part
+        return slices
 
     parts = map_batches(rows, count, schema).repartition("slice")
-    totals = map_batches(parts, lambda batches: [filled_slices(add_up(batches))], schema)
-    return add_up(totals.toArrow().to_batches()).ravel()
+    totals = map_batches(parts, lambda batches: as_rows(add_up(batches).items()), schema)
+    table = np.zeros((2**bits // width, width), np.int64)
+    for number, counts in add_up(totals.toArrow().to_batches()).items():
+        table[number] = counts
+    return table.ravel()
