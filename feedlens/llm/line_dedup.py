@@ -25,7 +25,7 @@ from feedlens.llm.steps import (
     Batches,
     Columns,
     chunks,
-    count_slots,
+    count_levels,
     ids_and_texts,
     map_batches,
     store,
@@ -116,8 +116,7 @@ def _rarity(texts: DataFrame, bits: int) -> np.ndarray:
         for batch in chunks(batches, "text"):
             yield arrays.slots(split_words(batch["text"], alphabet).hashes(), bits)
 
-    counts = count_slots(texts.select("text"), word_slots, bits)
-    return (4 * np.log2(counts + 1, dtype=np.float32)).astype(np.uint8)
+    return count_levels(texts.select("text"), word_slots, bits)
 
 
 def _lines(batches: Batches) -> Batches:
@@ -174,9 +173,10 @@ def _splits(sets: DataFrame, block_size: int, bits: int) -> np.ndarray:
     slot, needed = F.col("token") % 2**bits, F.ceil(F.col("count") / block_size)
     lists = sets.select(F.explode("prefix").alias("token")).groupBy("token").count()
     long_lists = lists.where(needed > 1).groupBy(slot).agg(F.max(needed)).toArrow()
-    splits = np.ones(2**bits, np.int32)
-    splits[long_lists[0].to_numpy()] = long_lists[1].to_numpy()
-    return splits.astype(np.min_scalar_type(splits.max()))
+    slots, blocks = (column.to_numpy() for column in long_lists.columns)
+    splits = np.ones(2**bits, np.min_scalar_type(blocks.max(initial=1)))
+    splits[slots] = blocks
+    return splits
 
 
 def _involved(sets: DataFrame, splits: np.ndarray, bounds: _Bounds) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ _ARROW_BATCH_BYTES = 15 * 2**20
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_COUNTERS_PER_ROW = 1024
+_COUNTERS_PER_SLICE = 1024
 _SLICES_PER_BATCH = 128
 
 
@@ -76,40 +75,38 @@ def chunks(batches: Iterable[pa.RecordBatch], *names: str, size: int = CHUNK_BYT
             yield batch[rows]
 
 
-def count_slots(
+def count_levels(
     rows: DataFrame, slots_of: Callable[[Batches], Iterable[np.ndarray]], bits: int
 ) -> np.ndarray:
-    """How often each of `2**bits` slots is named in all rows. Its size is fixed, whatever the data.
+    """For each of `2**bits` slots a byte: `4 * log2(1 + n)` if all rows together name it n times.
 
-    Every task counts for itself, and the tasks' tables are added up slice by slice.
+    Every task counts for itself. The tasks' tables are added up slice by slice on the executors,
+    so the application gets one byte per slot, whatever the data.
     """
-    width = min(_COUNTERS_PER_ROW, 2**bits)
-    schema = "slice long, counts binary"
-
-    def as_rows(slices: Iterable[tuple[int, np.ndarray]]) -> Iterator[Columns]:
-        slices = iter(slices)
-        while some := list(islice(slices, _SLICES_PER_BATCH)):
-            numbers, counts = zip(*some)
-            yield {"slice": numbers, "counts": [part.tobytes() for part in counts]}
+    width = min(_COUNTERS_PER_SLICE, 2**bits)
+    schema = "slice long, values binary"
 
     def count(batches: Batches) -> Iterator[Columns]:
         table = np.zeros(2**bits, np.int64)
         for named in slots_of(batches):
             np.add.at(table, named, 1)
         slices = table.reshape(-1, width)
-        return as_rows((number, slices[number]) for number in np.flatnonzero(slices.any(axis=1)))
+        filled = np.flatnonzero(slices.any(axis=1))
+        for first in range(0, len(filled), _SLICES_PER_BATCH):
+            some = filled[first : first + _SLICES_PER_BATCH]
+            yield {"slice": some, "values": [slices[number].tobytes() for number in some]}
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-        slices = defaultdict(int)
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        totals = defaultdict(int)
         for batch in batches:
-            counts, _ = from_binaries(batch["counts"], np.int64)
+            counts, _ = from_binaries(batch["values"], np.int64)
             for number, part in zip(batch["slice"].to_pylist(), counts.reshape(-1, width)):
-                slices[number] += part
-        return slices
+                totals[number] += part
+        levels = [(4 * np.log2(1 + part)).astype(np.uint8).tobytes() for part in totals.values()]
+        yield {"slice": list(totals), "values": levels}
 
     parts = map_batches(rows, count, schema).repartition("slice")
-    totals = map_batches(parts, lambda batches: as_rows(add_up(batches).items()), schema)
-    table = np.zeros((2**bits // width, width), np.int64)
-    for number, counts in add_up(totals.toArrow().to_batches()).items():
-        table[number] = counts
+    table = np.zeros((2**bits // width, width), np.uint8)
+    for number, levels in map_batches(parts, add_up, schema).collect():
+        table[number] = np.frombuffer(levels, np.uint8)
     return table.ravel()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedlens.llm import arrays
 from feedlens.llm.classes import link_classes
 from feedlens.llm.ranges import balanced_ranges
-from feedlens.llm.steps import chunks, count_slots, ids_and_texts, store
+from feedlens.llm.steps import chunks, count_levels, ids_and_texts, store
 from feedlens.llm.words import split_words, word_alphabet
 from tests.llm.corpora import words_of
 
@@ -45,12 +45,13 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
 
 
 def test_counters_are_summed_over_all_tasks(spark):
-    counts = count_slots(
+    levels = count_levels(
         spark.range(20_000, numPartitions=5),
         lambda batches: (batch["id"].to_numpy() ** 2 % 4096 for batch in batches),
         bits=12,
     )
-    assert counts.tolist() == np.bincount(np.arange(20_000) ** 2 % 4096, minlength=4096).tolist()
+    counts = np.bincount(np.arange(20_000) ** 2 % 4096, minlength=4096)
+    assert levels.tolist() == np.floor(4 * np.log2(1 + counts)).tolist()
 
 
 @pytest.mark.parametrize("links_per_task", [20, 100_000])
