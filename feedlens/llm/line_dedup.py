@@ -101,7 +101,7 @@ def remove_similar_lines(
     settled = store(_verified(earliest, words, bounds))
     rest = _verified(_other_candidates(entries, settled, bounds), words, bounds)
     kept = firsts.join(settled.unionByName(rest), _PLACE, "left_anti")
-    return _rebuilt(docs, store(_lines_by_text(kept)))
+    return _rebuilt(docs, _lines_by_text(kept))
 
 
 def _digest(text: Column) -> Column:
@@ -345,7 +345,8 @@ def _rebuilt(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return (
         rows.withColumn("digest", _digest(F.col("text")))
         .join(kept.hint("shuffle_hash"), ["doc_id", "digest"], "left")
-        .withColumn("lines", F.split("text", "\n"))
+        # Without the generator, a later filter would make Spark split the text again for each line.
+        .withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
         .withColumn("numbers", staying)
         .select(
             "doc",
