@@ -5,13 +5,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from feedlens.sources.files import Folder
+from feedlens.sources.files import Folder, TemporaryFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -27,6 +28,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH: ContextVar[list[TemporaryFolder]] = ContextVar("scratch")
+
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
@@ -78,16 +81,32 @@ def new_shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a new shared folder, which lasts until the application ends.
+    """Compute `rows` once into a new shared folder, kept until its `scratch` block or the end.
 
     The result survives lost executors, has no lineage, and tells the optimizer its true size.
     """
     spark = rows.sparkSession
     folder = Folder.temporary(spark, new_shared_folder(spark))
+    _SCRATCH.get([]).append(folder)
     rows.write.parquet(folder.path("rows"))
     return spark.read.schema(rows.schema).parquet(folder.path("rows"))
 
 
+@contextmanager
+def scratch(keep_last: bool = False) -> Iterator[None]:
+    """Remove what `materialize` has written in this block when it ends, or all but the last."""
+    made: list[TemporaryFolder] = []
+    outer = _SCRATCH.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        if keep_last and made:
+            _SCRATCH.get([]).append(made.pop())
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions use them."""
@@ -106,5 +125,8 @@ def run_together(
     If a job fails, its error is raised when the others have ended.
     """
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [run.result() for run in runs]

@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -17,15 +16,10 @@ class Folder:
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._files.makeQualified(root).toString()
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, path: str) -> Self:
+    @staticmethod
+    def temporary(spark: SparkSession, path: str) -> "TemporaryFolder":
         """Make a folder that does not exist yet. It is removed when the application ends."""
-        folder = cls(spark, path)
-        if folder.exists("."):
-            raise FileExistsError(folder.uri)
-        folder.make(".")
-        folder._files.deleteOnExit(folder._resolve("."))
-        return folder
+        return TemporaryFolder(spark, path)
 
     @property
     def is_mounted(self) -> bool:
@@ -89,3 +83,18 @@ class Folder:
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._resolve(pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A folder that this application has just made, and so the only kind that it may remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists("."):
+            raise FileExistsError(self.uri)
+        self.make(".")
+        self._files.deleteOnExit(self._resolve("."))
+
+    def remove(self) -> None:
+        self._files.delete(self._resolve("."), True)
+        self._files.cancelDeleteOnExit(self._resolve("."))

@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.session import cached, default_settings, is_local, run_together
+from feedlens.session import cached, default_settings, is_local, run_together, scratch
 from feedlens.sources.files import Folder
 from feedlens.sources.tables import Table
 
@@ -124,10 +124,15 @@ class Streams:
 
     def _launch(self, job: _Job, follow: bool) -> StreamingQuery:
         query_id: Future[str] = Future()
+
+        def act(rows: DataFrame, number: int) -> None:
+            with scratch():
+                job.action(rows, Batch(query_id.result(), number))
+
         writer = (
             job.stream.writeStream.outputMode(job.mode)
             .option("checkpointLocation", self._checkpoints.path(job.name or uuid.uuid4().hex))
-            .foreachBatch(lambda rows, number: job.action(rows, Batch(query_id.result(), number)))
+            .foreachBatch(act)
         )
         if follow:
             writer.trigger(processingTime=self._spark.conf.get(TRIGGER_INTERVAL, "10 seconds"))

@@ -12,6 +12,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(session.SHARED_FOLDER) in file for file in rows.inputFiles())
 
 
+def test_a_scratch_block_removes_only_what_was_written_inside_it(spark, set_conf, tmp_path):
+    set_conf(session.SHARED_FOLDER, str(tmp_path))
+    before = session.materialize(spark.range(1))
+    with session.scratch():
+        with session.scratch(keep_last=True):
+            session.run_together(spark, session.materialize, [spark.range(2), spark.range(3)])
+            last = session.materialize(spark.range(4))
+        assert (last.count(), len(list(tmp_path.iterdir()))) == (4, 2)
+    assert (before.count(), len(list(tmp_path.iterdir()))) == (1, 1)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", staticmethod({"spark.master": "yarn"}.get))
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
