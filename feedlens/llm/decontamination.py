@@ -47,7 +47,8 @@ def find_benchmark_items(
     placed = F.broadcast if sum(partitions.values()) <= broadcast_bytes else lambda rows: rows
 
     texts = ids_and_texts(docs).select(F.struct("doc_id").alias("doc"), "text")
-    found = _window_minima(texts, widths, shingle_words).join(placed(index), ["partition", "hash"])
+    minima, keys = _window_minima(texts, widths, shingle_words), ["partition", "hash"]
+    found = minima.join(placed(index.select(keys)), keys, "left_semi")
     suspects = texts.join(store(found.select("doc").distinct()), "doc", "left_semi")
 
     shingles = _with_shingles(suspects, shingle_words, _joined).select(

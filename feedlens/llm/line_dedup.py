@@ -33,6 +33,7 @@ from feedlens.llm.steps import (
 )
 from feedlens.llm.words import split_lines, split_words, word_alphabet
 from feedlens.operators.ranking import top_per_group
+from feedlens.session import scratch
 
 # A line is known by its document and by `line`: its number above the bits of a digest of the whole
 # text, which tells apart different texts that claim one id. Lines are *earlier* in this order.
@@ -92,16 +93,21 @@ def remove_similar_lines(
         raise ValueError("The threshold must be above 0 and at most 1.")
     bounds = _Bounds(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     texts = ids_and_texts(docs).dropna().withColumn("digest", _digest(F.col("text")))
-    lines = _token_sets(texts, _rarity(texts, counter_bits), bounds)
+    with scratch(keep_last=True):
+        kept = store(_lines_by_text(_kept_lines(texts, bounds, block_size, counter_bits)))
+    return _rebuilt(docs, kept)
+
+
+def _kept_lines(texts: DataFrame, bounds: _Bounds, block_size: int, bits: int) -> DataFrame:
+    lines = _token_sets(texts, _rarity(texts, bits), bounds)
     firsts = store(top_per_group(lines, ["set"], _PLACE, 1, rank_as=None).drop("set"))
-    entries = store(_involved(firsts, _splits(firsts, block_size, counter_bits), bounds))
+    entries = store(_involved(firsts, _splits(firsts, block_size, bits), bounds))
     words = store(_words_of(texts, entries))
 
     earliest = entries.dropna().groupBy(_PLACE).agg(F.min("candidate").alias("candidate"))
     settled = store(_verified(earliest, words, bounds))
     rest = _verified(_other_candidates(entries, settled, bounds), words, bounds)
-    kept = firsts.join(settled.unionByName(rest), _PLACE, "left_anti")
-    return _rebuilt(docs, _lines_by_text(kept))
+    return firsts.join(settled.unionByName(rest), _PLACE, "left_anti")
 
 
 def _digest(text: Column) -> Column:
@@ -313,16 +319,14 @@ def _words_of(texts: DataFrame, lines: DataFrame) -> DataFrame:
             hashes = arrays.as_lists(words.hashes().view(np.int64), words.offsets)
             yield {"place": batch["place"], "words": hashes}
 
+    def placed(number: Column) -> Column:
+        line = F.shiftleft(number.cast("long"), _DIGEST_BITS) + F.col("digest")
+        place = F.struct("doc_id", line.alias("line"))
+        return F.struct(place.alias("place"), F.get("lines", number).alias("text"))
+
     wanted = texts.join(_lines_by_text(lines).hint("shuffle_hash"), ["doc_id", "digest"])
-    line = F.shiftleft(F.col("number").cast("long"), _DIGEST_BITS) + F.col("digest")
-    chosen = (
-        wanted.withColumn("lines", F.split("text", "\n"))
-        .withColumn("number", F.explode("numbers"))
-        .select(
-            F.struct("doc_id", line.alias("line")).alias("place"),
-            F.get("lines", "number").alias("text"),
-        )
-    )
+    split = wanted.withColumn("lines", F.split("text", "\n"))
+    chosen = split.select(F.inline(F.transform("numbers", placed)))
     schema = "place struct<doc_id: long, line: long>, words array<long>"
     return map_batches(chosen, hash_words, schema).withColumn("words", F.array_distinct("words"))
 

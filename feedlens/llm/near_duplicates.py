@@ -24,6 +24,7 @@ from feedlens.llm.steps import Batches, Columns, chunks, ids_and_texts, map_batc
 from feedlens.llm.words import split_words, word_alphabet
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.skew import look_up
+from feedlens.session import scratch
 
 # Allows for rounding, so that a similarity of exactly the threshold counts.
 _TOLERANCE = 1e-9
@@ -58,6 +59,16 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
     nothing; they give one row with a null class, which is kept. An empty table gives no rows.
     """
     texts = ids_and_texts(docs).withColumn("version", F.xxhash64("text")).fillna("", "text")
+    with scratch(keep_last=True):
+        return store(_classes(texts, resemblance))
+
+
+def one_row_per_id(rows: DataFrame) -> DataFrame:
+    """For each `doc_id` the row with the least `version`, which is a hash of its text."""
+    return top_per_group(rows, ["doc_id"], ["version"], 1, rank_as=None).drop("version")
+
+
+def _classes(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     sketches = store(one_row_per_id(_sketches(texts, resemblance)))
     originals = sketches.groupBy("content").agg(F.min("doc_id").alias("original"))
     is_original = F.col("doc_id") == F.col("original")
@@ -74,11 +85,6 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
     )
 
 
-def one_row_per_id(rows: DataFrame) -> DataFrame:
-    """For each `doc_id` the row with the least `version`, which is a hash of its text."""
-    return top_per_group(rows, ["doc_id"], ["version"], 1, rank_as=None).drop("version")
-
-
 def _sketches(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each document's `buckets`, and a 128-bit digest of its weighted shingles as `content`."""
     bands, rows = resemblance.bands, resemblance.rows
