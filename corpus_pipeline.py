@@ -5,6 +5,8 @@ tables. All but the last return documents with the columns they were given, extr
 empty table passes through every stage as an empty table.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from feedlens.llm.packing import pack_along_curve
 from feedlens.llm.queries import is_held_out, tokenizer_file
 from feedlens.llm.steps import store
 from feedlens.llm.tables import read_table
+from feedlens.session import scratch
 
 # The share of a document's words that its main language must have.
 MIN_LANGUAGE_SCORE = 0.5
@@ -78,10 +81,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the stored documents. Each reads the Parquet of the one before it."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+
+    def after(stages: Sequence[tuple[str, Callable]]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        # Once a stage's result is written, its input and its intermediate tables are removed.
+        with scratch(keep_last=True):
+            return store(last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 def _row_key() -> Column:
