@@ -100,7 +100,7 @@ def remove_similar_lines(
 
 def _kept_lines(texts: DataFrame, bounds: _Bounds, block_size: int, bits: int) -> DataFrame:
     lines = _token_sets(texts, _rarity(texts, bits), bounds)
-    firsts = store(top_per_group(lines, ["set"], _PLACE, 1, rank_as=None).drop("set"))
+    firsts = store(top_per_group(lines, ["set"], _PLACE, 1, rank_as=None).drop("set"), large=True)
     entries = store(_involved(firsts, _splits(firsts, block_size, bits), bounds))
     words = store(_words_of(texts, entries))
 

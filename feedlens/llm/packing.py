@@ -93,7 +93,7 @@ def pack_along_curve(
             }
 
     schema = "doc_id long, key long, weight long, ids binary"
-    encoded = store(map_batches(ids_and_texts(docs), encode, schema))
+    encoded = store(map_batches(ids_and_texts(docs), encode, schema), large=True)
     return map_batches(_laid_end_to_end(encoded, range_count), cut, _PIECES)
 
 

@@ -25,6 +25,10 @@ _BYTES_PER_ROW = 64
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 15 * 2**20
 
+_SOURCE_BYTES_PER_CORE = 2 * 2**20
+_SOURCE_BYTES_PER_FILE = 2**30
+_UNKNOWN_SIZE = 2**63 - 1
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _COUNTERS_PER_SLICE = 1024
@@ -40,12 +44,26 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_of())
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, and free the shuffle files that led to them."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+def store(rows: DataFrame, large: bool = False) -> DataFrame:
+    """Write `rows` to the shared folder, and free the shuffle files that led to them.
+
+    Most results are a small part of what they are made from, and every task would write a tiny file
+    of them. So unless they are `large`, they are first dealt to fewer tasks.
+    """
+    spark, size = rows.sparkSession, _source_bytes(rows)
+    if not large and size < _UNKNOWN_SIZE:
+        cores = min(size // _SOURCE_BYTES_PER_CORE, spark.sparkContext.defaultParallelism)
+        rows = rows.repartition(max(cores, size // _SOURCE_BYTES_PER_FILE + 1))
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
         return materialize(rows)
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` read, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
