@@ -88,7 +88,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         *earlier, (_, last) = stages
         # Once a stage's result is written, its input and its intermediate tables are removed.
         with scratch(keep_last=True):
-            return store(last(spark, after(earlier), sf_dir))
+            return store(last(spark, after(earlier), sf_dir), large=True)
 
     return after(STAGES)
 
