@@ -18,7 +18,12 @@ from feedlens.plans.consumer.comparison import (
     reconcile_log_with_archives,
 )
 from feedlens.plans.consumer.ledger import stream_batch_ledger
-from feedlens.plans.consumer.progress import consumer_lag_by_partition, consumer_latency_by_day
+from feedlens.plans.consumer.progress import (
+    consumer_backlog_by_hour,
+    consumer_lag_by_partition,
+    consumer_latency_by_day,
+    consumer_rewinds,
+)
 from feedlens.plans.consumer.relay import relay_listings_to_averages
 from feedlens.plans.consumer.timing import compare_stream_batch_times
 from feedlens.plans.consumer.windows import stream_creation_windows, stream_sliding_average
@@ -27,8 +32,10 @@ __all__ = [
     "batch_average_score",
     "compare_stream_batch_times",
     "consume_and_compare_averages",
+    "consumer_backlog_by_hour",
     "consumer_lag_by_partition",
     "consumer_latency_by_day",
+    "consumer_rewinds",
     "database_append_and_scan",
     "latest_logged_averages",
     "reconcile_log_with_archives",

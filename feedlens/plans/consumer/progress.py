@@ -1,11 +1,11 @@
 """How far consumers lag behind their topics, judged by the offsets that they have committed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import seconds_between, utc_day
+from feedlens.functions.times import HOUR, period_no, period_start, seconds_between, utc_day
 from feedlens.operators.percentiles import accumulate, percentile
-from feedlens.operators.sequences import running_max
+from feedlens.operators.sequences import neighbours, running_max, running_sum
 from feedlens.session import materialize
 from feedlens.sources.dataset import Dataset
 
@@ -55,11 +55,11 @@ def consumer_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_lags(data.read("consumer_offsets"), data.read("topic_messages"))
 
 
-def message_latencies(commits: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per consumer and message of its topics, the whole `seconds` until a commit first passed it.
+def passing_times(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per consumer and message of its topics, when a commit first passed it, as `done_at`.
 
-    They are null while the message is waiting, and never negative. Commits are sorted in among the
-    messages from the highest offset down, so that no message is paired with every later commit.
+    That is null while the message is waiting. Commits are sorted in among the messages from the
+    highest offset down, so that no message is paired with every later commit.
     """
     sent = messages.join(materialize(_followers(commits)), "topic").select(
         *_READER, "msg_time", (-F.col("msg_offset")).alias("depth")
@@ -71,16 +71,19 @@ def message_latencies(commits: DataFrame, messages: DataFrame) -> DataFrame:
     timeline = sent.unionByName(passes, allowMissingColumns=True)
     block = F.shiftright("depth", _BLOCK_BITS)
     passed = running_max(timeline, _READER, "depth", block, "earliness", "done")
-    seconds = seconds_between("msg_time", F.timestamp_micros(-F.col("done")))
-    return passed.where(F.col("msg_time").isNotNull()).select(
-        *_READER, "msg_time", F.when(seconds < 0, 0).otherwise(seconds).alias("seconds")
-    )
+    done_at = F.timestamp_micros(-F.col("done")).alias("done_at")
+    return passed.where(F.col("msg_time").isNotNull()).select(*_READER, "msg_time", done_at)
+
 
+def daily_latencies(passed: DataFrame) -> DataFrame:
+    """Counts and exact percentiles of the waits in `passing_times`, per consumer, topic and day.
 
-def daily_latencies(latencies: DataFrame) -> DataFrame:
-    """Counts and exact percentiles of `message_latencies` per consumer, topic and UTC day."""
-    keys = ["consumer", "topic", "msg_day"]
-    days = latencies.withColumn("msg_day", utc_day("msg_time"))
+    Waits are whole seconds, and 0 where a consumer's clock is behind. Days are those of UTC.
+    """
+    keys, wait = ["consumer", "topic", "msg_day"], seconds_between("msg_time", "done_at")
+    days = passed.withColumns(
+        {"msg_day": utc_day("msg_time"), "seconds": F.when(wait < 0, 0).otherwise(wait)}
+    )
     # The waiting messages form one bar of the histogram, of height 0.
     bars = days.groupBy(*keys, "seconds").agg(
         F.count("seconds").alias("copies"), F.count("*").alias("messages")
@@ -98,7 +101,64 @@ def consumer_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long messages wait until each consumer has committed past them, per topic and day."""
     data = Dataset(spark, data_dir)
     commits, messages = data.read("consumer_offsets"), data.read("topic_messages")
-    return daily_latencies(message_latencies(commits, messages))
+    return daily_latencies(passing_times(commits, messages))
+
+
+def hourly_backlogs(passed: DataFrame) -> DataFrame:
+    """Per consumer, topic and hour in which something happened: messages sent, passed and left.
+
+    `passed` has the `passing_times`. A message is never passed before the hour in which it is sent.
+    """
+    done_at = F.when(F.col("done_at").isNotNull(), F.greatest("msg_time", "done_at"))
+    events = passed.select("*", F.posexplode(F.array("msg_time", done_at)).alias("is_done", "at"))
+    sent, done = F.count_if(F.col("is_done") == 0), F.count_if(F.col("is_done") == 1)
+    so_far = Window.partitionBy("consumer", "topic").orderBy("hour_start")
+    return (
+        events.dropna(subset="at")
+        .withColumn("hour_start", period_start("at", HOUR))
+        .groupBy("consumer", "topic", "hour_start")
+        .agg(
+            sent.alias("sent_count"),
+            done.alias("done_count"),
+            F.sum(sent - done).over(so_far).alias("backlog"),
+        )
+    )
+
+
+def consumer_backlog_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each consumer's backlog in a topic grew and shrank, hour by hour."""
+    data = Dataset(spark, data_dir)
+    commits, messages = data.read("consumer_offsets"), data.read("topic_messages")
+    return hourly_backlogs(passing_times(commits, messages))
+
+
+def rewinds(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """The commits whose offset is below that of the commit before, by time and then by id.
+
+    `reread_messages` counts the messages between the two offsets, as the difference of two running
+    counts. These are the ones that an archive may hold twice.
+    """
+    ordered = commits.withColumn("order", F.struct("committed_at", "commit_id"))
+    steps = neighbours(ordered, _READER, "order", period_no("committed_at", HOUR)).select(
+        *_READER,
+        "after.commit_id",
+        "after.committed_at",
+        F.col("before.committed_offset").alias("from_offset"),
+        F.col("after.committed_offset").alias("to_offset"),
+    )
+    back = materialize(steps.where("to_offset < from_offset"))
+    ends = back.select("*", F.explode(F.array("from_offset", "to_offset")).alias("end"))
+    stored = messages.selectExpr(*_PARTITION, "msg_offset + 1 AS end", "1 AS messages")
+    timeline = ends.withColumn("messages", F.lit(0)).unionByName(stored, allowMissingColumns=True)
+    below = running_sum(timeline, _PARTITION, "end", F.shiftright("end", _BLOCK_BITS), "messages")
+    reread = (F.max("running") - F.min("running")).alias("reread_messages")
+    return below.where("messages = 0").groupBy(back.columns).agg(reread)
+
+
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where consumers went back in a partition, and how many messages they then read again."""
+    data = Dataset(spark, data_dir)
+    return rewinds(data.read("consumer_offsets"), data.read("topic_messages"))
 
 
 def _followers(commits: DataFrame) -> DataFrame:
