@@ -16,17 +16,15 @@ from feedlens.workspace import Workspace
 
 Question = Callable[[DataFrame], DataFrame]
 
-_WARM_UP_SHARE = 0.05
-
 
 def time_both_modes(data: Dataset, source: str, question: Question) -> DataFrame:
     """Answer `question` about one table in both modes, and time each from start to stored result.
 
     The answer must have a `post_count`. One row per `mode` gives `input_rows`, `result_rows`,
     `batches`, `seconds` and `rows_per_second`; `same_result` says that both modes stored the same
-    rows. Each mode first runs untimed on a sample, so that neither pays for Spark's warming up.
+    rows. Each mode first runs once untimed, so that neither pays for Spark's warming up.
     """
-    _answer_in_both_modes(data, source, lambda rows: question(rows.sample(_WARM_UP_SHARE, 0)))
+    _answer_in_both_modes(data, source, question)
     answers, seconds = _answer_in_both_modes(data, source, question)
     batch, stream = (table.last_commit() for table in answers.values())
     same = side_by_side(batch, stream, batch.columns).where("in_left != in_right").isEmpty()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators.posts import encode_posts, listings_as_posts, parse_posts, route_topics
 from feedlens.operators.ranking import top_per_group
 from feedlens.operators.sets import union_all
+from feedlens.operators.skew import look_up
 from feedlens.schemas import LISTING, POST_FIELDS
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.replay import replay_table
@@ -26,16 +27,16 @@ def posts_new_to_their_run(
     that an earlier poll of the same run has taken are dropped. A run learns ids only after each
     poll, so repeats inside one poll all pass.
 
-    The choice is made on distinct keys; titles and copies only take part in the last join.
+    The choice is made on the distinct keys of followed polls; titles and copies are shuffled only
+    once, for the last join.
     """
     followed = route_topics(polls, routes).drop("subreddit")
     (last_iteration,) = polls.agg(F.max("iteration")).first()
-    sightings = listings.join(followed, "poll_id", "left_semi")
     # As a struct, the pair sorts a null creation time lowest and joins it like any other.
-    sightings = sightings.withColumn("post", F.struct("created_utc", "post_id"))
+    sightings = listings.withColumn("post", F.struct("created_utc", "post_id"))
     entry = ["poll_id", "post"]
     widest = (last_iteration or 0) * posts_per_iteration
-    entries = sightings.select(entry).distinct()
+    entries = look_up(sightings.select(entry), followed, ["poll_id"], "left_semi").distinct()
     ranked = top_per_group(entries, ["poll_id"], [F.desc("post")], widest)
     asked_for = F.col("iteration").cast("long") * posts_per_iteration
     taken = ranked.join(followed, "poll_id").where(F.col("rank_no") <= asked_for)

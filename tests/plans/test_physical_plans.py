@@ -88,7 +88,8 @@ def test_spikes_are_judged_from_the_neighbouring_days_alone(spark, odd_tables, t
         table.append(table.read())
     plan = plan_of(changed_flags(changed, counts, flags))
     days = re.findall(r"PartitionFilters: \[day\S* IN \((.*?)\)", plan)
-    assert sorted(days) == ["2024-03-09,2024-03-10,2024-03-11", "2024-03-10,2024-03-11"]
+    assert set(days) == {"2024-03-09,2024-03-10,2024-03-11", "2024-03-10,2024-03-11"}
+    assert len(days) == plan.count("FileScan")
 
 
 def test_a_daily_load_reads_only_the_days_that_it_revises(spark, odd_tables, plan_of, monkeypatch):

@@ -1,5 +1,7 @@
 """Where intermediate results go, and running jobs side by side."""
 
+import uuid
+
 import pytest
 
 from feedlens import session
@@ -12,8 +14,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(session.SHARED_FOLDER) in file for file in rows.inputFiles())
 
 
-def test_a_scratch_block_removes_only_what_was_written_inside_it(spark, set_conf, tmp_path):
-    set_conf(session.SHARED_FOLDER, str(tmp_path))
+def test_a_scratch_block_removes_only_what_was_written_inside_it(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "new_shared_folder", lambda _: str(tmp_path / uuid.uuid4().hex))
     before = session.materialize(spark.range(1))
     with session.scratch():
         with session.scratch(keep_last=True):
