@@ -7,8 +7,8 @@ filter and a bitmap filter (Sandes et al., 2020) discard pairs that cannot be si
 them ever discards a match, and the pairs that are left are verified on the words themselves.
 
 One earlier match is enough to remove a line. So each line first tries only its earliest candidate,
-which settles a group of similar lines with one pair per line. Lines for which that fails then try
-all their other candidates.
+which settles a group of similar lines with one pair per line. Where that fails for many lines of a
+list, they try growing samples of it. Only the lines that are left try all their other candidates.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,7 @@ from feedlens.llm.steps import (
 )
 from feedlens.llm.words import split_lines, split_words, word_alphabet
 from feedlens.operators.ranking import top_per_group
+from feedlens.operators.skew import look_up
 from feedlens.session import scratch
 
 # A line is known by its document and by `line`: its number above the bits of a digest of the whole
@@ -55,6 +56,11 @@ _TOKEN_BITS = 48
 _ENTRIES_PER_BUNDLE = 2**15
 _PAIRS_AT_ONCE = 2**16
 
+# A list is crowded if more of its lines than this have a candidate but no match yet.
+_CROWD = 16
+# The size of the first sample of a crowded list, and the factor by which each next one is larger.
+_SAMPLE_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class _Bounds:
@@ -106,6 +112,7 @@ def _kept_lines(texts: DataFrame, bounds: _Bounds, block_size: int, bits: int) -
 
     earliest = entries.dropna().groupBy(_PLACE).agg(F.min("candidate").alias("candidate"))
     settled = store(_verified(earliest, words, bounds))
+    settled = _with_crowds_settled(entries, settled, words, bounds)
     rest = _verified(_other_candidates(entries, settled, bounds), words, bounds)
     return firsts.join(settled.unionByName(rest), _PLACE, "left_anti")
 
@@ -278,11 +285,42 @@ def _passing_pairs(
         yield by_size[one[fits]], by_size[other[fits]]
 
 
+def _with_crowds_settled(
+    entries: DataFrame, settled: DataFrame, words: DataFrame, bounds: _Bounds
+) -> DataFrame:
+    """Add the lines of crowded lists that have a match in one of ever larger samples of the list.
+
+    A single early line that just misses a group of similar ones misleads all of them. A sample of
+    s lines leaves about one in s of that group unsettled, so each pass costs a few pairs per line.
+    """
+    chance = F.shiftrightunsigned(F.xxhash64(*_PLACE), 11) / 2.0**53
+    misled, sample_size = entries.dropna(), _SAMPLE_GROWTH
+    while True:
+        misled = store(misled.join(settled, _PLACE, "left_anti"))
+        crowded = misled.groupBy("token").count().where(F.col("count") > _CROWD).select("token")
+        if crowded.isEmpty():
+            return settled
+        lengths = look_up(entries, crowded, ["token"]).groupBy("token").count()
+        lengths = store(lengths.where(F.col("count") > sample_size))
+        if lengths.isEmpty():
+            return settled
+        sample = look_up(entries, lengths, ["token"]).where(chance * F.col("count") < sample_size)
+        partners = sample.drop("block").join(misled.select("token", "block").distinct(), "token")
+        matched = _verified(_candidates_among(partners, misled, bounds), words, bounds)
+        settled = store(settled.unionByName(matched.distinct()))
+        sample_size *= _SAMPLE_GROWTH
+
+
 def _other_candidates(entries: DataFrame, settled: DataFrame, bounds: _Bounds) -> DataFrame:
     """All earlier candidates of the unsettled lines, from every block of their tokens' lists."""
     undecided = entries.where(F.col("candidate").isNotNull() | (F.col("blocks") > 1))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     probes = undecided.join(settled, _PLACE, "left_anti").withColumn("block", every_block)
+    return _candidates_among(entries, probes, bounds)
+
+
+def _candidates_among(entries: DataFrame, probes: DataFrame, bounds: _Bounds) -> DataFrame:
+    """Each line of `probes` with every earlier `candidate` in its block that passes the filters."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         size = F.col("size").cast("long")

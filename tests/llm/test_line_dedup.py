@@ -53,14 +53,20 @@ def test_the_removed_lines_are_those_of_all_pairs(spark, set_conf, threshold, se
         assert (row.text, row.n_lines) == ("\n".join(staying), len(lines))
 
 
-def test_a_template_on_a_third_of_the_lines_costs_few_comparisons(spark, monkeypatch):
-    verified, compared = line_dedup._verified, []
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each pass has verified."""
+    verified, counts = line_dedup._verified, []
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(line_dedup, "_verified", counting)
+    return counts
+
+
+def test_a_template_on_a_third_of_the_lines_costs_few_comparisons(spark, compared):
     template = " ".join(prose(-1, 20))
     texts = [f"own{n} a\n{template} visitor{n}\nown{n} b" for n in range(3000)]
     found = remove_similar_lines(documents(spark, enumerate(texts)), block_size=200).collect()
@@ -70,6 +76,17 @@ def test_a_template_on_a_third_of_the_lines_costs_few_comparisons(spark, monkeyp
     assert sum(compared) < 1.1 * len(texts)
 
 
+def test_an_earlier_near_miss_does_not_make_a_group_compare_all_its_pairs(spark, compared):
+    template, added = prose(1, 300), prose(2, 40)
+    texts = [" ".join(template[40:] + added)]
+    texts += [" ".join([*template, f"own{n}"]) for n in range(600)]
+    # These repeats make the added words common, so that no filter tells the near miss from a match.
+    texts.append(" ".join(added * 2000))
+    found = remove_similar_lines(documents(spark, enumerate(texts)), block_size=200).collect()
+    assert sorted(row.doc_id for row in found if not row.removed_lines) == [0, 1, 601]
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_odd_rows(spark):
     unchanged = [*odd_rows(), (None, "word\nword"), (60, "one text"), (60, "another with its id")]
     rows = [*unchanged, (70, "WORD!\n\n...\nfresh\r\nFresh"), (71, "word")]
