@@ -23,6 +23,9 @@ from feedlens.llm.tokens import WordwiseTokenizer, token_byte_counts
 _TEXT_BYTES_AT_ONCE = 16 * 2**20
 _TOKENS_AT_ONCE = 2**18
 
+# However large the corpus is, a range stays small enough for one task to sort.
+_MAX_RANGE_TOKENS = 2**28
+
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
     "offset long, curve_key long"
@@ -42,8 +45,8 @@ def pack_along_curve(
     A document has `doc_tokens` ids: those of its whole text, then `end_id`. A piece holds `length`
     of them from `start` on, as little-endian 32-bit integers in `ids`, and lies at `offset` in the
     sequence `sequence_id`. `curve_key` is the document's place on the curve; ties go by `doc_id`.
-    The curve is cut into about `range_count` ranges of equally many tokens, which are sorted
-    apart, so that even a third of all documents on one point is spread over many tasks.
+    The curve is cut into ranges of equally many tokens, about `range_count` or more for a large
+    corpus. They are sorted apart, so even a third of all documents on one point take many tasks.
 
     A null or empty text gives `end_id` alone. Repeated rows and rows without an id are packed like
     any others, and an empty table gives no pieces. `tokenizer_file` is read only where the
@@ -136,8 +139,8 @@ def curve_keys(ids: np.ndarray, counts: np.ndarray, dimensions: int) -> np.ndarr
 def _laid_end_to_end(encoded: DataFrame, range_count: int) -> DataFrame:
     """Add each document's `position`: the number of tokens before it on the curve."""
     rows = encoded.withColumn("tie", F.coalesce("doc_id", F.lit(0)))
-    ranges = balanced_ranges(rows.select("key", "tie", "weight"), range_count)
+    ranges = balanced_ranges(rows, range_count, _MAX_RANGE_TOKENS)
     in_range = Window.partitionBy("range_no").orderBy("key", "tie", "doc_id", "ids")
     so_far = F.sum("weight").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
     position = per_range(ranges.weights_before()) + so_far - F.col("weight")
-    return ranges.assign(rows).select("doc_id", "key", "ids", position.alias("position"))
+    return ranges.rows.select("doc_id", "key", "ids", position.alias("position"))

@@ -6,10 +6,13 @@ Rows are ordered by two long columns, `key` and then `tie`, and have a positive
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedlens.llm.steps import store
+
 _LEAST, _GREATEST = -(2**63), 2**63 - 1
 
 # Keys drawn per range. With 8, about one range in a hundred comes out overfull.
@@ -22,16 +25,12 @@ Splitter = tuple[int, int]
 
 @dataclass(frozen=True)
 class Ranges:
-    """Where each range starts, and exactly how much weight and how many rows it holds."""
+    """The `rows` with their `range_no` from 0, and each range's exact weight and number of rows."""
 
-    splitters: Sequence[Splitter]
+    rows: DataFrame
     weights: Sequence[int]
     row_counts: Sequence[int]
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `range_no`, from 0."""
-        return _with_range_no(rows, self.splitters)
-
     def weights_before(self) -> list[int]:
         return [0, *accumulate(self.weights)][:-1]
 
@@ -41,16 +40,37 @@ def per_range(values: Sequence[int]) -> Column:
     return _longs(values)[F.col("range_no")]
 
 
-def balanced_ranges(rows: DataFrame, count: int) -> Ranges:
-    """Cut a stored table into about `count` ranges, none heavier than twice its share.
+def balanced_ranges(
+    rows: DataFrame, count: int, max_share: float = inf, places: DataFrame | None = None
+) -> Ranges:
+    """Cut rows into about `count` ranges, or into more if a share would exceed `max_share`.
 
     Keys are drawn with probabilities in proportion to weight, and their quantiles become the
-    splitters. The ranges are then weighed exactly, and overfull ones are subdivided by a new draw
-    until only rows equal in `key` and `tie` are left in them. Rows of one key are parted only
-    when their range is overfull. The application sees some `8 * count` keys, whatever the data.
+    splitters. The ranges are then weighed exactly, and those beyond twice their share are
+    subdivided by a new draw. Rows of one key are parted only when their range is overfull: by
+    `tie`, and at random if that is equal too. The application sees some 8 keys per range.
+
+    The search reads `key`, `tie` and `weight` several times. Unless `rows` are a stored table, pass
+    a stored copy of these columns as `places`.
     """
-    total = rows.agg(F.sum("weight")).first()[0] or 0
-    share = max(total / count, 1)
+    places = rows if places is None else places
+    total = places.agg(F.sum("weight")).first()[0] or 0
+    share = max(min(total / count, max_share), 1)
+    splitters, loads = _find_splitters(places, share)
+    ranged, pieces = _with_range_no(rows, splitters), [1] * len(splitters)
+    for number in _overfull(loads, share):
+        pieces[number] = ceil(loads[number].weight / share)
+    if max(pieces) > 1:
+        # Stored, the random choice is the same for the weighing and for every later reader.
+        ranged = store(_scattered(ranged, pieces), large=True)
+        loads = _weigh(ranged)
+    numbers = range(sum(pieces))
+    weights = [loads[n].weight if n in loads else 0 for n in numbers]
+    return Ranges(ranged, weights, [loads[n].rows if n in loads else 0 for n in numbers])
+
+
+def _find_splitters(rows: DataFrame, share: float) -> tuple[list[Splitter], dict[int, Row]]:
+    """Splitters that leave no range overfull unless its rows are all equal, and the loads."""
     splitters, crowded, seed = [(_LEAST, _LEAST)], rows, 0
     while True:
         drawn = _quantiles(crowded, share, seed)
@@ -59,15 +79,23 @@ def balanced_ranges(rows: DataFrame, count: int) -> Ranges:
         splitters = sorted({*splitters, *drawn})
         ranged = _with_range_no(rows, splitters)
         loads = _weigh(ranged)
-        overfull = {n for n, load in loads.items() if load.parts and load.rest > _OVERFULL * share}
-        numbers = range(len(splitters))
-        if not overfull:
-            weights = [loads[n].weight if n in loads else 0 for n in numbers]
-            return Ranges(splitters, weights, [loads[n].rows if n in loads else 0 for n in numbers])
-        crowded = ranged.where(per_range([int(n in overfull) for n in numbers]) == 1)
+        divisible = {number for number in _overfull(loads, share) if loads[number].parts}
+        if not divisible:
+            return splitters, loads
+        crowded = ranged.where(per_range([int(n in divisible) for n in range(len(splitters))]) == 1)
         seed += 1
 
 
+def _overfull(loads: dict[int, Row], share: float) -> list[int]:
+    return [number for number, load in loads.items() if load.rest > _OVERFULL * share]
+
+
+def _scattered(ranged: DataFrame, pieces: Sequence[int]) -> DataFrame:
+    """Deal the rows of each range to as many new ranges as `pieces` says."""
+    piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), per_range(pieces))
+    return ranged.withColumn("range_no", (per_range([0, *accumulate(pieces)]) + piece).cast("int"))
+
+
 def _quantiles(rows: DataFrame, share: float, seed: int) -> set[Splitter]:
     """Splitters after every `share` of estimated weight, and on both sides of a heavier place."""
     unit = share / _DRAWS_PER_RANGE

@@ -11,6 +11,9 @@ from feedlens.llm.steps import store
 # What a record takes beside its text: its id.
 RECORD_OVERHEAD = 8
 
+# However large the shards are, a range stays small enough for one task to sort.
+_MAX_RANGE_BYTES = 2**30
+
 
 def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 256) -> DataFrame:
     """One row per document: `doc_id`, `text`, its `size`, its `shard` and its `slot` there from 0.
@@ -20,8 +23,9 @@ def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 256) ->
     takes consecutive ranges. A shard misses its share by at most `2 / ranges_per_shard` of it plus
     one document. Equal texts are parted only if they overfill a range. A task sorts one range.
 
-    A null text has no bytes. A null id sorts as 0. Repeated rows each get a slot, in one shard.
-    With too few documents some shards stay empty, and an empty table gives no rows.
+    A null text has no bytes. A null id sorts as 0. Repeated rows each get a slot, and are parted
+    like other equal texts. With too few documents some shards stay empty, and an empty table gives
+    no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -33,10 +37,11 @@ def assign_shards(docs: DataFrame, shards: int, ranges_per_shard: int = 256) ->
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("tie"),
         (F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + RECORD_OVERHEAD).alias("weight"),
     )
-    ranges = balanced_ranges(store(records.drop("doc_id", "text")), shards * ranges_per_shard)
+    places = store(records.drop("doc_id", "text"))
+    ranges = balanced_ranges(records, shards * ranges_per_shard, _MAX_RANGE_BYTES, places)
     shard_of_range, first_slots = _deal(ranges, shards)
     in_range = Window.partitionBy("range_no").orderBy("key", "tie", "doc_id")
-    return ranges.assign(records).select(
+    return ranges.rows.select(
         "doc_id",
         "text",
         F.col("weight").alias("size"),

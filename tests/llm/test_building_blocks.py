@@ -68,7 +68,7 @@ def test_a_key_with_a_third_of_the_rows_is_subdivided(spark):
     weight = (1 + F.pmod(F.hash("id"), F.lit(9))).cast("long")
     rows = spark.range(30_000).select(key, "id", weight).toDF("key", "tie", "weight")
     ranges = balanced_ranges(rows, 100)
-    placed = sorted(ranges.assign(rows).collect())
+    placed = sorted(ranges.rows.collect())
 
     assert [row.range_no for row in placed] == sorted(row.range_no for row in placed)
     weights = Counter()
@@ -78,7 +78,18 @@ def test_a_key_with_a_third_of_the_rows_is_subdivided(spark):
     assert max(ranges.weights) <= 2 * weights.total() / 100 + 9
 
 
-def test_rows_that_cannot_be_told_apart_stay_in_one_range(spark):
+def test_rows_that_cannot_be_told_apart_are_spread_over_ranges_of_their_own(spark):
     places = [(1, 1, 5)] * 500 + [(1, 2, 1), (0, 0, 1)]
-    rows = spark.createDataFrame(places, ["key", "tie", "weight"])
-    assert sorted(filter(None, balanced_ranges(rows, 10).row_counts)) == [1, 1, 500]
+    ranges = balanced_ranges(spark.createDataFrame(places, ["key", "tie", "weight"]), 10)
+    first, *equal, last = placed = sorted(ranges.rows.collect())
+    assert [row[:3] for row in placed] == sorted(places)
+    assert all(first.range_no < row.range_no < last.range_no for row in equal)
+    assert Counter(row.range_no for row in placed) == Counter(dict(enumerate(ranges.row_counts)))
+    assert max(ranges.row_counts) <= 100
+
+
+@pytest.mark.parametrize("size", [2000, 20_000])
+def test_more_rows_make_more_ranges_and_not_heavier_ones(spark, size):
+    rows = spark.range(size).selectExpr("xxhash64(id) AS key", "id AS tie", "1L AS weight")
+    ranges = balanced_ranges(rows, 4, max_share=100)
+    assert sum(ranges.weights) == size and max(ranges.weights) <= 201

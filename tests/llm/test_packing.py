@@ -51,6 +51,7 @@ def test_a_tokenizer_that_changes_the_text_is_refused(spark):
 
 def test_every_id_lies_in_one_piece_and_only_the_last_sequence_is_padded(spark, ids_of):
     copies = [(1000 + n, "the same few words") for n in range(200)]
+    copies += [(999, " ".join(prose(999, 50)))] * 500
     rows = [*odd_rows(), *copies, *((n, " ".join(prose(n, n))) for n in range(200, 400))]
     pieces = pack_along_curve(documents(spark, rows), tokenizer_file(), 128, range_count=50)
     in_order = sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset))

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from feedlens.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import documents, odd_rows
@@ -28,6 +29,14 @@ def test_sizes_are_nearly_equal_although_a_third_of_the_rows_are_copies(spark):
     assert max(sizes) < 1.02 * min(sizes)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_sizes_are_nearly_equal_although_one_row_is_a_third_of_the_table(spark, doc_id):
+    rows = [(n, f"text {n}") for n in range(8000)] + [(doc_id, "repeated")] * 4000
+    shards = checked_shards(assign_shards(documents(spark, rows), 12), rows)
+    sizes = [sum(row.size for row in shards[number]) for number in range(12)]
+    assert max(sizes) < 1.02 * min(sizes)
+
+
 def test_few_copies_stay_together_whatever_the_order_of_the_input(spark):
     rows = [(n, f"text {n % 2000}") for n in range(4000)]
     shards, again = (
