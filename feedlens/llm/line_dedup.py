@@ -293,22 +293,27 @@ def _with_crowds_settled(
     A single early line that just misses a group of similar ones misleads all of them. A sample of
     s lines leaves about one in s of that group unsettled, so each pass costs a few pairs per line.
     """
+    misled_counts = entries.dropna().join(settled, _PLACE, "left_anti").groupBy("token").count()
+    crowded = store(misled_counts.where(F.col("count") > _CROWD).select("token"))
+    if crowded.isEmpty():
+        return settled
+    members = store(entries.join(crowded, "token", "left_semi"))
+    places = members.select(F.struct(*_PLACE).alias("place"))
+    words = store(words.join(places, "place", "left_semi"))
+    misled = store(members.dropna().join(settled, _PLACE, "left_anti"))
+    lengths = members.groupBy("token").agg(F.count("*").alias("length"))
+    (longest,) = lengths.agg(F.max("length")).first()
+
     chance = F.shiftrightunsigned(F.xxhash64(*_PLACE), 11) / 2.0**53
-    misled, sample_size = entries.dropna(), _SAMPLE_GROWTH
-    while True:
-        misled = store(misled.join(settled, _PLACE, "left_anti"))
-        crowded = misled.groupBy("token").count().where(F.col("count") > _CROWD).select("token")
-        if crowded.isEmpty():
-            return settled
-        lengths = look_up(entries, crowded, ["token"]).groupBy("token").count()
-        lengths = store(lengths.where(F.col("count") > sample_size))
-        if lengths.isEmpty():
-            return settled
-        sample = look_up(entries, lengths, ["token"]).where(chance * F.col("count") < sample_size)
+    sample_size = _SAMPLE_GROWTH
+    while sample_size < longest:
+        sample = look_up(members, lengths, ["token"]).where(chance * F.col("length") < sample_size)
         partners = sample.drop("block").join(misled.select("token", "block").distinct(), "token")
-        matched = _verified(_candidates_among(partners, misled, bounds), words, bounds)
-        settled = store(settled.unionByName(matched.distinct()))
+        pairs = _candidates_among(partners, misled, bounds)
+        matched = store(_verified(pairs, words, bounds).distinct())
+        settled, misled = settled.unionByName(matched), misled.join(matched, _PLACE, "left_anti")
         sample_size *= _SAMPLE_GROWTH
+    return settled
 
 
 def _other_candidates(entries: DataFrame, settled: DataFrame, bounds: _Bounds) -> DataFrame:
