@@ -9,12 +9,15 @@ Micro-batches should arrive in time order. A late row never displaces one that h
 gets lost if its key is unknown.
 """
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,7 +25,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from feedlens.functions.numbers import floor_div
 from feedlens.functions.times import interval, micros
 from feedlens.sources.tables import Table
-from feedlens.streaming.runner import BatchAction, Streams, appending_to
+from feedlens.streaming.runner import Batch, BatchAction, Streams, appending_to
+
+# Tasks get this module's functions by value, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The local property that tells a micro-batch's tasks its watermark, in milliseconds.
+_WATERMARK = "feedlens.watermark"
+
+# How many keys with their times a task gathers before it merges them.
+_HELD_ROWS = 500_000
 
 
 class Deduplication(NamedTuple):
@@ -42,6 +54,21 @@ class Deduplication(NamedTuple):
         self.start(streams, name, appending_to(table))
 
 
+class _ExpiringDeduplication(Deduplication):
+    """Tells the tasks how far the stream had come before their batch."""
+
+    def start(self, streams: Streams, name: str, action: BatchAction) -> None:
+        def informed(rows: DataFrame, batch: Batch) -> None:
+            context = rows.sparkSession.sparkContext
+            context.setLocalProperty(_WATERMARK, str(streams.watermark_ms(name, batch)))
+            try:
+                action(rows, batch)
+            finally:
+                context.setLocalProperty(_WATERMARK, None)
+
+        super().start(streams, name, informed)
+
+
 def first_arrivals(
     stream: DataFrame, key: Column, order: Sequence[str], known: DataFrame | None = None
 ) -> Deduplication:
@@ -94,40 +121,89 @@ def arrivals_after_silence(
         passes = F.coalesce(F.col("first") - previous > length, F.col("first").isNotNull())
         return periods.withColumn("passes", passes).where("passes").select("row.*")
 
-    return Deduplication(rows.unionByName(answers, allowMissingColumns=True), pick)
+    return _ExpiringDeduplication(rows.unionByName(answers, allowMissingColumns=True), pick)
 
 
 def _last_seen_before(sightings: DataFrame, memory: timedelta) -> DataFrame:
-    """For each remembered `key` of a batch, its greatest `at` in earlier ones, as `last_seen`.
+    """As `last_seen`, each `key`'s greatest `at` in earlier batches, if that can hold a row back.
 
     No built-in operator renews a key's expiry whenever it sees the key and also answers at once.
     """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            latest = pa.table(batch).group_by("key", use_threads=False).aggregate([("at", "max")])
-            yield from latest.rename_columns(batch.schema.names).to_batches()
+    # A task holds its state updates in memory until it has emitted enough rows, so every call emits
+    # one. A row of nulls neither passes nor holds another back.
+    no_answer = pd.DataFrame({"key": [None], "last_seen": [None]})
 
     def remember(
         key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
+            yield no_answer
             return
         before = state.getOption or ()
-        last = max([*before, *(int(frame["at"].to_numpy().max()) for frame in frames)])
+        last = max([*before, *(int(frame["last"].to_numpy().max()) for frame in frames)])
         state.update((last,))
         state.setTimeoutTimestamp(max(last // 1000, state.getCurrentWatermarkMs(), 1))
-        if before:
-            yield pd.DataFrame({"key": key, "last_seen": before})
+        yield pd.DataFrame({"key": key, "last_seen": before}) if before else no_answer
 
     answer = f"key {dict(sightings.dtypes)['key']}, last_seen long"
-    return (
-        sightings.mapInArrow(collapse, sightings.schema)
-        .withColumn("time", F.timestamp_micros("at"))
+    timed = (
+        _spans_at_the_edges(sightings, micros(memory))
+        .withColumn("time", F.timestamp_micros("last"))
         .withWatermark("time", interval(memory))
+    )
+    # Timestamps are slow to convert to pandas, so the microseconds stand in as the event time.
+    return (
+        timed.select("key", F.col("last").alias("last", metadata=timed.schema["time"].metadata))
         .groupBy("key")
         .applyInPandasWithState(
             remember, answer, "last_seen long", "update", GroupStateTimeout.EventTimeTimeout
         )
     )
+
+
+def _spans_at_the_edges(sightings: DataFrame, memory: int) -> DataFrame:
+    """The `first` and `last` time of the keys within `memory` microseconds of another batch.
+
+    The state costs a Python call per key, and the other keys do not need it: what it knows of them
+    is too old to matter, and what it would learn has expired when the batch ends.
+    """
+
+    def at_the_edges(spans: pa.Table) -> pa.Table:
+        spans = _merge_spans(spans)
+        watermark = TaskContext.get().getLocalProperty(_WATERMARK)
+        if watermark is None:
+            return spans
+        # The watermark trails the earlier batches by `memory`, and is cut to whole milliseconds.
+        starts_late = pc.greater(spans["first"], int(watermark) * 1000 + 2 * memory + 1000)
+        # The batch ends no earlier than any part of it.
+        ends_early = pc.less(spans["last"], pc.subtract(pc.max(spans["last"]), memory + 1000))
+        return spans.filter(pc.invert(pc.and_(starts_late, ends_early)).fill_null(True))
+
+    spans = sightings.select("key", F.col("at").alias("first"), F.col("at").alias("last"))
+    return (
+        spans.mapInArrow(lambda batches: _shrunk(batches, _merge_spans), spans.schema)
+        .repartition("key")
+        .mapInArrow(lambda batches: _shrunk(batches, at_the_edges), spans.schema)
+    )
+
+
+def _merge_spans(spans: pa.Table) -> pa.Table:
+    merged = spans.group_by("key", use_threads=False).aggregate([("first", "min"), ("last", "max")])
+    return pa.table(merged.columns, schema=spans.schema)
+
+
+def _shrunk(
+    batches: Iterator[pa.RecordBatch], shrink: Callable[[pa.Table], pa.Table]
+) -> Iterator[pa.RecordBatch]:
+    """Apply `shrink` to as many of a task's rows at once as it may hold."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _HELD_ROWS:
+            held = shrink(pa.Table.from_batches(held)).to_batches()
+            if 2 * sum(map(len, held)) >= _HELD_ROWS:
+                yield from held
+                held = []
+    if held:
+        yield from shrink(pa.Table.from_batches(held)).to_batches()

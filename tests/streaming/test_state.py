@@ -1,5 +1,6 @@
 """What stateful streams emit batch by batch, and what they forget."""
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -34,6 +35,11 @@ class Stepper:
         state = self._spark.read.format("statestore").load(self._work.path("checkpoints/job"))
         return state.select("key.*").collect()
 
+    def keys_ever_stored(self):
+        reader = self._spark.read.options(readChangeFeed=True, changeStartBatchId=0)
+        changes = reader.format("statestore").load(self._work.path("checkpoints/job"))
+        return {key for (key,) in changes.select("key.*").collect()}
+
 
 def test_the_earliest_row_of_a_key_passes_once(spark):
     job = Stepper(spark, lambda rows: first_arrivals(rows, F.col("name"), ["at"]), "update")
@@ -61,6 +67,39 @@ def test_a_key_is_forgotten_as_soon_as_its_silence_is_over(spark):
     assert sorted(job.state_keys()) == [("new",), ("stays",)]
 
 
+def test_a_key_that_expires_within_its_batch_never_enters_the_state(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "1")
+    job = Stepper(spark, lambda rows: arrivals_after_silence(rows, "name", "at", DAY), "update")
+    assert job.feed(("brief", at(), "a"), ("kept", at(days=2, microseconds=999), "b")) == ["a", "b"]
+    assert job.feed(
+        ("kept", at(days=3, microseconds=999), "exactly a day"),
+        ("brief", at(days=4), "c"),
+        ("edge", at(days=5, microseconds=999), "d"),
+        ("last", at(days=6, microseconds=999), "e"),
+    ) == ["c", "d", "e"]
+    assert job.feed(("edge", at(days=6, microseconds=999), "exactly a day")) == []
+    assert job.keys_ever_stored() == {"kept", "edge", "last"}
+
+
+def test_silences_are_exact_when_a_task_cannot_hold_all_its_keys(spark, set_conf, monkeypatch):
+    monkeypatch.setattr("feedlens.streaming.dedup._HELD_ROWS", 10)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    draw = random.Random(0)
+    sightings = sorted((draw.randrange(240), f"p{draw.randrange(150)}") for _ in range(1200))
+    expected, last_seen = [], {}
+    for hour, name in sightings:
+        if name not in last_seen or hour - last_seen[name] > 24:
+            expected.append(f"{name} {hour}")
+        last_seen[name] = hour
+
+    job = Stepper(spark, lambda rows: arrivals_after_silence(rows, "name", "at", DAY), "update")
+    rows = [(name, at(hours=hour), f"{name} {hour}") for hour, name in sightings]
+    passed = job.feed(*rows[:500]) + job.feed(*rows[500:550]) + job.feed(*rows[550:])
+    assert sorted(passed) == sorted(expected)
+    end = max(last_seen.values())
+    assert set(job.state_keys()) == {(name,) for name in last_seen if end - last_seen[name] <= 24}
+
+
 def test_a_late_row_passes_only_if_its_key_is_unknown(spark):
     job = Stepper(spark, lambda rows: arrivals_after_silence(rows, "name", "at", DAY), "update")
     job.feed(("a", at(days=5), ""))
